@@ -1,0 +1,37 @@
+"""Family current state, pick-lists and details against DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck_for, scale_dir
+from tidemark import jobs
+from tidemark.plans.sql import reference_sql
+
+FAMILY_QUERIES = [
+    "utr_current",
+    "utr_current_keyed",
+    "utr_service_groups",
+    "utr_deployments",
+    "utr_details",
+    "gtp_current",
+    "gtp_service_groups",
+    "gtp_deployments",
+    "gtp_details",
+    "adcp_current",
+    "adcp_deployments",
+    "adcp_deployments_merged",
+    "adcp_details",
+    "ct_current",
+    "ct_service_groups",
+    "ct_deployments",
+    "ct_details",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", FAMILY_QUERIES)
+def test_matches_reference_sql(spark, name, scale):
+    base = scale_dir(scale)
+    df = getattr(jobs, name)(spark, base)
+    assert_same_rows(df, duck_for(base), reference_sql(name))
