@@ -11,10 +11,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans import board, loggers, quality, sites
 from tidemark.plans import current as cur
 from tidemark.plans.current import REPORT_AS_OF
+from tidemark.sources import readers
 from tidemark.sources.readers import read_input
 
+FAMILY_NAMES = ("utr", "gtp", "adcp", "ct")
+
 
 # ---------------------------------------------------------------- current state
 
@@ -114,3 +118,230 @@ def adcp_details(spark: SparkSession, base_dir: str, as_of: datetime | str | Non
 
 def ct_details(spark: SparkSession, base_dir: str, as_of: datetime | str | None = REPORT_AS_OF) -> DataFrame:
     return _details(spark, base_dir, "ct", as_of)
+
+
+# ------------------------------------------------------------ shared loaders
+
+SURVEY_TABLES = ("mooring", "utr", "gtp", "adcp", "ct")
+
+
+def _records(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[str, DataFrame]:
+    return {n: read_input(spark, base_dir, n) for n in names}
+
+
+def _currents(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[str, DataFrame]:
+    return {n: cur.load_current(spark, base_dir, n) for n in names}
+
+
+def _joined(spark: SparkSession, base_dir: str, names=FAMILY_NAMES, with_audit: bool = False) -> dict[str, DataFrame]:
+    return {n: cur.load_joined(spark, base_dir, n, with_audit) for n in names}
+
+
+def _all_details(spark: SparkSession, base_dir: str, as_of) -> dict[str, DataFrame]:
+    return {n: _details(spark, base_dir, n, as_of) for n in FAMILY_NAMES}
+
+
+# ------------------------------------------------------------- sources
+
+
+def scan_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visits export with its declared schema, every row and column."""
+    return readers.scan_visits(spark, base_dir)
+
+
+def scan_instrument_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit columns of all four instrument exports, tagged by family."""
+    return readers.scan_instrument_records(spark, base_dir)
+
+
+# ------------------------------------------------------------- sites and visits
+
+
+def resolve_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.resolved_site_report(read_input(spark, base_dir, "mooring"))
+
+
+def sites_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prior sites pick-list merged with the typed-in sites of all visits."""
+    return sites.sites_list(read_input(spark, base_dir, "site_list"), read_input(spark, base_dir, "mooring"))
+
+
+def sites_list_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    prior = readers.read_input_in_order(spark, base_dir, "site_list")
+    return sites.sites_list_first_seen(prior, read_input(spark, base_dir, "mooring"))
+
+
+def relabelled_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.relabelled_sites(sites_list(spark, base_dir))
+
+
+def latest_visit_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.latest_visit_per_site(read_input(spark, base_dir, "mooring"))
+
+
+def site_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.site_activity_by_month(read_input(spark, base_dir, "mooring"))
+
+
+def childless_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.childless_visits(read_input(spark, base_dir, "mooring"), _records(spark, base_dir))
+
+
+def unresolved_new_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.unresolved_new_sites(read_input(spark, base_dir, "mooring"), _records(spark, base_dir))
+
+
+def visit_instrument_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sites.visit_instrument_counts(read_input(spark, base_dir, "mooring"), _records(spark, base_dir))
+
+
+# ------------------------------------------------------------- retrieval board
+
+
+def retrieval_board(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Every family's details rows on one board."""
+    return board.retrieval_board(_all_details(spark, base_dir, as_of))
+
+
+def urgency_counts(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.urgency_counts(retrieval_board(spark, base_dir, as_of))
+
+
+def due_within_days(
+    spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, horizon_days: float = 28.0
+) -> DataFrame:
+    return board.due_within_days(retrieval_board(spark, base_dir, as_of), horizon_days)
+
+
+def retrieval_map_points(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.retrieval_map_points(_all_details(spark, base_dir, as_of))
+
+
+def urgency_escalations(
+    spark: SparkSession,
+    base_dir: str,
+    as_of_1=datetime(2025, 2, 1),
+    as_of_2=REPORT_AS_OF,
+) -> DataFrame:
+    return board.urgency_escalations(_currents(spark, base_dir), as_of_1, as_of_2)
+
+
+def retrieval_workload_by_week(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.retrieval_workload_by_week(_currents(spark, base_dir), as_of)
+
+
+def deployments_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return board.deployments_per_site(_currents(spark, base_dir))
+
+
+def coordinate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return board.coordinate_gaps(_currents(spark, base_dir))
+
+
+def approx_days_quantiles(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.approx_days_quantiles(retrieval_board(spark, base_dir, as_of))
+
+
+def _stored_utr_details(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    """The temperature-string details table as the refresh publishes it."""
+    return utr_details(spark, base_dir, as_of)
+
+
+def reclassify_details(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Reclassify the published temperature-string details from their stored days."""
+    stored = _stored_utr_details(spark, base_dir, as_of).drop("Retrieval_Clas")
+    return board.reclassify_details(stored)
+
+
+def classify_by_rules_as_written(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.classify_stored_days(_stored_utr_details(spark, base_dir, as_of), intended=False)
+
+
+def classify_by_rules_intended(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return board.classify_stored_days(_stored_utr_details(spark, base_dir, as_of), intended=True)
+
+
+# ------------------------------------------------------------- quality and audit
+
+
+def quarantine_orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quarantine_orphan_records(_records(spark, base_dir), read_input(spark, base_dir, "mooring"))
+
+
+def null_key_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.null_key_records(_joined(spark, base_dir))
+
+
+def repeated_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_export_rows(_records(spark, base_dir, SURVEY_TABLES))
+
+
+def key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.key_collisions(_joined(spark, base_dir))
+
+
+def record_versions_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.record_versions_per_key(_joined(spark, base_dir))
+
+
+def superseded_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.superseded_records(_joined(spark, base_dir))
+
+
+def repair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repair_counts(_joined(spark, base_dir, with_audit=True))
+
+
+def ct_place_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.ct_place_repairs(cur.load_joined(spark, base_dir, "ct", with_audit=True))
+
+
+def sort_by_edit_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sort_by_edit_time(_currents(spark, base_dir))
+
+
+def deployment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.deployment_history(cur.load_joined(spark, base_dir, "utr"))
+
+
+def top_edited_deployments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.top_edited_deployments(_joined(spark, base_dir))
+
+
+def heavy_deployment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.heavy_deployment_keys(_joined(spark, base_dir))
+
+
+def audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return quality.audit_sample(_currents(spark, base_dir), fraction, seed)
+
+
+def editor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.editor_activity(_records(spark, base_dir, SURVEY_TABLES))
+
+
+def edit_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.edit_latency(_records(spark, base_dir, SURVEY_TABLES))
+
+
+# ------------------------------------------------------------- logger serials
+
+
+def current_logger_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loggers.current_logger_positions(cur.load_current(spark, base_dir, "utr"))
+
+
+def serial_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loggers.serial_conflicts(_currents(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
+def serial_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loggers.serial_history(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
+def logger_swap_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loggers.logger_swap_groups(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
+def approx_distinct_serials_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loggers.approx_distinct_serials_per_site(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))

@@ -131,42 +131,65 @@ def distinct_first_seen(
     """Distinct rows of ``columns`` numbered 1..n by their first occurrence.
 
     ``order`` must give every input row a distinct sort value. The minimum is
-    a partial-then-final hash aggregate, so repeated rows are combined on the
-    map side; numbering the distinct rows uses :func:`global_positions`.
+    a partial-then-final aggregate, so repeated rows are combined on the map
+    side; numbering the distinct rows uses :func:`positions_within_groups`.
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("__first")
     firsts = df.groupBy(*columns).agg(first)
-    ordered = firsts.select(*columns, *[F.col(f"__first.{c}").alias(f"__o{i}") for i, c in enumerate(order)])
-    out = global_positions(ordered, [f"__o{i}" for i in range(len(order))], position)
-    return out.drop(*[f"__o{i}" for i in range(len(order))])
+    hidden = [f"__o{i}" for i in range(len(order))]
+    ordered = firsts.select(*columns, *[F.col(f"__first.{c}").alias(h) for c, h in zip(order, hidden)])
+    return positions_within_groups(ordered, [], [F.col(h) for h in hidden], position).drop(*hidden)
 
 
-def global_positions(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number rows 1..n in ``order`` (ascending) without a single-task sort.
+def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
 
-    Rows are range-partitioned on ``order`` and sorted inside each range; a
-    row's position is the number of rows in earlier ranges plus its index in
-    its own. Only one count per range passes through a small window. The
-    ranged rows are checkpointed first so that the counted rows and the
-    numbered rows are the same rows. ``order`` must be a total order.
+
+def positions_within_groups(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
+    """Number rows 1..n within each group in ``order``, without a per-group task.
+
+    Rows are range-partitioned on ``(groups, order)`` and sorted inside each
+    range, so a group holding most of the rows is spread over many tasks. A
+    row's position is its index inside its range plus the rows of its group
+    in earlier ranges; only one count per (range, group) passes through the
+    small offset window. The ranged rows are checkpointed first so that the
+    counted rows and the numbered rows are the same rows. ``order`` must be a
+    total order within each group; NULL groups are one group.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     ranged = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     ).checkpoint(eager=True)
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    # One row per range partition: bounded by the partition count.
-    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    return (
-        ranged.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, (F.col("__offset") + local + F.lit(1)).cast("long"))
-        .drop("__pid", "__mid", "__offset")
+    stats = ranged.groupBy("__pid", *groups).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
     )
+    earlier = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    if groups:
+        s = stats.select(
+            F.col("__pid").alias("__pid_r"),
+            "__first",
+            "__offset",
+            *[F.col(g).alias(f"__s_{g}") for g in groups],
+        )
+        cond = F.col("__pid") == F.col("__pid_r")
+        for g in groups:
+            cond = cond & F.col(g).eqNullSafe(F.col(f"__s_{g}"))
+        joined = ranged.join(s, cond).drop("__pid_r", *[f"__s_{g}" for g in groups])
+    else:
+        # At most one row per range partition: a bounded broadcast.
+        joined = ranged.join(F.broadcast(stats.select("__pid", "__first", "__offset")), "__pid")
+    position = F.col("__offset") + (F.col("__mid") - F.col("__first")) + F.lit(1)
+    return joined.withColumn(name, position.cast("long")).drop("__pid", "__mid", "__first", "__offset", "__n")

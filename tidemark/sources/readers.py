@@ -131,3 +131,20 @@ def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> Da
         .schema(schema)
         .csv(path)
     )
+
+
+def read_input_in_order(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Like :func:`read_input`, plus the stored row order as ``__file``, ``__row``.
+
+    Uses the file source's hidden ``_metadata`` column, so the order is the
+    order inside the files whatever the split of the scan.
+    """
+    path = table_path(base_dir, table)
+    schema = INPUT_SCHEMAS[table]
+    check_schema(spark.read.parquet(path).schema, schema, table)
+    raw = spark.read.schema(schema).parquet(path)
+    return raw.select(
+        *schema.names,
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )
