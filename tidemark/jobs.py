@@ -11,11 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import board, loggers, quality, sites
+from tidemark.plans import board, loggers, quality, refresh, sites
 from tidemark.plans import current as cur
 from tidemark.plans.current import REPORT_AS_OF
 from tidemark.sources import readers
 from tidemark.sources.readers import read_input
+from tidemark.sources.sinks import VersionedStore
+from tidemark.sources.workspace import new_run_dir
 
 FAMILY_NAMES = ("utr", "gtp", "adcp", "ct")
 
@@ -345,3 +347,52 @@ def logger_swap_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_serials_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return loggers.approx_distinct_serials_per_site(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
+def stale_adcp_list_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prior profiler pick-list entries no current profiler deployment carries."""
+    fam = cur.family("adcp")
+    prior = read_input(spark, base_dir, "adcp_deployment_list")
+    return cur.stale_list_entries(fam, prior, cur.load_current(spark, base_dir, "adcp"))
+
+
+# ------------------------------------------------------------- publishing
+
+
+def _store(spark: SparkSession, label: str) -> VersionedStore:
+    return VersionedStore(spark, new_run_dir(spark, label))
+
+
+def full_refresh(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Publish all sixteen tables as one version; returns its manifest."""
+    return refresh.full_refresh(spark, base_dir, _store(spark, "published"), as_of)
+
+
+def refresh_family(spark: SparkSession, base_dir: str, family: str = "utr", as_of=REPORT_AS_OF) -> DataFrame:
+    """Publish one family's tables and layer as one version; returns its manifest."""
+    return refresh.refresh_family(spark, base_dir, _store(spark, "published"), family, as_of)
+
+
+def refresh_dashboard_tables(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Publish the details tables, then replace the four serving layers."""
+    root = new_run_dir(spark, "dashboards")
+    store = VersionedStore(spark, f"{root}/published")
+    serving = VersionedStore(spark, f"{root}/serving")
+    return refresh.refresh_dashboard_tables(spark, base_dir, store, serving, as_of)
+
+
+def sites_list_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the sites refresh twice; the second run reads the first's version."""
+    store = _store(spark, "published")
+    refresh.refresh_sites(spark, base_dir, store)
+    return refresh.refresh_sites(spark, base_dir, store)
+
+
+def export_pick_lists_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the pick-lists as CSV and return what reads back."""
+    return refresh.export_pick_lists_csv(spark, base_dir, new_run_dir(spark, "exports"))
+
+
+def csv_round_trip_details(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Export the temperature-string details as CSV and return what reads back."""
+    return refresh.csv_round_trip_details(spark, base_dir, new_run_dir(spark, "exports"), as_of)

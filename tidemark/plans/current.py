@@ -148,3 +148,12 @@ def load_joined(spark: SparkSession, base_dir: str, name: str, with_audit: bool
     fam = family(name)
     joined = joined_records(fam, read_input(spark, base_dir, fam.table), resolved_visits(spark, base_dir), with_audit)
     return joined.distinct()
+
+
+def stale_list_entries(fam: Family, prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct prior pick-list rows whose name no current deployment carries.
+
+    Names compare exactly; a NULL name never matches, so it is always listed.
+    """
+    carried = current.select(F.col(fam.deployment).alias("__name")).filter(F.col("__name").isNotNull()).distinct()
+    return prior.distinct().join(carried, F.col("name") == F.col("__name"), "left_anti")
