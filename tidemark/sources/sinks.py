@@ -109,15 +109,16 @@ class Version:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, df: DataFrame, published: bool = True) -> int:
-        """Write one table into this version; returns its row count.
+    def write(self, name: str, df: DataFrame, published: bool = True, count: bool = True) -> int:
+        """Write one table into this version; returns its row count (-1 if not counted).
 
         Unpublished tables (working state of the run) live in the version
-        folder but are not listed by the commit.
+        folder but are not listed by the commit. The count reads the written
+        files' footers.
         """
         path = self.table_path(name)
         df.write.mode("errorifexists").parquet(path)
-        rows = self.store.spark.read.parquet(path).count()
+        rows = self.store.spark.read.parquet(path).count() if count else -1
         if published:
             self.written[name] = rows
         return rows
@@ -157,8 +158,12 @@ class VersionedStore:
             return []
         if before is not None:
             log = log.filter(F.col("seq") < F.lit(before))
-        # The log holds one small row per commit.
-        return log.orderBy("seq", "committed_at").collect()
+        # The log holds one small row per commit. A sequence committed twice
+        # (a retried step) counts once, by its last commit.
+        latest = {}
+        for row in log.orderBy("seq", "committed_at").collect():
+            latest[row["seq"]] = row
+        return [latest[k] for k in sorted(latest)]
 
     def _commit(self, version: Version, seq: int | None) -> int:
         if seq is None:
@@ -176,6 +181,23 @@ class VersionedStore:
                 latest[t["name"]] = (commit["version"], t["rows"])
         return latest
 
+    def all_versions(self, name: str, before: int | None = None) -> list[str]:
+        """Every committed version holding ``name``, oldest first."""
+        return [
+            c["version"] for c in self._commits(before) if any(t["name"] == name for t in c["tables"])
+        ]
+
+    def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """Union of ``name`` over every committed version (an append-only table)."""
+        paths = [f"{self.root}/versions/{v}/{name}" for v in self.all_versions(name, before)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def snapshot(self, before: int | None = None) -> "Snapshot":
+        """The committed tables as of now (or before sequence ``before``), read once."""
+        return Snapshot(self, self._commits(before))
+
     def last_seq(self, before: int | None = None) -> int | None:
         commits = self._commits(before)
         return commits[-1]["seq"] if commits else None
@@ -218,3 +240,29 @@ def publish(
             on_written(name, rows)
     version.commit()
     return version
+
+
+class Snapshot:
+    """A fixed view of a store's commits, so repeated lookups read the log once."""
+
+    def __init__(self, store: VersionedStore, commits: list) -> None:
+        self.store = store
+        self.commits = commits
+        self.latest: dict[str, str] = {}
+        self.every: dict[str, list[str]] = {}
+        for c in commits:
+            for t in c["tables"]:
+                self.latest[t["name"]] = c["version"]
+                self.every.setdefault(t["name"], []).append(c["version"])
+
+    def has(self, name: str) -> bool:
+        return name in self.latest
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read_version(self.latest[name], name)
+
+    def read_all(self, name: str, schema: StructType) -> DataFrame:
+        paths = [f"{self.store.root}/versions/{v}/{name}" for v in self.every.get(name, [])]
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
