@@ -1,24 +1,11 @@
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("mooring", "utr", "gtp", "adcp", "ct", "site_list", "adcp_deployment_list")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from helpers import scale_dir
 
 
 @pytest.fixture(scope="session")
@@ -36,8 +23,6 @@ def spark():
     )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(checkpoints)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -45,56 +30,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return scale_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return scale_dir("sf0.01")
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], Counter]:
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    cols, expected = rows_of_duck(con, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    actual = rows_of_spark(df)
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, scale_dir
+from helpers import assert_same_rows, duck_for, scale_dir
 from tidemark import jobs
 from tidemark.plans.sql import available, reference_sql
 

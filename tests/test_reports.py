@@ -9,7 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import duck_for, scale_dir
+from helpers import duck_for, scale_dir
 from tidemark import jobs
 from tidemark.plans.sql import reference_sql
 
