@@ -135,8 +135,30 @@ def _currents(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[st
     return {n: cur.load_current(spark, base_dir, n) for n in names}
 
 
-def _joined(spark: SparkSession, base_dir: str, names=FAMILY_NAMES, with_audit: bool = False) -> dict[str, DataFrame]:
-    return {n: cur.load_joined(spark, base_dir, n, with_audit) for n in names}
+def _joined(
+    spark: SparkSession,
+    base_dir: str,
+    names=FAMILY_NAMES,
+    with_audit: bool = False,
+    columns=None,
+) -> dict[str, DataFrame]:
+    """Joined records per family, projected to ``columns(family)`` when given."""
+    return {
+        n: cur.load_joined(spark, base_dir, n, with_audit, None if columns is None else columns(cur.family(n)))
+        for n in names
+    }
+
+
+def _key_columns(fam) -> list[str]:
+    return ["unique_id", "EditDate", *fam.key_parts]
+
+
+def _audit_columns(fam) -> list[str]:
+    return ["fired_site_resolved"] + [f"fired_{r.name}" for r in fam.repairs if r.counted]
+
+
+def _serial_columns(fam) -> list[str]:
+    return ["site", fam.deployment, fam.deployment_date, *fam.serial_slots]
 
 
 def _all_details(spark: SparkSession, base_dir: str, as_of) -> dict[str, DataFrame]:
@@ -271,7 +293,7 @@ def quarantine_orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def null_key_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.null_key_records(_joined(spark, base_dir))
+    return quality.null_key_records(_joined(spark, base_dir, columns=_key_columns))
 
 
 def repeated_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,23 +301,24 @@ def repeated_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.key_collisions(_joined(spark, base_dir))
+    return quality.key_collisions(_joined(spark, base_dir, columns=_key_columns))
 
 
 def record_versions_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.record_versions_per_key(_joined(spark, base_dir))
+    return quality.record_versions_per_key(_joined(spark, base_dir, columns=_key_columns))
 
 
 def superseded_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.superseded_records(_joined(spark, base_dir))
+    return quality.superseded_records(_joined(spark, base_dir, columns=_key_columns))
 
 
 def repair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.repair_counts(_joined(spark, base_dir, with_audit=True))
+    return quality.repair_counts(_joined(spark, base_dir, with_audit=True, columns=_audit_columns))
 
 
 def ct_place_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.ct_place_repairs(cur.load_joined(spark, base_dir, "ct", with_audit=True))
+    columns = ["submitted_ct_place", "ct_place", "submitted_ct_deployment", "ct_deployment"]
+    return quality.ct_place_repairs(cur.load_joined(spark, base_dir, "ct", with_audit=True, columns=columns))
 
 
 def sort_by_edit_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,15 +326,16 @@ def sort_by_edit_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deployment_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.deployment_history(cur.load_joined(spark, base_dir, "utr"))
+    columns = ["unique_id", "EditDate", "deployment_date"]
+    return quality.deployment_history(cur.load_joined(spark, base_dir, "utr", columns=columns))
 
 
 def top_edited_deployments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.top_edited_deployments(_joined(spark, base_dir))
+    return quality.top_edited_deployments(_joined(spark, base_dir, columns=_key_columns))
 
 
 def heavy_deployment_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.heavy_deployment_keys(_joined(spark, base_dir))
+    return quality.heavy_deployment_keys(_joined(spark, base_dir, columns=_key_columns))
 
 
 def audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -338,15 +362,17 @@ def serial_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serial_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loggers.serial_history(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+    return loggers.serial_history(_joined(spark, base_dir, loggers.SERIAL_FAMILIES, columns=_serial_columns))
 
 
 def logger_swap_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loggers.logger_swap_groups(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+    return loggers.logger_swap_groups(_joined(spark, base_dir, loggers.SERIAL_FAMILIES, columns=_serial_columns))
 
 
 def approx_distinct_serials_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loggers.approx_distinct_serials_per_site(_joined(spark, base_dir, loggers.SERIAL_FAMILIES))
+    return loggers.approx_distinct_serials_per_site(
+        _joined(spark, base_dir, loggers.SERIAL_FAMILIES, columns=_serial_columns)
+    )
 
 
 def stale_adcp_list_entries(spark: SparkSession, base_dir: str) -> DataFrame:

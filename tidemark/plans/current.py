@@ -139,14 +139,25 @@ def load_current(
     return current_state(fam, read_input(spark, base_dir, fam.table), resolved_visits(spark, base_dir), null_keys)
 
 
-def load_joined(spark: SparkSession, base_dir: str, name: str, with_audit: bool = False) -> DataFrame:
+def load_joined(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    with_audit: bool = False,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Joined records, one per distinct record and visit.
 
-    Repeated export rows are identical copies, so a whole-row ``distinct``
-    removes them with a map-side combine.
+    Repeated export rows are identical copies, so a ``distinct`` over the
+    needed ``columns`` removes them with a map-side combine. The projection
+    leads with ``parentglobalid``: after a shuffled join the rows are already
+    partitioned by it, so the deduplication needs no second shuffle.
     """
     fam = family(name)
     joined = joined_records(fam, read_input(spark, base_dir, fam.table), resolved_visits(spark, base_dir), with_audit)
+    if columns is not None:
+        keep = ["parentglobalid", "objectid"] + [c for c in columns if c not in ("parentglobalid", "objectid")]
+        joined = joined.select(*keep)
     return joined.distinct()
 
 
