@@ -19,7 +19,7 @@ from tidemark.plans.families import FAMILIES
 from tidemark.plans.sites import sites_list
 from tidemark.sources.readers import read_input
 from tidemark.sources.schemas import DETAILS_SCHEMAS
-from tidemark.sources.sinks import Version, VersionedStore, publish, read_csv, write_csv
+from tidemark.sources.sinks import Version, VersionedStore, publish, publish_groups, read_csv, write_csv
 
 FAMILY_ORDER = ("utr", "gtp", "adcp", "ct")
 
@@ -87,19 +87,19 @@ def full_refresh(
     as_of: datetime | str | None = cur.REPORT_AS_OF,
     on_written: Callable[[str, int], None] | None = None,
 ) -> DataFrame:
-    """Publish the sites list, nine pick-lists, four details tables and four layers.
+    """Publish the sites list, seven family pick-lists, four details tables and four layers.
+
+    The sites list and each family are written as concurrent groups.
 
     Returns the manifest ``(table_name, rows)`` of the committed version.
     """
     visits_raw = read_input(spark, base_dir, "mooring")
     visits = cur.resolve_sites(visits_raw)
     prior = prior_sites(spark, base_dir, store)
-    builders: dict[str, Callable[[Version], DataFrame]] = {"sites": lambda v: sites_list(prior, visits_raw)}
-    for name in FAMILY_ORDER:
-        builders.update(_family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=False))
+    groups: list[dict[str, Callable[[Version], DataFrame]]] = [{"sites": lambda v: sites_list(prior, visits_raw)}]
     for name in FAMILY_ORDER:
-        builders[f"{name}_layer"] = lambda v, name=name: v.read(f"{name}_details")
-    version = publish(store, builders, on_written)
+        groups.append(_family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=True))
+    version = publish_groups(store, groups, on_written)
     return manifest_of(spark, version)
 
 
@@ -138,14 +138,18 @@ def refresh_dashboard_tables(
     reading them sees either all old or all new contents.
     """
     visits = cur.resolve_sites(read_input(spark, base_dir, "mooring"))
-    builders: dict[str, Callable[[Version], DataFrame]] = {}
+    groups: list[dict[str, Callable[[Version], DataFrame]]] = []
     for name in FAMILY_ORDER:
         fam = FAMILIES[name]
         records = read_input(spark, base_dir, name)
-        builders[f"{name}_details"] = lambda v, fam=fam, records=records: cur.details(
-            fam, cur.current_state(fam, records, visits), as_of
+        groups.append(
+            {
+                f"{name}_details": lambda v, fam=fam, records=records: cur.details(
+                    fam, cur.current_state(fam, records, visits), as_of
+                )
+            }
         )
-    publish(store, builders)
+    publish_groups(store, groups)
     layers = {f"{n}_layer": (lambda v, n=n: store.read(f"{n}_details")) for n in FAMILY_ORDER}
     version = publish(serving, layers)
     return manifest_of(spark, version).select(F.col("table_name").alias("layer"), "rows")

@@ -9,8 +9,10 @@ previous tables stay current and intact, and its folder is never reused.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -266,3 +268,34 @@ class Snapshot:
         if not paths:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*paths)
+
+
+def publish_groups(
+    store: VersionedStore,
+    groups: Sequence[Mapping[str, Callable[[Version], DataFrame]]],
+    on_written: Callable[[str, int], None] | None = None,
+) -> Version:
+    """Like :func:`publish`, with independent groups of tables written concurrently.
+
+    Tables inside a group are written in order (later ones may read earlier
+    ones); the groups run as concurrent Spark jobs from a small thread pool.
+    The version is committed only after every group finished without error.
+    """
+    version = store.begin()
+    lock = threading.Lock()
+
+    def run(group: Mapping[str, Callable[[Version], DataFrame]]) -> None:
+        for name, build in group.items():
+            rows = version.write(name, build(version))
+            if on_written is not None:
+                with lock:
+                    on_written(name, rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
+        futures = [pool.submit(run, g) for g in groups]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    version.commit()
+    return version
