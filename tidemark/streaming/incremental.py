@@ -22,6 +22,7 @@ attempt is never read. Schedules are computed when publishing, never stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,17 @@ def merge_current(fam_name: str, stored: DataFrame, candidates: DataFrame) -> Da
     return latest_per_key(merged, ["unique_id"]).select(*cols)
 
 
+def run_concurrently(tasks: list[Callable[[], object]]) -> None:
+    """Run independent Spark actions from a small thread pool; re-raise the first error."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        errors = [f.exception() for f in [pool.submit(t) for t in tasks]]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -186,7 +198,7 @@ class IncrementalRefresh:
         )
         self._step(batch_id, "visits")
 
-        for fam_name in self.families:
+        def fold_family(fam_name: str) -> None:
             fam = FAMILIES[fam_name]
             cols = INPUT_SCHEMAS[fam_name].names
             old_records = self.records(fam_name, before)
@@ -207,6 +219,9 @@ class IncrementalRefresh:
             version.write(f"{fam_name}_held", still_waiting, count=False)
             self._step(batch_id, fam_name)
 
+        # The families are independent: fold them as concurrent Spark jobs.
+        run_concurrently([lambda n=n: fold_family(n) for n in self.families])
+
         version.write("sites", sites_list(self.sites(before), new_visits), count=False)
         self._step(batch_id, "sites")
         version.commit(seq=batch_id)
@@ -236,8 +251,7 @@ class IncrementalRefresh:
     def _republish(self) -> None:
         builders = self.derived_tables()
         version = self.published.begin()
-        for name in self.publish:
-            version.write(name, builders[name](version))
+        run_concurrently([lambda n=n: version.write(n, builders[n](version)) for n in self.publish])
         version.commit()
 
     # -- results -----------------------------------------------------------
