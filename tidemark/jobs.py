@@ -10,11 +10,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions import columns
+from tidemark.operators import relational
 from tidemark.plans import board, loggers, quality, refresh, sites
 from tidemark.plans import current as cur
 from tidemark.plans.current import REPORT_AS_OF
-from tidemark.sources import readers
+from tidemark.sources import readers, sinks
 from tidemark.sources.readers import read_input
 from tidemark.sources.sinks import VersionedStore
 from tidemark.sources.workspace import new_run_dir
@@ -422,3 +425,215 @@ def export_pick_lists_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_round_trip_details(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Export the temperature-string details as CSV and return what reads back."""
     return refresh.csv_round_trip_details(spark, base_dir, new_run_dir(spark, "exports"), as_of)
+
+
+# ------------------------------------------------------------- building blocks
+#
+# Each block of the pipeline as a job of its own over the exports, so that it
+# can be run, inspected and tested alone.
+
+
+def project_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Select and order the temperature-string fields a details table starts from."""
+    return read_input(spark, base_dir, "utr").select(
+        "objectid", "utr_deployment", "station", "UTR_array_type", "Acoustic_activation_date"
+    )
+
+
+def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rename fields to their published pick-list names."""
+    records = read_input(spark, base_dir, "utr").select("objectid", "utr_deployment", "station")
+    return relational.rename_columns(records, {"utr_deployment": "name", "station": "label"})
+
+
+def drop_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop the visit's editing audit columns; naming a missing column fails."""
+    return relational.drop_columns(read_input(spark, base_dir, "mooring"), ["Creator", "Editor", "comments"])
+
+
+def copy_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A service group as both name and label, with its visit site."""
+    current = cur.load_current(spark, base_dir, "utr")
+    return current.select(
+        F.col("utr_service_group").alias("label"), F.col("site").alias("sites")
+    ).withColumn("name", F.col("label")).select("name", "label", "sites")
+
+
+def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed-in site pairs with both code and label present."""
+    return sites.typed_in_sites(read_input(spark, base_dir, "mooring"))
+
+
+def replace_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each visit's site with the placeholder 'new' replaced by the typed-in code."""
+    visits = read_input(spark, base_dir, "mooring")
+    return visits.select("objectid", columns.replace_sentinel("site", "new", "satellite_short").alias("site"))
+
+
+def fill_from_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Temperature-string deployment names with the GPS name as fallback."""
+    records = read_input(spark, base_dir, "utr")
+    return records.select(
+        "objectid",
+        "utr_deployment",
+        "gps_name",
+        columns.fill_from_fallback("utr_deployment", "gps_name").alias("deployment"),
+    )
+
+
+def override_on_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conductivity-logger service groups overridden where the new-group flag is 'yes'."""
+    records = read_input(spark, base_dir, "ct")
+    return records.select(
+        "objectid",
+        "new_ct_service_group",
+        columns.override_on_flag("ct_service_group", "new_ct_service_group", "new_ct_service_group_name").alias(
+            "ct_service_group"
+        ),
+    )
+
+
+def row_predicates(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The masks the schedule uses, evaluated on every details row of the board."""
+    d = F.col("days_retrieval")
+    return retrieval_board(spark, base_dir, as_of).select(
+        "family",
+        "deployment",
+        "days_retrieval",
+        (F.col("family") == F.lit("utr")).alias("is_utr"),
+        d.isNull().alias("no_date"),
+        (d < F.lit(7)).alias("within_week"),
+        (d >= F.lit(28)).alias("distant"),
+        ((d < F.lit(1)) | (d >= F.lit(28))).alias("overdue_or_distant"),
+    )
+
+
+def inner_equi_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gully-probe records joined to their visits; orphans and childless visits drop out."""
+    records = read_input(spark, base_dir, "gtp").select("objectid", "parentglobalid", "gtp_deployment")
+    visits = read_input(spark, base_dir, "mooring").select(
+        F.col("globalid").alias("visit_globalid"), "cmp_type", "site"
+    )
+    return records.join(visits, records["parentglobalid"] == visits["visit_globalid"], "inner")
+
+
+def attach_parent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiler records with their visit's fields; the record's audit columns win."""
+    return relational.attach_parent(
+        read_input(spark, base_dir, "adcp"), read_input(spark, base_dir, "mooring"), "parentglobalid", "globalid"
+    )
+
+
+def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-row distinct (NULL equals NULL) of the submitted gully-probe names."""
+    records = read_input(spark, base_dir, "gtp")
+    return records.select("gtp_deployment", "gtp_station", "gtp_service_group").distinct()
+
+
+def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest temperature-string record per submitted deployment name, NULL one group."""
+    records = read_input(spark, base_dir, "utr")
+    newest = relational.latest_per_key(records, ["utr_deployment"])
+    return newest.select("utr_deployment", "objectid", "EditDate")
+
+
+def distinct_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct submitted profiler names numbered by their first objectid."""
+    records = read_input(spark, base_dir, "adcp")
+    return relational.distinct_first_seen(records, ["adcp_deployment"], ["objectid"])
+
+
+def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four families' edit times in one table, repeated rows kept."""
+    parts = [
+        read_input(spark, base_dir, n).select("objectid", "EditDate").withColumn("family", F.lit(n))
+        for n in FAMILY_NAMES
+    ]
+    return relational.union_by_name(*parts).select("family", "objectid", "EditDate")
+
+
+def accumulate_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prior profiler list merged with the submitted profiler names, as a set."""
+    prior = read_input(spark, base_dir, "adcp_deployment_list")
+    visits = cur.resolved_visits(spark, base_dir).select("globalid", "site")
+    records = read_input(spark, base_dir, "adcp")
+    new = records.join(visits, records["parentglobalid"] == visits["globalid"]).select(
+        F.col("adcp_deployment").alias("name"), F.col("adcp_station").alias("label"), F.col("site").alias("sites")
+    )
+    return relational.accumulate_list(prior, new)
+
+
+def composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deployment key of every joined temperature-string record."""
+    joined = cur.load_joined(spark, base_dir, "utr", columns=["cmp_type", "site", "utr_deployment", "UTR_array_type"])
+    return joined.select(
+        "objectid", columns.composite_key("cmp_type", "site", "utr_deployment", "UTR_array_type").alias("unique_id")
+    )
+
+
+def split_token(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second '_'-separated token of each submitted conductivity deployment name."""
+    records = read_input(spark, base_dir, "ct")
+    return records.select("objectid", "ct_deployment", columns.split_token("ct_deployment", 1).alias("token"))
+
+
+def parse_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edit times printed as text and parsed back to zone-less timestamps."""
+    visits = read_input(spark, base_dir, "mooring")
+    text = F.col("EditDate").cast("string")
+    return visits.select("objectid", text.alias("text"), F.to_timestamp_ntz(text).alias("parsed"))
+
+
+def add_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each profiler's deployment date plus the retrieval interval, time of day kept."""
+    records = read_input(spark, base_dir, "adcp")
+    return records.select(
+        "objectid",
+        "adcp_deployment_date",
+        columns.add_days("adcp_deployment_date", columns.RETRIEVAL_INTERVAL_DAYS).alias("retrieval_date"),
+    )
+
+
+def days_until(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Signed fractional days from the run instant to each planned retrieval."""
+    records = read_input(spark, base_dir, "ct")
+    retrieval = columns.add_days("ct_deployment_date", columns.RETRIEVAL_INTERVAL_DAYS)
+    return records.select(
+        "objectid", columns.days_between(columns.as_of_column(as_of), retrieval).alias("days_retrieval")
+    )
+
+
+def bin_right_closed(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Urgency class of every board row from its days left, by right-closed bins."""
+    board_rows = retrieval_board(spark, base_dir, as_of)
+    return board_rows.select(
+        "family",
+        "deployment",
+        "days_retrieval",
+        columns.bin_right_closed("days_retrieval", columns.URGENCY_EDGES, columns.URGENCY_LABELS).alias("class"),
+    )
+
+
+def classify_by_rules(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The ordered rule list (later matches win) as written, over the published days."""
+    return classify_by_rules_as_written(spark, base_dir, as_of)
+
+
+def retrieval_schedule(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The three schedule columns added to the distinct gully-probe details."""
+    return gtp_details(spark, base_dir, as_of)
+
+
+def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the temperature-string deployments list as CSV and read it back."""
+    path = new_run_dir(spark, "exports") + "/utr_deployments.csv"
+    listed = utr_deployments(spark, base_dir)
+    sinks.write_csv(listed, path)
+    return sinks.read_csv(spark, path, listed.schema)
+
+
+def publish_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the conductivity deployments list as a new version and read the current one."""
+    store = _store(spark, "published")
+    sinks.publish(store, {"ct_deployments": lambda v: ct_deployments(spark, base_dir)})
+    return store.read("ct_deployments")
