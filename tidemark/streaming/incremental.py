@@ -4,8 +4,9 @@ Survey exports land as new Parquet files under ``<landing>/<table>/``. One
 streaming query reads all five tables, and each micro-batch is folded into
 versioned state by ``foreachBatch``:
 
-* visits and instrument records are append-only sets; a batch writes only
-  the rows it adds (a repeated export row is recognised by its ``objectid``);
+* visits and instrument records are append-only; a batch writes only the
+  rows it brings (a repeated visit is recognised by its ``objectid``, and a
+  repeated record is harmless because every later step is idempotent);
 * a record that arrives before its visit is held and joins current state
   when the visit arrives;
 * each family's current state (one row per deployment key) is merged with
@@ -201,19 +202,21 @@ class IncrementalRefresh:
         def fold_family(fam_name: str) -> None:
             fam = FAMILIES[fam_name]
             cols = INPUT_SCHEMAS[fam_name].names
-            old_records = self.records(fam_name, before)
+            # Repeated export rows are identical copies and every step below is
+            # idempotent, so a batch is only deduplicated within itself: the
+            # record history is read back only when a visit reuses a globalid.
             arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
-            fresh = arrived.join(old_records.select("objectid"), "objectid", "left_anti").select(*cols)
-            version.write(f"{fam_name}_added", fresh, count=False)
+            version.write(f"{fam_name}_added", arrived, count=False)
             fresh = version.read(f"{fam_name}_added")
             waiting = self.held(fam_name, before)
+            earlier = self.records(fam_name, before) if reused else waiting
             candidates = cur.joined_records(fam, fresh, resolved_all).unionByName(
-                cur.joined_records(fam, old_records if reused else waiting, resolved_new)
+                cur.joined_records(fam, earlier, resolved_new)
             )
             merged = merge_current(fam_name, self.current(fam_name, before), candidates)
             version.write(f"{fam_name}_current", merged, count=False)
             known = all_visits.select(F.col("globalid").alias("__visit")).distinct()
-            still_waiting = waiting.unionByName(fresh).join(
+            still_waiting = waiting.unionByName(fresh).distinct().join(
                 known, F.col("parentglobalid") == F.col("__visit"), "left_anti"
             )
             version.write(f"{fam_name}_held", still_waiting, count=False)
