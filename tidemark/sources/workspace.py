@@ -22,17 +22,24 @@ def configured_checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return the root."""
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return the root.
+
+    The root is ``spark.checkpoint.dir`` when the session names one. Otherwise
+    (local sessions) it is the folder already given to the context, or a
+    fresh one created now.
+    """
     sc = spark.sparkContext
     root = configured_checkpoint_root(spark)
-    if root is None:
-        existing = sc.getCheckpointDir()
-        if existing:
-            return existing
-        root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+    existing = sc.getCheckpointDir()
+    if root is not None:
+        if not existing:
+            sc.setCheckpointDir(root)
+        return root
+    if existing:
+        # The context keeps its checkpoints in <root>/<application folder>.
+        return existing.rstrip("/").rsplit("/", 1)[0]
+    root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+    sc.setCheckpointDir(root)
     return root
 
 
