@@ -264,11 +264,36 @@ class Snapshot:
         return self.store.read_version(self.latest[name], name)
 
     def read_all(self, name: str, schema: StructType) -> DataFrame:
-        paths = [f"{self.store.root}/versions/{v}/{name}" for v in self.every.get(name, [])]
+        """An append-only table: its last compacted base plus the deltas since.
+
+        A delta table ``name`` may be compacted into ``name@base`` (the whole
+        table as of that commit, including that commit's delta); deltas
+        committed with or before the base are then skipped.
+        """
+        base = f"{name}@base"
+        versions = self.every.get(name, [])
+        paths = []
+        if base in self.latest:
+            base_version = self.latest[base]
+            paths.append(f"{self.store.root}/versions/{base_version}/{base}")
+            order = [c["version"] for c in self.commits]
+            cut = order.index(base_version)
+            versions = [v for v in versions if order.index(v) > cut]
+        paths += [f"{self.store.root}/versions/{v}/{name}" for v in versions]
         if not paths:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*paths)
 
+    def deltas_since_base(self, name: str) -> int:
+        """How many delta versions a read of ``name`` has to union."""
+        versions = self.every.get(name, [])
+        base = f"{name}@base"
+        if base not in self.latest:
+            return len(versions)
+        order = [c["version"] for c in self.commits]
+        cut = order.index(self.latest[base])
+        return sum(1 for v in versions if order.index(v) > cut)
+
 
 def publish_groups(
     store: VersionedStore,

@@ -101,6 +101,7 @@ class IncrementalRefresh:
         publish: Iterable[str] = (),
         as_of: datetime | str | None = cur.REPORT_AS_OF,
         on_step: Callable[[int, str], None] | None = None,
+        compact_every: int = 16,
     ) -> None:
         self.spark = spark
         self.state = VersionedStore(spark, state_root)
@@ -110,6 +111,7 @@ class IncrementalRefresh:
         self.publish = tuple(publish)
         self.as_of = as_of
         self.on_step = on_step
+        self.compact_every = compact_every
 
     # -- state readers -----------------------------------------------------
 
@@ -169,6 +171,17 @@ class IncrementalRefresh:
         if self.on_step is not None:
             self.on_step(batch_id, what)
 
+    def _compact(self, version: Version, before: Snapshot, name: str, whole) -> None:
+        """Every ``compact_every`` deltas, write the whole table as a new base.
+
+        Reads then union one base and fewer than ``compact_every`` deltas, so
+        the cost of a batch does not grow with the number of batches.
+        """
+        if before.deltas_since_base(name) + 1 < self.compact_every:
+            return
+        table = whole() if callable(whole) else whole
+        version.write(f"{name}@base", table.distinct(), count=False)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -186,6 +199,7 @@ class IncrementalRefresh:
         added = arrived.join(old_visits.select("objectid"), "objectid", "left_anti").select(*mooring_cols)
         version.write("visits_added", added, count=False)
         new_visits = version.read("visits_added")
+        self._compact(version, before, "visits_added", old_visits.unionByName(new_visits))
         all_visits = old_visits.unionByName(new_visits)
         resolved_all = cur.resolve_sites(all_visits)
         resolved_new = cur.resolve_sites(new_visits)
@@ -208,6 +222,7 @@ class IncrementalRefresh:
             arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
             version.write(f"{fam_name}_added", arrived, count=False)
             fresh = version.read(f"{fam_name}_added")
+            self._compact(version, before, f"{fam_name}_added", lambda: self.records(fam_name, before).unionByName(fresh))
             waiting = self.held(fam_name, before)
             earlier = self.records(fam_name, before) if reused else waiting
             candidates = cur.joined_records(fam, fresh, resolved_all).unionByName(
