@@ -103,8 +103,10 @@ def adcp_deployments_merged(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- details
 
 
-def _details(spark: SparkSession, base_dir: str, name: str, as_of: datetime | str | None) -> DataFrame:
-    return cur.details(cur.family(name), cur.load_current(spark, base_dir, name), as_of)
+def _details(
+    spark: SparkSession, base_dir: str, name: str, as_of: datetime | str | None, visits: DataFrame | None = None
+) -> DataFrame:
+    return cur.details(cur.family(name), cur.load_current(spark, base_dir, name, visits=visits), as_of)
 
 
 def utr_details(spark: SparkSession, base_dir: str, as_of: datetime | str | None = REPORT_AS_OF) -> DataFrame:
@@ -135,7 +137,8 @@ def _records(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[str
 
 
 def _currents(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[str, DataFrame]:
-    return {n: cur.load_current(spark, base_dir, n) for n in names}
+    visits = cur.resolved_visits(spark, base_dir)
+    return {n: cur.load_current(spark, base_dir, n, visits=visits) for n in names}
 
 
 def _joined(
@@ -146,8 +149,11 @@ def _joined(
     columns=None,
 ) -> dict[str, DataFrame]:
     """Joined records per family, projected to ``columns(family)`` when given."""
+    visits = cur.resolved_visits(spark, base_dir)
     return {
-        n: cur.load_joined(spark, base_dir, n, with_audit, None if columns is None else columns(cur.family(n)))
+        n: cur.load_joined(
+            spark, base_dir, n, with_audit, None if columns is None else columns(cur.family(n)), visits=visits
+        )
         for n in names
     }
 
@@ -165,7 +171,8 @@ def _serial_columns(fam) -> list[str]:
 
 
 def _all_details(spark: SparkSession, base_dir: str, as_of) -> dict[str, DataFrame]:
-    return {n: _details(spark, base_dir, n, as_of) for n in FAMILY_NAMES}
+    visits = cur.resolved_visits(spark, base_dir)
+    return {n: _details(spark, base_dir, n, as_of, visits) for n in FAMILY_NAMES}
 
 
 # ------------------------------------------------------------- sources

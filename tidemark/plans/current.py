@@ -133,10 +133,16 @@ def details(
 
 
 def load_current(
-    spark: SparkSession, base_dir: str, name: str, null_keys: str = "keep"
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    null_keys: str = "keep",
+    visits: DataFrame | None = None,
 ) -> DataFrame:
+    """Current state of one family; pass ``visits`` (site-resolved) to share one read."""
     fam = family(name)
-    return current_state(fam, read_input(spark, base_dir, fam.table), resolved_visits(spark, base_dir), null_keys)
+    visits = visits if visits is not None else resolved_visits(spark, base_dir)
+    return current_state(fam, read_input(spark, base_dir, fam.table), visits, null_keys)
 
 
 def load_joined(
@@ -145,6 +151,7 @@ def load_joined(
     name: str,
     with_audit: bool = False,
     columns: list[str] | None = None,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Joined records, one per distinct record and visit.
 
@@ -154,7 +161,8 @@ def load_joined(
     partitioned by it, so the deduplication needs no second shuffle.
     """
     fam = family(name)
-    joined = joined_records(fam, read_input(spark, base_dir, fam.table), resolved_visits(spark, base_dir), with_audit)
+    visits = visits if visits is not None else resolved_visits(spark, base_dir)
+    joined = joined_records(fam, read_input(spark, base_dir, fam.table), visits, with_audit)
     if columns is not None:
         keep = ["parentglobalid", "objectid"] + [c for c in columns if c not in ("parentglobalid", "objectid")]
         joined = joined.select(*keep)

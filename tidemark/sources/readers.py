@@ -54,14 +54,27 @@ def read_declared(
     """
     name = table or os.path.basename(path.rstrip("/"))
     if fmt in ("parquet", "orc"):
-        stored = spark.read.format(fmt).load(path).schema
-        check_schema(stored, schema, name)
+        check_schema(stored_schema(spark, path, fmt), schema, name)
         return spark.read.format(fmt).schema(schema).load(path).select(*schema.names)
     if fmt == "csv":
         return read_published_csv(spark, path, schema)
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+# Stored schemas already read in this process, per application and path. The
+# footer read behind a schema is a Spark job; a job that reads one table
+# several times (once per instrument family) pays for it once.
+_STORED: dict[tuple[str, str, str], StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType:
+    """The schema the files at ``path`` were written with (read once per path)."""
+    key = (spark.sparkContext.applicationId, fmt, path)
+    if key not in _STORED:
+        _STORED[key] = spark.read.format(fmt).load(path).schema
+    return _STORED[key]
+
+
 def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
@@ -141,7 +154,7 @@ def read_input_in_order(spark: SparkSession, base_dir: str, table: str) -> DataF
     """
     path = table_path(base_dir, table)
     schema = INPUT_SCHEMAS[table]
-    check_schema(spark.read.parquet(path).schema, schema, table)
+    check_schema(stored_schema(spark, path), schema, table)
     raw = spark.read.schema(schema).parquet(path)
     return raw.select(
         *schema.names,
