@@ -131,19 +131,20 @@ def logger_swap_groups(joined: Mapping[str, DataFrame], max_rounds: int = 64) ->
         )
         reach = edges.join(via_serial, "serial").groupBy("node").agg(F.min("__m").alias("__m"))
         stepped = labels.join(reach, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("__m"), F.col("component"))).alias("component")
+            "node",
+            F.col("component").alias("__old"),
+            F.least(F.col("component"), F.coalesce(F.col("__m"), F.col("component"))).alias("component"),
         )
         hop = stepped.select(F.col("node").alias("__n"), F.col("component").alias("__c"))
         jumped = stepped.join(hop, F.col("component") == F.col("__n"), "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("__c"), F.col("component"))).alias("component")
+            "node",
+            "__old",
+            F.least(F.col("component"), F.coalesce(F.col("__c"), F.col("component"))).alias("component"),
         ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.select("node", F.col("component").alias("__old")), "node")
-            .filter(F.col("component") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        # The previous label travels with each row, so the convergence test is
+        # a scan of the checkpointed labels, not another join.
+        changed = jumped.filter(F.col("component") != F.col("__old")).limit(1).count()
+        labels = jumped.select("node", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"logger swap groups did not converge in {max_rounds} rounds")
