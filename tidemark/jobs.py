@@ -264,6 +264,16 @@ def retrieval_workload_by_week(spark: SparkSession, base_dir: str, as_of=REPORT_
     return board.retrieval_workload_by_week(_currents(spark, base_dir), as_of)
 
 
+def deployment_overdue_by_site(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Overdue current deployments per family and site, with the oldest retrieval date."""
+    return board.deployment_overdue_by_site(_currents(spark, base_dir), as_of)
+
+
+def visit_kind_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit kinds that differ from the form's kinds only by case or spaces."""
+    return sites.visit_kind_variants(read_input(spark, base_dir, "mooring"), _currents(spark, base_dir))
+
+
 def deployments_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.deployments_per_site(_currents(spark, base_dir))
 

@@ -181,3 +181,19 @@ def classify_stored_days(stored: DataFrame, intended: bool) -> DataFrame:
     rules = rules_intended(d) if intended else rules_as_written(d)
     first = stored.columns[0]
     return stored.select(first, "days_retrieval", classify_by_rules(rules).alias("rule_class"))
+
+
+def deployment_overdue_by_site(current: Mapping[str, DataFrame], as_of: datetime | str | None) -> DataFrame:
+    """Current deployments past their planned retrieval per family and site.
+
+    A deployment is overdue when anchor + interval lies before ``as_of``;
+    ``oldest_retrieval`` is the earliest such date, for planning field trips.
+    """
+    due = _anchored(current).select(
+        "family", "site", add_days("anchor", RETRIEVAL_INTERVAL_DAYS).alias("__retrieval")
+    )
+    return (
+        due.filter(F.col("__retrieval") < as_of_column(as_of))
+        .groupBy("family", "site")
+        .agg(F.count(F.lit(1)).alias("overdue"), F.min("__retrieval").alias("oldest_retrieval"))
+    )

@@ -167,3 +167,28 @@ def visit_instrument_counts(visits: DataFrame, records: dict[str, DataFrame]) ->
         "site",
         *[F.coalesce(F.col(f"{name}_records"), F.lit(0)).cast("long").alias(f"{name}_records") for name in records],
     )
+
+
+# The visit kinds the survey form offers.
+VISIT_KINDS = ("deployment", "servicing", "retrieval")
+
+
+def visit_kind_variants(visits: DataFrame, current: dict[str, DataFrame]) -> DataFrame:
+    """Visit kinds differing from a form kind only by case or surrounding spaces.
+
+    Each variant splits deployment keys away from the canonical kind: the
+    count of current records built with it shows how many keys are affected.
+    """
+    canonical = F.lower(F.trim(F.col("cmp_type")))
+    variants = visits.filter(canonical.isin(*VISIT_KINDS) & ~F.col("cmp_type").isin(*VISIT_KINDS))
+    per_kind = variants.groupBy("cmp_type").agg(F.count(F.lit(1)).alias("visits"))
+    keys = union_by_name(*[df.select("cmp_type") for df in current.values()]).groupBy(
+        F.col("cmp_type").alias("__kind")
+    ).agg(F.count(F.lit(1)).alias("current_keys"))
+    joined = per_kind.join(keys, F.col("cmp_type") == F.col("__kind"), "left")
+    return joined.select(
+        "cmp_type",
+        F.lower(F.trim(F.col("cmp_type"))).alias("canonical"),
+        "visits",
+        F.coalesce(F.col("current_keys"), F.lit(0)).cast("long").alias("current_keys"),
+    )
