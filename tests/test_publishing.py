@@ -76,3 +76,29 @@ def test_sites_rerun_keeps_first_version(spark):
     assert len(versions) == 2
     assert sorted(map(tuple, store.read_version(versions[0], "sites").collect()), key=str) == first
     assert store.read("sites").columns == SITE_LIST.names
+
+
+def test_append_only_reads_use_the_last_base(spark):
+    store = _store(spark)
+    schema = "k long"
+    for seq, (rows, base) in enumerate([([1, 2], None), ([3], None), ([4], [1, 2, 3, 4]), ([5], None)], start=1):
+        version = store.begin()
+        version.write("t", spark.createDataFrame([(r,) for r in rows], schema), count=False)
+        if base is not None:
+            version.write("t@base", spark.createDataFrame([(r,) for r in base], schema), count=False)
+        version.commit(seq=seq)
+    snap = store.snapshot()
+    assert sorted(r.k for r in snap.read_all("t", spark.createDataFrame([], schema).schema).collect()) == [1, 2, 3, 4, 5]
+    assert snap.deltas_since_base("t") == 1
+    before = store.snapshot(3)
+    assert sorted(r.k for r in before.read_all("t", spark.createDataFrame([], schema).schema).collect()) == [1, 2, 3]
+
+
+def test_a_recommitted_sequence_counts_once(spark):
+    store = _store(spark)
+    for rows in ([1], [1]):
+        version = store.begin()
+        version.write("t", spark.createDataFrame([(r,) for r in rows], "k long"), count=False)
+        version.commit(seq=1)
+    snap = store.snapshot()
+    assert [r.k for r in snap.read_all("t", spark.createDataFrame([], "k long").schema).collect()] == [1]
