@@ -197,7 +197,7 @@ class IncrementalRefresh:
         old_visits = self.visits(before)
         arrived = batch.filter(F.col(TABLE_TAG) == "mooring").select(*mooring_cols).distinct()
         added = arrived.join(old_visits.select("objectid"), "objectid", "left_anti").select(*mooring_cols)
-        version.write("visits_added", added, count=False)
+        new_visit_rows = version.write("visits_added", added)
         new_visits = version.read("visits_added")
         self._compact(version, before, "visits_added", old_visits.unionByName(new_visits))
         all_visits = old_visits.unionByName(new_visits)
@@ -213,6 +213,8 @@ class IncrementalRefresh:
         )
         self._step(batch_id, "visits")
 
+        arrivals: dict[str, int] = {}
+
         def fold_family(fam_name: str) -> None:
             fam = FAMILIES[fam_name]
             cols = INPUT_SCHEMAS[fam_name].names
@@ -220,7 +222,7 @@ class IncrementalRefresh:
             # idempotent, so a batch is only deduplicated within itself: the
             # record history is read back only when a visit reuses a globalid.
             arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
-            version.write(f"{fam_name}_added", arrived, count=False)
+            arrivals[fam_name] = version.write(f"{fam_name}_added", arrived)
             fresh = version.read(f"{fam_name}_added")
             self._compact(version, before, f"{fam_name}_added", lambda: self.records(fam_name, before).unionByName(fresh))
             waiting = self.held(fam_name, before)
@@ -245,7 +247,10 @@ class IncrementalRefresh:
         version.commit(seq=batch_id)
         self._step(batch_id, "committed")
         if self.publish:
-            self._republish()
+            # New visits can change every family (and the sites list); otherwise
+            # only families that received records changed.
+            changed = {"sites", *self.families} if new_visit_rows > 0 else {f for f, n in arrivals.items() if n > 0}
+            self._republish(changed)
 
     # -- publishing --------------------------------------------------------
 
@@ -266,10 +271,19 @@ class IncrementalRefresh:
                 )
         return builders
 
-    def _republish(self) -> None:
+    def _republish(self, changed: set[str]) -> None:
+        """Publish a new version of the derived tables whose inputs changed.
+
+        A table is owned by the family its name starts with (``sites`` by
+        itself); tables never published before are always written.
+        """
+        published = self.published.snapshot()
+        names = [n for n in self.publish if n.split("_", 1)[0] in changed or not published.has(n)]
+        if not names:
+            return
         builders = self.derived_tables()
         version = self.published.begin()
-        run_concurrently([lambda n=n: version.write(n, builders[n](version)) for n in self.publish])
+        run_concurrently([lambda n=n: version.write(n, builders[n](version)) for n in names])
         version.commit()
 
     # -- results -----------------------------------------------------------
