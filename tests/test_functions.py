@@ -81,3 +81,15 @@ def test_week_and_month_start(spark):
     rows = df.select(C.week_start("t"), C.month_start("t")).collect()
     assert [str(r[0]) for r in rows] == ["2025-02-24", "2025-03-03"]
     assert [str(r[1]) for r in rows] == ["2025-03-01", "2025-03-01"]
+
+
+def test_malformed_timestamp_text_fails(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = spark.createDataFrame([("2025-03-01 10:15:30.5",), (None,)], "t string")
+    rows = good.select(F.to_timestamp_ntz("t")).collect()
+    assert rows[0][0] == datetime(2025, 3, 1, 10, 15, 30, 500000) and rows[1][0] is None
+    bad = spark.createDataFrame([("2025-13-45 99:00:00",)], "t string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        bad.select(F.to_timestamp_ntz("t")).collect()
