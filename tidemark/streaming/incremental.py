@@ -45,7 +45,11 @@ TABLE_TAG = "__table"
 def survey_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One stream of rows from every survey table's landing folder, tagged by table."""
+    """One stream of rows from every survey table's landing folder, tagged by table.
+
+    Every table's folder must exist when the stream starts (an empty Parquet
+    dataset will do); files landing in it later are picked up by later batches.
+    """
     parts = []
     for table in SURVEY_TABLES:
         reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", "true")
@@ -223,6 +227,11 @@ class IncrementalRefresh:
             # record history is read back only when a visit reuses a globalid.
             arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
             arrivals[fam_name] = version.write(f"{fam_name}_added", arrived)
+            if arrivals[fam_name] == 0 and new_visit_rows == 0:
+                # Nothing reached this family: its current state and held
+                # records stay at the versions committed before.
+                self._step(batch_id, fam_name)
+                return
             fresh = version.read(f"{fam_name}_added")
             self._compact(version, before, f"{fam_name}_added", lambda: self.records(fam_name, before).unionByName(fresh))
             waiting = self.held(fam_name, before)
