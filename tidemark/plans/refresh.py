@@ -9,6 +9,7 @@ all of them are written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,11 +180,15 @@ def export_pick_lists_csv(spark: SparkSession, base_dir: str, out_dir: str) -> D
 
     Returns ``(list_name, name, label, parent)`` rows as read from the files.
     """
+    lists = pick_lists(spark, base_dir)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in lists}
+    # The lists are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(lists)) as pool:
+        for future in [pool.submit(write_csv, df, paths[name]) for name, df in lists.items()]:
+            future.result()
     back = []
-    for list_name, df in pick_lists(spark, base_dir).items():
-        path = f"{out_dir.rstrip('/')}/{list_name}.csv"
-        write_csv(df, path)
-        read = read_csv(spark, path, df.schema)
+    for list_name, df in lists.items():
+        read = read_csv(spark, paths[list_name], df.schema)
         parent = F.col(PICK_LISTS[list_name]) if PICK_LISTS[list_name] else F.lit(None).cast("string")
         back.append(read.select(F.lit(list_name).alias("list_name"), "name", "label", parent.alias("parent")))
     out = back[0]
