@@ -102,3 +102,17 @@ def test_a_recommitted_sequence_counts_once(spark):
         version.commit(seq=1)
     snap = store.snapshot()
     assert [r.k for r in snap.read_all("t", spark.createDataFrame([], "k long").schema).collect()] == [1]
+
+
+def test_dashboard_layers_follow_the_latest_details(spark):
+    base = scale_dir("sf0.001")
+    store, serving = _store(spark), _store(spark)
+    first = {r.layer: r.rows for r in refresh.refresh_dashboard_tables(spark, base, store, serving, "2025-01-01").collect()}
+    second = {r.layer: r.rows for r in refresh.refresh_dashboard_tables(spark, base, store, serving).collect()}
+    assert set(first) == set(second) == {"utr_layer", "gtp_layer", "adcp_layer", "ct_layer"}
+    assert serving.last_seq() == 2
+    for family in ("utr", "gtp", "adcp", "ct"):
+        layer = sorted(map(tuple, serving.read(f"{family}_layer").collect()), key=str)
+        details = sorted(map(tuple, store.read(f"{family}_details").collect()), key=str)
+        assert layer == details
+        assert serving.read(f"{family}_layer").schema["latitude"].dataType.simpleString() == "double"
