@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination
+from tidemark.llm import decontamination, token_files, warc
+from tidemark.sources.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,3 +27,23 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages written as WARC archives with each payload once, read back with revisits resolved."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), folder)
+    return warc.read_archives(spark, folder)
+
+
+def tokenizer_file(name: str) -> str:
+    """The content of a file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents encoded into wavelet-matrix files, then located and summed from the files."""
+    folder = new_run_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder)
