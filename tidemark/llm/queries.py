@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, token_files, warc
+from tidemark.llm import decontamination, quality, sampled_pieces, token_files, topk, warc
 from tidemark.sources.workspace import new_run_dir
 
 
@@ -36,14 +36,41 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder)
 
 
-def tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> bytes:
     """The content of a file in the folder that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
 def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents encoded into wavelet-matrix files, then located and summed from the files."""
     folder = new_run_dir(spark, "tokens")
-    token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), folder)
     return token_files.read_token_files(spark, folder)
+
+
+def bad_labels(labels: DataFrame) -> DataFrame:
+    """Labels of documents to reject: low quality or toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its own evidence, its site's share of bad documents, and the verdict."""
+    judged = quality.judge(_table(spark, base_dir, "documents"), bad_labels(_table(spark, base_dir, "labels")))
+    return judged.select(
+        "doc_id",
+        F.col("__evidence").alias("evidence"),
+        F.col("__site_share").alias("site_share"),
+        F.col("__bad").alias("bad_probability"),
+        F.col("__rejected").alias("rejected"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by integer inner product."""
+    return topk.nearest(_table(spark, base_dir, "embeddings"), folder=new_run_dir(spark, "vectors"))
+
+
+def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents as sampled piece ids, and whether decoding gives each text back."""
+    return sampled_pieces.encode_documents(_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
