@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bounds import broadcast_if_small
+from tidemark.sources.workspace import ensure_checkpoint_dir
 
 #: Labelled documents used for fitting, about; chosen by a hash of their ids.
 FIT_ROWS = 20_000
@@ -145,7 +146,7 @@ def site_shares(scored: DataFrame, levels: Sequence[str], rate: float) -> DataFr
     groups calls for. NULL is a group like any other.
     """
     chance = 1 / (1 + F.exp(-(F.lit(math.log(rate / (1 - rate))) + F.col("evidence"))))
-    sums = scored.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), F.sum(chance).alias("bad"))
+    sums = scored.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), F.sum(chance).alias("bad")).checkpoint()
     outer = sums.groupBy(levels[0]).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     spread = outer.agg(
         (F.sum("bad") / F.sum("n")).alias("mean"),
@@ -177,9 +178,10 @@ def judge(docs: DataFrame, labels: DataFrame, levels: Sequence[str] = ("source",
     evidence = fit_evidence(docs, labels)
     rate = labels.agg(F.avg(F.col("bad").cast("double"))).first()[0]
     rate = min(max(rate if rate is not None else 0.5, 0.01), 0.99)
+    ensure_checkpoint_dir(docs.sparkSession)
     scored = docs.select(*levels, evidence_column(evidence, F.col("text")).alias("evidence"))
     shares = site_shares(scored, levels, rate).select(*[F.col(k).alias(f"__{k}") for k in levels], F.col("share").alias("__site_share"))
-    shares = broadcast_if_small(shares, MAX_BROADCAST_SITES)
+    shares = broadcast_if_small(shares.checkpoint(), MAX_BROADCAST_SITES)
     same = [docs[k].eqNullSafe(shares[f"__{k}"]) for k in levels]
     known = docs.join(shares, same, "left").drop(*[f"__{k}" for k in levels])
     known = known.withColumn("__evidence", evidence_column(evidence, F.col("text")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, quality, sampled_pieces, token_files, topk, warc
+from tidemark.llm import decontamination, page_text, quality, sampled_pieces, token_files, topk, warc
 from tidemark.sources.workspace import new_run_dir
 
 
@@ -74,3 +74,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents as sampled piece ids, and whether decoding gives each text back."""
     return sampled_pieces.encode_documents(_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page, found by its site's template."""
+    return page_text.extract_text(_table(spark, base_dir, "pages"))

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: A word with the space before it. Longer words are cut, which bounds the lattice.
-WORD = re.compile(r" ?[^ ]{1,32}| ")
+#: A word or a run of signs, with the space before it. Longer ones are cut, which bounds the lattice.
+WORD = re.compile(r" ?\w{1,32}| ?[^\w ]{1,32}| ")
 #: Lattice edges a worker remembers.
-CACHED_EDGES = 6_000_000
+CACHED_EDGES = 10_000_000
 #: Words encoded at a time.
 WORDS_AT_ONCE = 1_000_000
 START = -1
@@ -55,7 +55,9 @@ class PieceLattices:
                 self.text_of.append(piece.replace(SPACE, " ").encode())
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs byte pieces to spell any text")
-        self.longest = max(map(len, self.pieces))
+        for piece in list(self.pieces):
+            for end in range(1, len(piece)):
+                self.pieces.setdefault(piece[:end], ())  # only the beginning of a piece
         self.forget()
 
     def forget(self) -> None:
@@ -65,34 +67,37 @@ class PieceLattices:
 
     def add(self, word: str) -> int:
         """Filter forwards through a word; the number of its last node."""
-        base, total, node_of, get = self.nodes, [1.0], [START], self.pieces.get
-        for end in range(1, len(word) + 1):
-            edges, weight = [], 0.0
-            for start in range(max(0, end - self.longest), end):
-                known = get(word[start:end])
+        get, reach, size = self.pieces.get, self.reach, len(word)
+        incoming: list[list[tuple[float, int, int]]] = [[] for _ in range(size + 1)]
+        node, weight = START, 1.0
+        for at in range(size):
+            for end in range(at + 1, size + 1):
+                known = get(word[at:end])
+                if known is None:
+                    break
                 if known:
-                    weight += total[start] * known[1]
-                    edges.append((weight, known[0], node_of[start]))
-            if word[end - 1] not in self.pieces:
-                # A character of its own bytes, one after another.
-                weight += total[end - 1] * 1e-6
-                before = node_of[end - 1]
-                *first, last = word[end - 1].encode("utf-8", "surrogatepass")
+                    incoming[end].append((weight * known[1], known[0], node))
+            if not get(word[at]):
+                # A character without a piece is spelt by its bytes, one after another.
+                *first, last = word[at].encode("utf-8", "surrogatepass")
+                before = node
                 for b in first:
-                    self.reach.append(base + 1.0)
+                    reach.append(self.nodes + 1.0)
                     self.piece.append(self.byte_ids[b])
                     self.before.append(before)
-                    before, base = base, base + 1
-                edges.append((weight, self.byte_ids[last], before))
-            for reached, piece, before in edges:
-                self.reach.append(base + reached / weight)
+                    before, self.nodes = self.nodes, self.nodes + 1
+                incoming[at + 1].append((weight * 1e-6, self.byte_ids[last], before))
+            edges, node, weight = incoming[at + 1], self.nodes, 0.0
+            for edge in edges:
+                weight += edge[0]
+            reached = 0.0
+            for share, piece, before in edges:
+                reached += share
+                reach.append(node + reached / weight)
                 self.piece.append(piece)
                 self.before.append(before)
-            total.append(weight)
-            node_of.append(base)
-            base += 1
-        self.nodes = base
-        return node_of[-1]
+            self.nodes += 1
+        return node
 
     def sample(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words one after another, and the number of each word's."""
@@ -100,9 +105,13 @@ class PieceLattices:
             self.forget()
         new = set(words).difference(self.ends)
         self.ends.update((w, self.add(w)) for w in new)
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int32)
         node = np.fromiter(map(self.ends.__getitem__, words), np.int32, len(words))
-        reach, piece, before = (np.array(x) for x in (self.reach, self.piece, self.before))
-        alive, steps, counts = np.arange(len(words)), [], np.zeros(len(words), np.int32)
+        reach, piece, before = np.frombuffer(self.reach), np.frombuffer(self.piece, np.int32), np.frombuffer(self.before, np.int32)
+        # In order of their nodes, equal words read the same stretch of the arrays.
+        alive, steps, counts = np.argsort(node), [], np.zeros(len(words), np.int32)
+        node = node[alive]
         while len(alive):
             chance = uniform(seeds[alive] + np.uint64(len(steps)))
             edge = np.minimum(np.searchsorted(reach, node + chance, side="right"), len(reach) - 1)
