@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, page_text, quality, sampled_pieces, token_files, topk, warc
+from tidemark.llm import decontamination, page_text, quality, repeated_passages, sampled_pieces, token_files, topk, warc
 from tidemark.sources.workspace import new_run_dir
 
 
@@ -79,3 +79,9 @@ def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
 def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page, found by its site's template."""
     return page_text.extract_text(_table(spark, base_dir, "pages"))
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: words, words removed as repeated passages, and a digest of the rest."""
+    folder = new_run_dir(spark, "passages")
+    return repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents"), folder, digest=True).withColumnRenamed("kept", "kept_sha256")
