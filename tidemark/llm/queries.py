@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, page_text, quality, repeated_passages, sampled_pieces, suffix_merge, token_files, topk, warc
+from tidemark.llm import decontamination, near_duplicates, page_text, quality, repeated_passages, sampled_pieces, suffix_merge, token_files, topk, warc
 from tidemark.sources.workspace import new_run_dir
 
 
@@ -91,3 +91,8 @@ def earlier_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: bytes, bytes removed because an earlier document has them, and a digest of the rest."""
     folder = new_run_dir(spark, "suffixes")
     return suffix_merge.remove_earlier_text(_table(spark, base_dir, "documents"), folder, digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates by word pairs, and whether it stands for the group."""
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), new_run_dir(spark, "near"), size=2)
