@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 PACK_BYTES = 8_000_000
 #: Text whose pieces share a bucket, on average.
 BUCKET_BYTES = 12_000_000
-PACK_FIELDS = "pack long, n_bytes long, doc_ids array<bigint>, lengths array<bigint>, data binary"
+PACK_FIELDS = "pack long, n_bytes long, doc_ids array<bigint>, lengths array<bigint>, data binary, others array<string>"
 RUN_FIELDS = "bucket int, pack long, data binary"
 ANSWER_FIELDS = "pack long, ranges binary"
 
@@ -92,39 +92,45 @@ class Pack(NamedTuple):
     doc_ids: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    others: list[str | None]
 
     @classmethod
     def of(cls, row: object) -> Pack:
         """``data`` has the documents' bytes, each followed by a line feed that ``ends`` counts."""
         # Ids come as floats if one is missing; a missing id counts as larger than all.
         ids = np.array([np.iinfo(np.int64).max if i is None or i != i else int(i) for i in row.doc_ids], np.int64)
-        return cls(row.pack, ids, np.cumsum(row.lengths, dtype=np.int64), np.frombuffer(unsqueeze(row.data, 1)[0], np.uint8))
+        return cls(row.pack, ids, np.cumsum(row.lengths, dtype=np.int64), np.frombuffer(unsqueeze(row.data, 1)[0], np.uint8), getattr(row, "others", None))
 
 
 def write_packs(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) as packs, written to a new ``folder`` and read back."""
+    """``docs`` (``doc_id``, ``text``) as packs, written to a new ``folder`` and read back.
+
+    A string column ``others`` travels with each document, if there is one.
+    """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, held, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
+        number, held, ids, others, size = TaskContext.get().partitionId() << 32, [], [], [], 0
 
         def close() -> pd.DataFrame:
-            row = (number, size, list(ids), [len(h) for h in held], squeeze(b"".join(held)))
-            return pd.DataFrame([row], columns=["pack", "n_bytes", "doc_ids", "lengths", "data"])
+            row = (number, size, list(ids), [len(h) for h in held], squeeze(b"".join(held)), list(others))
+            return pd.DataFrame([row], columns=["pack", "n_bytes", "doc_ids", "lengths", "data", "others"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, other in zip(batch["doc_id"], batch["text"], batch["others"], strict=True):
                 held.append((text or "").encode("utf-8", "surrogatepass") + b"\n")
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
+                others.append(other)
                 size += len(held[-1])
                 if size >= PACK_BYTES:
                     yield close()
                     number, size = number + 1, 0
-                    held.clear()
-                    ids.clear()
+                    for x in (held, ids, others):
+                        x.clear()
         if held:
             yield close()
 
-    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text")
+    others = F.col("others") if "others" in docs.columns else F.lit(None).cast("string")
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text", others.alias("others"))
     rows.mapInPandas(pack, PACK_FIELDS).write.option("compression", "none").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -176,7 +182,7 @@ def exchange(
 
     answers = packs.select("pack", "doc_ids", "lengths", "data").mapInPandas(send, RUN_FIELDS).groupBy("bucket").applyInPandas(answer, ANSWER_FIELDS)
     by_pack = answers.groupBy("pack").agg(F.collect_list("ranges").alias("ranges"))
-    return packs.select("pack", "doc_ids", "lengths", "data").join(by_pack, "pack", "left").mapInPandas(last, fields)
+    return packs.select("pack", "doc_ids", "lengths", "data", "others").join(by_pack, "pack", "left").mapInPandas(last, fields)
 
 
 def covered(ranges: np.ndarray, window: int, size: int) -> np.ndarray:

@@ -90,7 +90,7 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def earlier_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: bytes, bytes removed because an earlier document has them, and a digest of the rest."""
     folder = new_run_dir(spark, "suffixes")
-    return suffix_merge.remove_earlier_text(_table(spark, base_dir, "documents"), folder, digest=True).withColumnRenamed("kept", "kept_sha256")
+    return suffix_merge.remove_earlier_text(_table(spark, base_dir, "documents"), folder, digest=True).drop("others").withColumnRenamed("kept", "kept_sha256")
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,13 +19,14 @@ import hashlib
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm import packs
 from tidemark.llm.packs import BYTE_VALUES, Answers, Pack, Runs, running_hash, span_hash, squeeze, unsqueeze
 
 #: Bytes in the n-grams of which anchors are chosen.
 GRAM = 16
-RESULT_FIELDS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string"
+RESULT_FIELDS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string, others string"
 
 
 def common_prefixes(rows: np.ndarray) -> np.ndarray:
@@ -228,8 +229,9 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
     same bytes also start in a document with a smaller ``doc_id``. Windows are
     judged on the texts as they are given. Returns one row per input row:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes)
-    and the ``kept`` text (with ``digest``, the SHA-256 of its bytes; else a
-    character cut in two is dropped whole). A NULL text is empty. Rows with
+    the ``kept`` text (with ``digest``, the SHA-256 of its bytes; else a
+    character cut in two is dropped whole) and ``others``, a string column
+    passed on as it is. A NULL text is empty. Rows with
     one ``doc_id`` leave each other alone; a missing id counts as the largest.
     Packs are written to the new ``folder``.
     """
@@ -250,6 +252,7 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
             "n_removed": np.diff(totals),
             "n_spans": np.diff(spans),
             "kept": [hashlib.sha256(k).hexdigest() if digest else k.decode("utf-8", "ignore") for k in kept],
+            "others": pack.others,
         })
 
     return packs.exchange(
@@ -259,3 +262,17 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
         finish,
         RESULT_FIELDS,
     )
+
+
+def without_earlier_text(docs: DataFrame, folder: str, length: int = 50) -> DataFrame:
+    """``docs`` with what ``remove_earlier_text`` leaves of each text, other columns unchanged.
+
+    A document that is left without text stays, with an empty one; a NULL
+    text becomes empty too.
+    """
+    rest = docs.drop("doc_id", "text")
+    others = F.to_json(F.struct(*[F.col(c) for c in rest.columns])) if rest.columns else F.lit(None).cast("string")
+    found = remove_earlier_text(docs.select("doc_id", "text", others.alias("others")), folder, length)
+    found = found.withColumn("others", F.from_json("others", rest.schema)) if rest.columns else found
+    own = {"doc_id": F.col("doc_id"), "text": F.col("kept").alias("text")}
+    return found.select(*[own.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
