@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a pack; a longer document has a pack of its own.
-PACK_BYTES = 8_000_000
+PACK_BYTES = 3_000_000
 #: Text whose pieces share a bucket, on average.
 BUCKET_BYTES = 12_000_000
 PACK_FIELDS = "pack long, n_bytes long, doc_ids array<bigint>, lengths array<bigint>, data binary, others array<string>"
@@ -78,7 +78,7 @@ def stretches(at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def squeeze(*parts: np.ndarray | bytes) -> bytes:
     """Arrays and bytes in one compressed value."""
     raw = [p if isinstance(p, bytes) else p.tobytes() for p in parts]
-    return zstandard.ZstdCompressor(level=1).compress(np.array([len(r) for r in raw], np.int64).tobytes() + b"".join(raw))
+    return zstandard.ZstdCompressor(level=5).compress(np.array([len(r) for r in raw], np.int64).tobytes() + b"".join(raw))
 
 
 def unsqueeze(data: bytes, parts: int) -> list[memoryview]:
@@ -141,20 +141,30 @@ def bucket_count(packs: DataFrame) -> int:
 
 Runs = Iterator[tuple[int, bytes]]
 Answers = Iterator[tuple[int, np.ndarray]]
+PACK_COLUMNS = ("pack", "doc_ids", "lengths", "data")
 
 
-def exchange(
+def _with_ranges(packs: DataFrame, answers: DataFrame | None, *more: str) -> DataFrame:
+    packs = packs.select(*PACK_COLUMNS, *more)
+    return packs.withColumn("ranges", F.lit(None).cast("array<binary>")) if answers is None else packs.join(answers, "pack", "left")
+
+
+def _ranges(row: object) -> np.ndarray:
+    parts = [] if row.ranges is None else [np.frombuffer(unsqueeze(r, 1)[0], np.int32).reshape(-1, 2) for r in row.ranges]
+    return np.concatenate([np.empty((0, 2), np.int32), *parts])
+
+
+def ask(
     packs: DataFrame,
-    cut: Callable[[Pack, int], tuple[Runs, np.ndarray]],
+    cut: Callable[[Pack, int, np.ndarray], tuple[Runs, np.ndarray]],
     merge: Callable[[list[tuple[int, bytes]]], Answers],
-    finish: Callable[[Pack, np.ndarray], pd.DataFrame],
-    fields: str,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """Cut packs into runs for buckets, merge each bucket, and finish packs with what was found.
+    """Cut packs into runs for buckets, and answer each pack with what its buckets find.
 
     ``cut`` gives a pack's runs and the ranges it can tell by itself, ``merge``
-    the ranges found among a bucket's runs. A range is a start and a number
-    of windows.
+    the ranges found among a bucket's runs; a range is a start and a count.
+    ``before`` has the answers to an earlier question, which ``cut`` gets too.
     """
     buckets = bucket_count(packs)
 
@@ -162,9 +172,9 @@ def exchange(
         for batch in batches:
             for row in batch.itertuples(index=False):
                 pack = Pack.of(row)
-                runs, known = cut(pack, buckets)
+                runs, known = cut(pack, buckets, _ranges(row))
                 rows = [(b, pack.pack, data) for b, data in runs]
-                # What is already known travels as a run of bucket -1 - b, which that bucket hands back.
+                # What is already known travels to a negative bucket, which hands it back.
                 rows.append((-1 - pack.pack % buckets, pack.pack, squeeze(known.astype(np.int32))))
                 yield pd.DataFrame(rows, columns=["bucket", "pack", "data"])
 
@@ -174,15 +184,19 @@ def exchange(
         found = [(p, squeeze(r.astype(np.int32))) for p, r in merge(list(zip(runs["pack"], runs["data"], strict=True)))]
         return pd.DataFrame(found, columns=["pack", "ranges"])
 
+    answers = _with_ranges(packs, before).mapInPandas(send, RUN_FIELDS).groupBy("bucket").applyInPandas(answer, ANSWER_FIELDS)
+    return answers.groupBy("pack").agg(F.collect_list("ranges").alias("ranges"))
+
+
+def finish(packs: DataFrame, answers: DataFrame, result: Callable[[Pack, np.ndarray], pd.DataFrame], fields: str) -> DataFrame:
+    """The rows that ``result`` makes of each pack and its answers."""
+
     def last(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                parts = [np.frombuffer(unsqueeze(r, 1)[0], np.int32).reshape(-1, 2) for r in (row.ranges if row.ranges is not None else [])]
-                yield finish(Pack.of(row), np.concatenate([np.empty((0, 2), np.int32), *parts]))
+                yield result(Pack.of(row), _ranges(row))
 
-    answers = packs.select("pack", "doc_ids", "lengths", "data").mapInPandas(send, RUN_FIELDS).groupBy("bucket").applyInPandas(answer, ANSWER_FIELDS)
-    by_pack = answers.groupBy("pack").agg(F.collect_list("ranges").alias("ranges"))
-    return packs.select("pack", "doc_ids", "lengths", "data", "others").join(by_pack, "pack", "left").mapInPandas(last, fields)
+    return _with_ranges(packs, answers, "others").mapInPandas(last, fields)
 
 
 def covered(ranges: np.ndarray, window: int, size: int) -> np.ndarray:

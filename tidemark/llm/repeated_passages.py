@@ -154,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
     repeats its windows. Packs are written to the new ``folder``.
     """
 
-    def finish(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
+    def result(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
         n, removed, kept = _keep_rest(pack, ranges, length)
         return pd.DataFrame({
             "doc_id": packs.ids_column(pack),
@@ -163,10 +163,6 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
             "kept": [hashlib.sha256(k).hexdigest() if digest else k.decode("utf-8", "replace") for k in kept],
         })
 
-    return packs.exchange(
-        packs.write_packs(docs, folder),
-        lambda pack, buckets: super_kmers(pack, buckets, length),
-        lambda runs: count_windows(runs, length),
-        finish,
-        RESULT_FIELDS,
-    )
+    packed = packs.write_packs(docs, folder)
+    answers = packs.ask(packed, lambda pack, buckets, _: super_kmers(pack, buckets, length), lambda runs: count_windows(runs, length))
+    return packs.finish(packed, answers, result, RESULT_FIELDS)

@@ -7,7 +7,8 @@ agree, so that known common prefixes are never compared again. The common
 prefixes of neighbours in the merged order then say which byte windows are
 equal.
 
-An anchor is the place of the smallest n-gram hash in a window. Equal windows
+Packs first compare the hashes of their anchors, and send only suffixes whose
+beginning stands elsewhere too. An anchor is the place of the smallest n-gram hash in a window. Equal windows
 have it at the same place, so suffixes at anchors, with the few bytes before
 them, stand for the suffixes at all positions.
 """
@@ -15,6 +16,7 @@ them, stand for the suffixes at all positions.
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -103,19 +105,84 @@ def merge_runs(runs: list[list[int]], shared: list[list[int]], width: int) -> tu
     return order, prefixes
 
 
-def sorted_runs(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
-    """A pack's anchored suffixes by bucket, and the windows its own earlier documents have."""
+class Anchors(NamedTuple):
+    """Stretches of windows with one anchor: first window, number of windows, anchor, its n-gram's hash."""
+
+    start: np.ndarray
+    n: np.ndarray
+    anchor: np.ndarray
+    key: np.ndarray
+    running: np.ndarray
+
+
+def find_anchors(pack: Pack, length: int) -> Anchors:
     data, gram = pack.data, min(GRAM, length)
     last = np.repeat(pack.ends - 1, np.diff(pack.ends, prepend=0))
     at = np.flatnonzero(np.arange(len(data)) + length <= last)
-    if not len(at):
-        return iter(()), np.empty((0, 2), np.int64)
     running = running_hash(BYTE_VALUES[0][data])
+    if not len(at):
+        return Anchors(at, at, at, at.astype(np.uint64), running)
     grams = span_hash(running, slice(0, len(data) - gram + 1), slice(gram, None))
     place = np.arange(len(grams), dtype=np.uint64)
     least = packs.window_minima((grams >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
     first, n = packs.stretches(at, least)
-    start, key, anchor = at[first], least[first] >> np.uint64(32), (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return Anchors(at[first], n, anchor, grams[anchor] >> np.uint64(16), running)
+
+
+def _by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order of bucket and key, and where each bucket starts."""
+    key = np.unique(key)
+    bucket = key % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return key[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
+
+def anchor_keys(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
+    """A pack's distinct anchor hashes by bucket, as differences."""
+    key, cuts = _by_bucket(find_anchors(pack, length).key, buckets)
+
+    def runs() -> Runs:
+        for b in np.flatnonzero(np.diff(cuts)):
+            steps = np.diff(key[cuts[b] : cuts[b + 1]], prepend=np.uint64(0))
+            yield int(b), squeeze(np.array([cuts[b]], np.int64), np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+
+    return runs(), np.empty((0, 2), np.int64)
+
+
+def shared_keys(runs: list[tuple[int, bytes]]) -> Answers:
+    """Places, among each pack's keys, of those that another pack has too."""
+    places, keys = [], []
+    for _, data in runs:
+        place, steps = unsqueeze(data, 2)
+        places.append(int(np.frombuffer(place, np.int64)[0]))
+        keys.append(np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]))
+    _, which, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared, done = times[which] > 1, 0
+    for (pack, _), place, key in zip(runs, places, keys, strict=True):
+        at = np.flatnonzero(shared[done : done + len(key)])
+        done += len(key)
+        if len(at):
+            first, n = packs.stretches(at, np.zeros(len(at)))
+            yield pack, np.stack([at[first] + place, n], axis=1)
+
+
+def sorted_runs(pack: Pack, buckets: int, length: int, shared_places: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """A pack's anchored suffixes by bucket, and the windows its own earlier documents have.
+
+    Only anchors that another pack or place has too are sent.
+    """
+    data, gram = pack.data, min(GRAM, length)
+    found = find_anchors(pack, length)
+    if not len(found.start):
+        return iter(()), np.empty((0, 2), np.int64)
+    ordered, _ = _by_bucket(found.key, buckets)
+    elsewhere = ordered[packs.covered(shared_places, 1, len(ordered))]
+    _, which, times = np.unique(found.key, return_inverse=True, return_counts=True)
+    pick = np.flatnonzero((times[which] > 1) | np.isin(found.key, elsewhere))
+    if not len(pick):
+        return iter(()), np.empty((0, 2), np.int64)
+    start, n, anchor, key, running = *(x[pick] for x in found[:4]), found.running
     doc = pack.doc_ids[np.searchsorted(pack.ends, start, side="right")]
     whole = span_hash(running, start, start + n + length - 1)
     order = np.lexsort((doc, whole))
@@ -127,7 +194,7 @@ def sorted_runs(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray
 
     def runs() -> Runs:
         sent = np.flatnonzero(~later)
-        bucket = (key[sent] * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
+        bucket = key[sent] % np.uint64(buckets)
         sent, bucket = sent[np.argsort(bucket, kind="stable")], np.sort(bucket)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
         padded = np.concatenate([np.zeros(length, np.uint8), data, np.zeros(length, np.uint8)])
@@ -238,7 +305,7 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
     if not GRAM < length < 256:
         raise ValueError(f"length must lie between {GRAM + 1} and 255")
 
-    def finish(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
+    def result(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
         gone = packs.covered(ranges, length, len(pack.data))
         first = np.concatenate([[0], pack.ends])
         totals = np.concatenate([[0], np.cumsum(gone)])[first]
@@ -255,13 +322,15 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
             "others": pack.others,
         })
 
-    return packs.exchange(
-        packs.write_packs(docs, folder),
-        lambda pack, buckets: sorted_runs(pack, buckets, length),
+    packed = packs.write_packs(docs, folder)
+    shared = packs.ask(packed, lambda pack, buckets, _: anchor_keys(pack, buckets, length), shared_keys)
+    answers = packs.ask(
+        packed,
+        lambda pack, buckets, places: sorted_runs(pack, buckets, length, places),
         lambda runs: windows_of_earlier(runs, length),
-        finish,
-        RESULT_FIELDS,
+        before=shared,
     )
+    return packs.finish(packed, answers, result, RESULT_FIELDS)
 
 
 def without_earlier_text(docs: DataFrame, folder: str, length: int = 50) -> DataFrame:
