@@ -9,7 +9,8 @@ import pytest
 from helpers import scale_dir
 from tidemark.plans import refresh
 from tidemark.sources.schemas import SITE_LIST
-from tidemark.sources.sinks import VersionedStore, read_csv, write_csv
+from tidemark.sources.readers import read_csv
+from tidemark.sources.sinks import VersionedStore, write_csv
 
 
 class Boom(RuntimeError):

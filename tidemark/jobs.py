@@ -646,7 +646,7 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_run_dir(spark, "exports") + "/utr_deployments.csv"
     listed = utr_deployments(spark, base_dir)
     sinks.write_csv(listed, path)
-    return sinks.read_csv(spark, path, listed.schema)
+    return readers.read_csv(spark, path, listed.schema)
 
 
 def publish_replace(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,6 +132,11 @@ def details(
     return base.withColumns(schedule_columns(fam.anchor_published, as_of))
 
 
+def run_instant(spark: SparkSession, as_of: datetime | str | None) -> datetime | str:
+    """The instant that all tables of one run share: ``as_of``, or the clock read once."""
+    return as_of if as_of is not None else spark.range(1).select(F.localtimestamp()).first()[0]
+
+
 def load_current(
     spark: SparkSession,
     base_dir: str,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import clean_serial
+from tidemark.operators.components import connected_components
 from tidemark.operators.relational import union_by_name
 from tidemark.plans.families import FAMILIES
 
@@ -81,8 +82,11 @@ def _serial_records(joined: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def serial_history(joined: Mapping[str, DataFrame]) -> DataFrame:
-    """Per serial: records, distinct deployments, first and last deployment date."""
-    occurrences = _serial_records(joined).distinct()
+    """Per serial: records, distinct deployments, first and last deployment date.
+
+    A record counts once per slot, even if its visit is exported twice.
+    """
+    occurrences = _serial_records(joined).drop("site").distinct()
     node = F.when(F.col("deployment").isNotNull(), F.concat(F.col("family"), F.lit(":"), F.col("deployment")))
     return occurrences.groupBy("serial").agg(
         F.count(F.lit(1)).alias("records"),
@@ -100,20 +104,19 @@ def approx_distinct_serials_per_site(joined: Mapping[str, DataFrame], rsd: float
     )
 
 
-def logger_swap_groups(joined: Mapping[str, DataFrame], max_rounds: int = 64) -> DataFrame:
+def logger_swap_groups(joined: Mapping[str, DataFrame]) -> DataFrame:
     """Deployments linked, directly or through others, by shared loggers.
 
     Nodes are ``family:deployment``; a serial seen on records of two nodes
-    links them. Each node's component is the smallest node text reachable.
-    Computed by min-label propagation over the (serial, node) bipartite
-    graph with pointer jumping: every round is a few joins and grouped
-    minimums, and the labels are checkpointed between rounds to cut the
-    lineage. Raises if ``max_rounds`` pass without convergence rather than
-    returning unfinished labels.
+    links them. Each node's component is the smallest node text reachable,
+    through any chain of links.
     """
     records = _serial_records(joined).filter(F.col("deployment").isNotNull())
-    node_col = F.concat(F.col("family"), F.lit(":"), F.col("deployment"))
-    edges = records.select(node_col.alias("node"), "serial").distinct().checkpoint(eager=True)
+    # Serials are nodes too; their marker sorts behind every family name.
+    edges = records.select(
+        F.concat("family", F.lit(":"), "deployment").alias("node"), F.concat(F.lit("~"), "serial").alias("serial")
+    )
+    found = connected_components(edges).withColumnRenamed("node", "__linked")
     nodes = union_by_name(
         *[
             joined[name]
@@ -122,29 +125,6 @@ def logger_swap_groups(joined: Mapping[str, DataFrame], max_rounds: int = 64) ->
             for name in SERIAL_FAMILIES
         ]
     ).distinct()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_serial = (
-            edges.join(labels, "node")
-            .groupBy("serial")
-            .agg(F.min("component").alias("__m"))
-        )
-        reach = edges.join(via_serial, "serial").groupBy("node").agg(F.min("__m").alias("__m"))
-        stepped = labels.join(reach, "node", "left").select(
-            "node",
-            F.col("component").alias("__old"),
-            F.least(F.col("component"), F.coalesce(F.col("__m"), F.col("component"))).alias("component"),
-        )
-        hop = stepped.select(F.col("node").alias("__n"), F.col("component").alias("__c"))
-        jumped = stepped.join(hop, F.col("component") == F.col("__n"), "left").select(
-            "node",
-            "__old",
-            F.least(F.col("component"), F.coalesce(F.col("__c"), F.col("component"))).alias("component"),
-        ).checkpoint(eager=True)
-        # The previous label travels with each row, so the convergence test is
-        # a scan of the checkpointed labels, not another join.
-        changed = jumped.filter(F.col("component") != F.col("__old")).limit(1).count()
-        labels = jumped.select("node", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"logger swap groups did not converge in {max_rounds} rounds")
+    return nodes.join(found, F.col("node") == F.col("__linked"), "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.plans import current as cur
 from tidemark.plans.families import FAMILIES
 from tidemark.plans.sites import sites_list
-from tidemark.sources.readers import read_input
+from tidemark.sources.readers import read_csv, read_input
 from tidemark.sources.schemas import DETAILS_SCHEMAS
-from tidemark.sources.sinks import Version, VersionedStore, publish, publish_groups, read_csv, write_csv
+from tidemark.sources.sinks import Version, VersionedStore, publish, publish_groups, write_csv
 
 FAMILY_ORDER = ("utr", "gtp", "adcp", "ct")
 
@@ -94,6 +94,7 @@ def full_refresh(
 
     Returns the manifest ``(table_name, rows)`` of the committed version.
     """
+    as_of = cur.run_instant(spark, as_of)
     visits_raw = read_input(spark, base_dir, "mooring")
     visits = cur.resolve_sites(visits_raw)
     prior = prior_sites(spark, base_dir, store)
@@ -113,6 +114,7 @@ def refresh_family(
 ) -> DataFrame:
     """Publish one family's pick-lists, details and dashboard layer as one version."""
     cur.family(name)
+    as_of = cur.run_instant(spark, as_of)
     visits = cur.resolve_sites(read_input(spark, base_dir, "mooring"))
     builders = _family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=True)
     return manifest_of(spark, publish(store, builders))
@@ -138,6 +140,7 @@ def refresh_dashboard_tables(
     The layers are committed as one new serving version, so a dashboard
     reading them sees either all old or all new contents.
     """
+    as_of = cur.run_instant(spark, as_of)
     visits = cur.resolve_sites(read_input(spark, base_dir, "mooring"))
     groups: list[dict[str, Callable[[Version], DataFrame]]] = []
     for name in FAMILY_ORDER:

@@ -57,7 +57,7 @@ def read_declared(
         check_schema(stored_schema(spark, path, fmt), schema, name)
         return spark.read.format(fmt).schema(schema).load(path).select(*schema.names)
     if fmt == "csv":
-        return read_published_csv(spark, path, schema)
+        return read_csv(spark, path, schema)
     return spark.read.format(fmt).schema(schema).load(path)
 
 
@@ -122,16 +122,15 @@ CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
-    "nullValue": "",
+    # A value no export contains, so that only unquoted empty fields are NULL.
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
 }
 
 
-def read_published_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headered CSV written by :func:`tidemark.sources.sinks.write_csv`.
 
     Empty unquoted fields are NULL, quoted empty fields are empty strings, and

@@ -29,7 +29,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidemark.sources.readers import CSV_OPTIONS
 
 # Written NULLs are empty and unquoted; empty strings are written as "".
 CSV_WRITE_OPTIONS = {
@@ -66,23 +65,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a dataset written by :func:`write_csv` with its declared schema."""
-    options = dict(CSV_OPTIONS)
-    options.pop("timestampNTZFormat")
-    # A value no export contains: unquoted empty fields read as NULL,
-    # quoted empty fields as empty strings.
-    options["nullValue"] = "\u0001"
-    options.pop("emptyValue")
-    return (
-        spark.read.options(**options)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
-
-
 LOG_SCHEMA = StructType(
     [
         StructField("seq", LongType(), False),
@@ -92,6 +74,8 @@ LOG_SCHEMA = StructType(
             "tables",
             ArrayType(StructType([StructField("name", StringType()), StructField("rows", LongType())])),
         ),
+        # Set where a step that may be retried names its own sequence number.
+        StructField("step", LongType()),
     ]
 )
 
@@ -147,7 +131,9 @@ class VersionedStore:
     def log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def begin(self) -> Version:
@@ -160,18 +146,19 @@ class VersionedStore:
             return []
         if before is not None:
             log = log.filter(F.col("seq") < F.lit(before))
-        # The log holds one small row per commit. A sequence committed twice
-        # (a retried step) counts once, by its last commit.
+        # The log holds one small row per commit. A retried step counts once,
+        # by its last commit; runs that overlap may share a number, and all count.
         latest = {}
-        for row in log.orderBy("seq", "committed_at").collect():
-            latest[row["seq"]] = row
-        return [latest[k] for k in sorted(latest)]
+        for row in log.orderBy("seq", "committed_at", "version").collect():
+            latest[row["version"] if row["step"] is None else row["step"]] = row
+        return sorted(latest.values(), key=lambda row: (row["seq"], row["committed_at"], row["version"]))
 
     def _commit(self, version: Version, seq: int | None) -> int:
+        step = seq
         if seq is None:
             commits = self._commits()
             seq = (commits[-1]["seq"] + 1) if commits else 1
-        row = [(int(seq), version.version, datetime.now(), [(n, int(r)) for n, r in version.written.items()])]
+        row = [(int(seq), version.version, datetime.now(), [(n, int(r)) for n, r in version.written.items()], step)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return int(seq)
 

@@ -25,8 +25,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder; return the root.
 
     The root is ``spark.checkpoint.dir`` when the session names one. Otherwise
-    (local sessions) it is the folder already given to the context, or a
-    fresh one created now.
+    it is the folder already given to the context or, in a local session, a
+    fresh one created now. A cluster without either is an error, as its
+    executors could not see a folder of the driver's machine.
     """
     sc = spark.sparkContext
     root = configured_checkpoint_root(spark)
@@ -38,6 +39,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if existing:
         # The context keeps its checkpoints in <root>/<application folder>.
         return existing.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
     sc.setCheckpointDir(root)
     return root

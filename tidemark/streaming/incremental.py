@@ -256,20 +256,18 @@ class IncrementalRefresh:
         version.commit(seq=batch_id)
         self._step(batch_id, "committed")
         if self.publish:
-            # New visits can change every family (and the sites list); otherwise
-            # only families that received records changed.
-            changed = {"sites", *self.families} if new_visit_rows > 0 else {f for f, n in arrivals.items() if n > 0}
-            self._republish(changed)
+            self._republish()
 
     # -- publishing --------------------------------------------------------
 
     def derived_tables(self, snap: Snapshot | None = None) -> dict[str, Callable[[Version], DataFrame]]:
         snap = snap or self.snapshot()
+        as_of = cur.run_instant(self.spark, self.as_of)
         builders: dict[str, Callable[[Version], DataFrame]] = {"sites": lambda v: self.sites(snap)}
         for fam_name in self.families:
             fam = FAMILIES[fam_name]
             builders[f"{fam_name}_details"] = lambda v, fam=fam, n=fam_name: cur.details(
-                fam, self.current(n, snap), self.as_of
+                fam, self.current(n, snap), as_of
             )
             builders[f"{fam_name}_deployments"] = lambda v, fam=fam, n=fam_name: cur.deployments(
                 fam, self.current(n, snap)
@@ -280,19 +278,11 @@ class IncrementalRefresh:
                 )
         return builders
 
-    def _republish(self, changed: set[str]) -> None:
-        """Publish a new version of the derived tables whose inputs changed.
-
-        A table is owned by the family its name starts with (``sites`` by
-        itself); tables never published before are always written.
-        """
-        published = self.published.snapshot()
-        names = [n for n in self.publish if n.split("_", 1)[0] in changed or not published.has(n)]
-        if not names:
-            return
+    def _republish(self) -> None:
+        """Publish a new version of every named table; days left change even when no record does."""
         builders = self.derived_tables()
         version = self.published.begin()
-        run_concurrently([lambda n=n: version.write(n, builders[n](version)) for n in names])
+        run_concurrently([lambda n=n: version.write(n, builders[n](version)) for n in self.publish])
         version.commit()
 
     # -- results -----------------------------------------------------------
