@@ -23,9 +23,9 @@ SPACE = "▁"
 #: A word or a run of signs, with the space before it. Longer ones are cut, which bounds the lattice.
 WORD = re.compile(r" ?\w{1,32}| ?[^\w ]{1,32}| ")
 #: Lattice edges a worker remembers.
-CACHED_EDGES = 10_000_000
+CACHED_EDGES = 8_000_000
 #: Words encoded at a time.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 START = -1
 
 
