@@ -1,0 +1,246 @@
+"""Each operator against brute force, on small rows that the tests make up.
+
+Every table holds NULLs, empty and repeated rows and columns of other names.
+"""
+
+from __future__ import annotations
+
+import random
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
+
+import corpus_pipeline
+from tidemark.llm import (
+    decontamination,
+    near_duplicates,
+    page_text,
+    quality,
+    repeated_passages,
+    sampled_pieces,
+    suffix_merge,
+    token_files,
+    topk,
+    warc,
+)
+from tidemark.llm.queries import tokenizer_file
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
+
+
+def made_up_texts() -> list[tuple[int | None, str | None]]:
+    """Random words with shared passages, near copies, exact copies and one very long text."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdeéß", k=rng.randint(1, 7))) for _ in range(400)]
+    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    passage, base = text(60), text(120).split()
+    texts: list[str | None] = [text(rng.randint(1, 150)) for _ in range(40)]
+    texts += [f"{text(20)}\n{passage}\t{text(15)}" for _ in range(4)]
+    texts += [" ".join(w if rng.random() > 0.02 else "x" for w in base) for _ in range(6)]
+    texts += [" ".join(base)] * 3 + ["word " * 80, None, "", "  \n", "one", "One", passage + " " + passage, text(4_000)]
+    rows: list[tuple[int | None, str | None]] = [(i * 7 % 1000, t) for i, t in enumerate(texts)]
+    return [*rows, rows[0], (None, text(50)), (None, passage)]
+
+
+@pytest.fixture(scope="module")
+def rows() -> list[tuple[int | None, str | None]]:
+    return made_up_texts()
+
+
+@pytest.fixture(scope="module")
+def docs(spark, rows):
+    made = [(i, t, "en", None if k % 5 == 0 else "site", len(t or ""), "clash") for k, (i, t) in enumerate(rows)]
+    return spark.createDataFrame(made, SCHEMA).repartition(3).cache()
+
+
+@pytest.fixture(scope="module")
+def nothing(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def lowered(text: str | None) -> str:
+    return (text or "").translate({c: c + 32 for c in range(65, 91)})
+
+
+def test_contamination(spark, docs, rows, nothing):
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
+    items = [(1, " ".join(words(rows[41][1])[25:60]).upper().replace("É", "é")), (2, "ONE!"), (2, "one"), (3, None), (4, "..."), (None, rows[2][1])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    grams: dict[tuple, set] = {}
+    for i, t in items:
+        w = cut(t)
+        for k in range(max(1, len(w) - 12) if w else 0):
+            grams.setdefault(tuple(w[k : k + 13]), set()).update([i] if i else [])
+    expected = Counter()
+    for i, t in rows:
+        w, hit, ids = cut(t), set(), set()
+        for n in {len(g) for g in grams}:
+            for k in range(len(w) - n + 1):
+                if tuple(w[k : k + n]) in grams:
+                    hit.update(range(k, k + n))
+                    ids |= grams[tuple(w[k : k + n])]
+        expected[i, len(w), len(hit), tuple(sorted(ids)), bool(hit) and 20 * len(hit) >= len(w)] += 1
+    found = decontamination.contamination(docs, benchmark).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in found) == expected
+    bad = sum(n for key, n in expected.items() if key[-1])
+    assert bad and decontamination.remove_documents(docs, benchmark).count() == len(rows) - bad
+    assert decontamination.contamination(decontamination.remove_spans(docs, benchmark), benchmark).filter("n_hit > 0 and n_words > 100").count() == 0
+    assert decontamination.contamination(nothing, benchmark).count() == 0
+    assert decontamination.contamination(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
+
+
+def test_repeated_passages(docs, rows, nothing, tmp_path):
+    windows = Counter(tuple(words(t)[k : k + 35]) for _, t in rows for k in range(len(words(t)) - 34))
+    expected = Counter()
+    for i, t in rows:
+        w = words(t)
+        gone = {p for k in range(len(w) - 34) if windows[tuple(w[k : k + 35])] > 1 for p in range(k, k + 35)}
+        expected[i, len(w), len(gone), " ".join(x for p, x in enumerate(w) if p not in gone)] += 1
+    found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "a"))
+    assert Counter(map(tuple, found.collect())) == expected
+    assert repeated_passages.remove_repeated_passages(nothing, str(tmp_path / "b")).count() == 0
+
+
+def test_earlier_text(docs, rows, nothing, tmp_path):
+    order = lambda i: float("inf") if i is None else i
+    first: dict[bytes, float] = {}
+    for i, t in rows:
+        b = (t or "").encode()
+        for k in range(len(b) - 49):
+            first[b[k : k + 50]] = min(order(i), first.get(b[k : k + 50], float("inf")))
+    expected = Counter()
+    for i, t in rows:
+        b = (t or "").encode()
+        gone = bytearray(len(b))
+        for k in range(len(b) - 49):
+            if first[b[k : k + 50]] < order(i):
+                gone[k : k + 50] = b"\1" * 50
+        rest = bytes(x for x, g in zip(b, gone, strict=True) if not g).decode("utf-8", "ignore")
+        expected[i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), rest] += 1
+    found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "a")).drop("others")
+    assert Counter(map(tuple, found.collect())) == expected
+    whole = suffix_merge.without_earlier_text(docs, str(tmp_path / "b"))
+    assert whole.columns == docs.columns and whole.filter("row = 'clash'").count() == len(rows)
+    assert suffix_merge.without_earlier_text(nothing, str(tmp_path / "c")).count() == 0
+
+
+def test_loser_tree_merges_in_order():
+    rng = random.Random(1)
+    runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(n)) for n in (0, 5, 40, 1, 17)]
+    shared = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b, strict=True)) if x != y), 6)
+    order, prefixes = suffix_merge.merge_runs(
+        [[int.from_bytes(s) for s in r] for r in runs], [[0, *map(shared, r, r[1:])][: len(r)] for r in runs], 6
+    )
+    sources = [iter(r) for r in runs]
+    merged = [next(sources[i]) for i in order]
+    assert merged == sorted(sum(runs, [])) and prefixes[1:] == list(map(shared, merged, merged[1:]))
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates(docs, rows, nothing, tmp_path, size):
+    sets = []
+    for _, t in rows:
+        w = words(lowered(t))
+        sets.append({tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set())
+    group = [i for i, _ in rows]
+    for _ in rows:  # smallest ids spread until nothing changes
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                if None not in (group[a], group[b]) and (rows[a][0] == rows[b][0] or x and y and 100 * len(x & y) >= 80 * len(x | y)):
+                    group[a] = group[b] = min(group[a], group[b])
+    expected = Counter((i, len(s), g, i == g) for (i, _), s, g in zip(rows, sets, group, strict=True))
+    found = near_duplicates.near_duplicates(docs, str(tmp_path / "a"), size=size)
+    assert Counter(map(tuple, found.collect())) == expected
+    assert near_duplicates.near_duplicates(nothing, str(tmp_path / "b"), size=size).count() == 0
+
+
+def test_archives(spark, tmp_path):
+    pages = [(3, "u3", "<p>é\r\n\r\nx"), (1, "u1", "<p>é\r\n\r\nx"), (5, None, None), (4, "u\n4", ""), (None, "n", "<p>é\r\n\r\nx"), (9, "u", "alone")]
+    folder = str(tmp_path / "w")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(spark, folder).collect()}
+    assert found == {(1, 10, "response", None), (3, 10, "revisit", 1), (None, 10, "revisit", 1), (4, 0, "response", None), (5, 0, "revisit", 4), (9, 5, "response", None)}
+
+
+def test_wavelet_matrix():
+    ids = np.random.default_rng(2).integers(0, 50, 3000).astype(np.uint32)
+    matrix = token_files.WaveletMatrix.from_bytes(token_files.WaveletMatrix.build(ids).to_bytes())
+    assert (matrix.ids() == ids).all() and [matrix.access(i) for i in (0, 511, 512, 2999)] == ids[[0, 511, 512, 2999]].tolist()
+    places = np.flatnonzero(ids == 7)
+    assert matrix.count(7) == len(places) and matrix.rank(7, 1000) == (places < 1000).sum()
+    assert [matrix.select(7, k) for k in range(5)] == places[:5].tolist() and matrix.count(10**6) == 0
+
+
+def test_token_files(spark, docs, rows, tmp_path):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_file("byte_bpe_50k.json").decode()
+    token_files.write_token_files(docs, definition, str(tmp_path / "t"))
+    found = token_files.read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
+    plain = Tokenizer.from_str(definition)
+    lengths = Counter((i, len(plain.encode(t or "", add_special_tokens=False).ids) + 1) for i, t in rows)
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == lengths
+    assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found[:-1]]]).tolist()
+    ids = [r.doc_id for r in found if r.doc_id is not None]
+    assert ids == sorted(ids)
+
+
+def test_nearest_vectors(spark):
+    rng = np.random.default_rng(4)
+    made = [(i, rng.normal(size=8).round(2).tolist()) for i in range(300)]
+    made += [(i, made[3][1]) for i in range(300, 420)] + [made[5]] + [(900, None), (950, [float("nan")] * 8), (None, made[0][1]), (901, [None] * 8)]
+    usable = [(i, np.floor(256 * np.array(v))) for i, v in made if i is not None and i < 900]
+    expected = set()
+    for q, v in usable:
+        if q % 50 == 0:
+            best = sorted((-int(v @ w), i) for i, w in usable if i != q)[:5]
+            expected |= {(q, k, i, -s) for k, (s, i) in enumerate(best, 1)}
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in topk.nearest(table).collect()} == expected
+    assert topk.nearest(table.limit(0)).count() == 0
+
+
+def test_page_text(spark):
+    page = "<html><head><title>t</title></head><body><nav><a>menu</a></nav><article><h1>A &amp; {0}</h1><p>one <b>two</b>\n three<br><div class='comments'><p>no</p></div><p>{0}</article><footer>f</footer></body></html>"
+    made = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, "http://b.example", None), (9, None, ""), (10, "http://a.example", "plain <script>x</script>text")]
+    found = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {i: (f"A & {i}\none two three\n{i}", 21) for i in range(8)} | {8: ("", 0), 9: ("", 0), 10: ("plain text", 10)}
+
+
+def test_sampled_pieces(docs, rows, nothing):
+    model = tokenizer_file("piece_bpe_32k.model")
+    first, second = (sampled_pieces.encode_documents(d, model).collect() for d in (docs, docs.repartition(5)))
+    assert len(first) == len(rows) and all(r.lossless for r in first)
+    key = lambda r: (r.doc_id or -1, r.ids or [])
+    assert sorted(first, key=key) == sorted(second, key=key)
+    assert sampled_pieces.encode_documents(docs, model, seed=1).collect() != first
+    assert sampled_pieces.encode_documents(nothing, model).count() == 0
+
+
+def test_quality_on_held_out_documents(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    # "grumble" stands for abuse in these made-up texts.
+    made = [(i, " ".join([*rng.choices(vocabulary, k=60), *(["Grumble!"] if i % 4 == 0 else [])]), f"s{i % 3}", None) for i in range(1200)]
+    docs = spark.createDataFrame([*made, (None, None, None, "x")], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(800)] + [(None, True), (5000, None)], "doc_id long, bad boolean")
+    judged = quality.judge(docs, labels).select("doc_id", "__rejected").collect()
+    assert len(judged) == 1201
+    assert sum(r["__rejected"] == (r.doc_id % 4 == 0) for r in judged if r.doc_id is not None and r.doc_id >= 800) >= 396
+    assert quality.keep_good(docs, labels.limit(0)).columns == docs.columns
+
+
+def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
+    made = docs.drop("row")
+    for name, rows in (("labels", [(0, 1, 0), (7, 0, 0)]), ("benchmark", [(1, "no such passage")])):
+        schema = "doc_id long, quality int, toxic int" if name == "labels" else "item_id long, text string"
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for table in (made, made.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            assert stage(spark, table, str(tmp_path)).schema.simpleString() == made.schema.simpleString()
