@@ -160,6 +160,21 @@ def test_near_duplicates(docs, rows, nothing, tmp_path, size):
     assert near_duplicates.near_duplicates(nothing, str(tmp_path / "b"), size=size).count() == 0
 
 
+def test_near_duplicates_among_many_loosely_similar_documents(spark, tmp_path):
+    """Documents that share a long passage meet in large nodes; only the pairs among them are linked."""
+    rng = random.Random(5)
+    passage = " ".join(f"shared{i}" for i in range(100))
+    texts = []
+    for pair in range(500):
+        own = [f"own{pair}x{i}" for i in range(45)]
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:-2], 'changed', str(rng.random())])}"]
+    order = rng.sample(range(len(texts)), len(texts))
+    made = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(made, str(tmp_path / "loose"))
+    expected = {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_archives(spark, tmp_path):
     pages = [(3, "u3", "<p>é\r\n\r\nx"), (1, "u1", "<p>é\r\n\r\nx"), (5, None, None), (4, "u\n4", ""), (None, "n", "<p>é\r\n\r\nx"), (9, "u", "alone")]
     folder = str(tmp_path / "w")

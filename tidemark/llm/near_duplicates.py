@@ -37,7 +37,7 @@ MARGIN = 0.13
 TEXT_AT_ONCE = 4_000_000
 MAX_BROADCAST_IDS = 2_000_000
 MULTIPLIERS = np.random.default_rng(20_250_102).integers(0, 2**63, TOKENS + PATHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SET_FIELDS = "doc_id long, n long, set_hash long, nodes array<long>, next int, sketch binary"
+SET_FIELDS = "doc_id long, n long, set_hash long, nodes array<long>, next array<int>, sketch binary"
 
 
 def shingle_sets(texts: Sequence[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +93,11 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
                         tokens[full, i] = np.minimum.reduceat(hashes * m >> np.uint64(32), (ends - n)[full])
                 nodes = np.empty((len(n), PATHS), np.uint64)
                 for path in range(PATHS):
-                    # The first token is shared by the two paths of a branch; tokens for branching are not the sketch's.
+                    # The first token is shared by the two paths of a branch.
                     top, below = TREES * BRANCHES + path // BRANCHES, TOKENS + path
                     nodes[:, path] = ((tokens[:, top] << np.uint64(32) | tokens[:, below]) + np.uint64(path)) * MULTIPLIERS[1]
+                # Each path orders a large node by a token of its own, so that what one order parts another keeps together.
+                following = tokens[:, 2 * PATHS : 3 * PATHS].astype(np.uint32).view(np.int32)
                 nibbles = (tokens[:, :TOKENS] & np.uint64(15)).astype(np.uint8)
                 sketches = nibbles[:, 0::2] << 4 | nibbles[:, 1::2]
                 yield pd.DataFrame({
@@ -103,7 +105,7 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
                     "n": n,
                     "set_hash": set_hashes(hashes, ends),
                     "nodes": list(nodes.view(np.int64)),
-                    "next": tokens[:, 0].astype(np.uint32).view(np.int32),
+                    "next": list(following),
                     "sketch": [s.tobytes() for s in sketches],
                 })
 
@@ -136,7 +138,7 @@ def _bundles(least: float):
         held: list[tuple] = []
         leaders: list[tuple] = []
         out: list[tuple[int, int, int]] = []
-        node = None
+        node = token = None
 
         def compare() -> None:
             rows = leaders + held
@@ -154,12 +156,15 @@ def _bundles(least: float):
             held.clear()
 
         for batch in batches:
-            for at, doc_id, set_hash, sketch in zip(batch["node"].tolist(), batch["doc_id"].tolist(), batch["set_hash"].tolist(), batch["sketch"], strict=True):
-                if at != node or len(held) >= LEAF:
+            columns = [batch[c].tolist() for c in ("node", "next", "doc_id", "set_hash", "sketch")]
+            for at, following, doc_id, set_hash, sketch in zip(*columns, strict=True):
+                # Documents with the same next token stay in one block unless they alone fill half of it.
+                if at != node or len(held) >= LEAF or (following != token and len(held) >= LEAF // 2):
                     compare()
                     if at != node:
                         leaders.clear()
                         node = at
+                token = following
                 held.append((doc_id, set_hash, sketch))
             if out:
                 yield pd.DataFrame(out, columns=["bundle", "doc_id", "set_hash"])
@@ -243,10 +248,10 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     classes = spark.read.parquet(f"{folder}/classes")
     order = ["node", "next", "doc_id"]
     (
-        classes.select("doc_id", "set_hash", "next", "sketch", F.explode("nodes").alias("node"))
+        classes.select("doc_id", "set_hash", "sketch", F.inline(F.arrays_zip("nodes", "next")).alias("node", "next"))
         # Ranges can cut a large node, which a hash cannot.
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("node", "doc_id", "set_hash", "sketch")
+        .select("node", "next", "doc_id", "set_hash", "sketch")
         .mapInPandas(_bundles(percent / 100 - MARGIN), "bundle long, doc_id long, set_hash long")
         .distinct()
         .write.parquet(f"{folder}/bundles")
