@@ -160,10 +160,10 @@ def load_joined(
 ) -> DataFrame:
     """Joined records, one per distinct record and visit.
 
-    Repeated export rows are identical copies, so a ``distinct`` over the
-    needed ``columns`` removes them with a map-side combine. The projection
-    leads with ``parentglobalid``: after a shuffled join the rows are already
-    partitioned by it, so the deduplication needs no second shuffle.
+    Repeated export rows are identical copies, which a ``distinct`` over the
+    needed ``columns`` removes. It works on rows spread by ``objectid``, not on
+    the join's own partitions, so Spark may split a visit that holds a large
+    share of the records.
     """
     fam = family(name)
     visits = visits if visits is not None else resolved_visits(spark, base_dir)
@@ -171,7 +171,7 @@ def load_joined(
     if columns is not None:
         keep = ["parentglobalid", "objectid"] + [c for c in columns if c not in ("parentglobalid", "objectid")]
         joined = joined.select(*keep)
-    return joined.distinct()
+    return joined.repartition("objectid").distinct()
 
 
 def stale_list_entries(fam: Family, prior: DataFrame, current: DataFrame) -> DataFrame:

@@ -27,24 +27,24 @@ def winner_order_key() -> Column:
 
 
 def quarantine_orphan_records(records: Mapping[str, DataFrame], visits: DataFrame) -> DataFrame:
-    """Records whose parent is NULL or names no visit, one row per record."""
+    """Records whose parent is NULL or names no visit, one row per record.
+
+    Records without a parent never enter the join, where they would all meet
+    in one task.
+    """
     known = visits.select(F.col("globalid").alias("__visit")).filter(F.col("__visit").isNotNull()).distinct()
     parts = []
     for name, df in records.items():
         rec = df.select("objectid", "globalid", "parentglobalid")
-        orphans = rec.join(known, rec["parentglobalid"] == known["__visit"], "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(name).alias("family"),
-                "objectid",
-                "globalid",
-                "parentglobalid",
-                F.when(F.col("parentglobalid").isNull(), F.lit("null_parent"))
-                .otherwise(F.lit("unknown_parent"))
-                .alias("reason"),
+        named = rec.filter(F.col("parentglobalid").isNotNull())
+        unknown = named.join(known, named["parentglobalid"] == known["__visit"], "left_anti")
+        for orphans, reason in ((rec.filter(F.col("parentglobalid").isNull()), "null_parent"), (unknown, "unknown_parent")):
+            parts.append(
+                orphans.select(
+                    F.lit(name).alias("family"), "objectid", "globalid", "parentglobalid", F.lit(reason).alias("reason")
+                )
             )
-        )
-    return union_by_name(*parts).distinct()
+    return union_by_name(*parts).repartition("objectid").distinct()
 
 
 def null_key_records(joined: Mapping[str, DataFrame]) -> DataFrame:
