@@ -93,3 +93,10 @@ def test_malformed_timestamp_text_fails(spark):
     bad = spark.createDataFrame([("2025-13-45 99:00:00",)], "t string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         bad.select(F.to_timestamp_ntz("t")).collect()
+
+
+def test_add_days_takes_fractions(spark):
+    row = spark.sql("select timestamp_ntz'2024-02-28 06:00:00' as t").select(
+        C.add_days("t", 2).alias("whole"), C.add_days("t", 0.5).alias("half")
+    ).first()
+    assert (str(row["whole"]), str(row["half"])) == ("2024-03-01 06:00:00", "2024-02-28 18:00:00")

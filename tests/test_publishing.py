@@ -117,3 +117,23 @@ def test_dashboard_layers_follow_the_latest_details(spark):
         details = sorted(map(tuple, store.read(f"{family}_details").collect()), key=str)
         assert layer == details
         assert serving.read(f"{family}_layer").schema["latitude"].dataType.simpleString() == "double"
+
+
+def test_newest_csv_export_is_found_by_name(spark):
+    base, store = scale_dir("odd"), _store(spark)
+    paths = []
+    for _ in range(2):
+        exported = refresh.export_pick_lists_csv(spark, base, store.root).filter("list_name = 'sites'").count()
+        paths.append(store.current_path("sites.csv"))
+    assert paths[0] != paths[1]
+    assert read_csv(spark, paths[1], SITE_LIST).count() == exported > 0
+
+
+def test_profiler_list_and_quarantine_are_published(spark):
+    base, store = scale_dir("odd"), _store(spark)
+    for publish in (refresh.refresh_profiler_list, refresh.refresh_quarantine):
+        first = publish(spark, base, store)
+        again = publish(spark, base, store)
+        assert first.count() > 0
+        assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    assert {r["table_name"] for r in store.manifest().collect()} == {"adcp_deployments_merged", "quarantined_records"}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,8 +79,8 @@ def override_on_flag(
 
 
 def add_days(ts: ColumnOrName, days: int | float) -> Column:
-    """``ts`` plus ``days`` days, keeping the time of day."""
-    return _col(ts) + F.make_dt_interval(days=F.lit(int(days)))
+    """``ts`` plus ``days`` days of 24 hours; whole days keep the time of day."""
+    return _col(ts) + F.lit(timedelta(days=days))
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -94,10 +94,8 @@ def adcp_deployments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def adcp_deployments_merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The profiler list merged with its prior published version, distinct."""
-    fam = cur.family("adcp")
-    prior = read_input(spark, base_dir, "adcp_deployment_list")
-    return cur.deployments(fam, cur.load_current(spark, base_dir, "adcp"), prior=prior)
+    """The profiler list merged with its prior version, distinct, published as a new version."""
+    return refresh.refresh_profiler_list(spark, base_dir, _store(spark, "published"))
 
 
 # --------------------------------------------------------------------- details
@@ -309,7 +307,8 @@ def classify_by_rules_intended(spark: SparkSession, base_dir: str, as_of=REPORT_
 
 
 def quarantine_orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_orphan_records(_records(spark, base_dir), read_input(spark, base_dir, "mooring"))
+    """Records that no visit carries, published as a table of their own."""
+    return refresh.refresh_quarantine(spark, base_dir, _store(spark, "published"))
 
 
 def null_key_records(spark: SparkSession, base_dir: str) -> DataFrame:

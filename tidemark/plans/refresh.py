@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import current as cur
 from tidemark.plans.families import FAMILIES
+from tidemark.plans.quality import quarantine_orphan_records
 from tidemark.plans.sites import sites_list
 from tidemark.sources.readers import read_csv, read_input
 from tidemark.sources.schemas import DETAILS_SCHEMAS
@@ -128,6 +129,23 @@ def refresh_sites(spark: SparkSession, base_dir: str, store: VersionedStore) ->
     return store.read("sites")
 
 
+def refresh_profiler_list(spark: SparkSession, base_dir: str, store: VersionedStore) -> DataFrame:
+    """Merge current profiler deployments into the last published list and publish the result."""
+    name = "adcp_deployments_merged"
+    prior = store.read(name) if store.has(name) else read_input(spark, base_dir, "adcp_deployment_list")
+    current = cur.load_current(spark, base_dir, "adcp")
+    publish(store, {name: lambda v: cur.deployments(FAMILIES["adcp"], current, prior=prior)})
+    return store.read(name)
+
+
+def refresh_quarantine(spark: SparkSession, base_dir: str, store: VersionedStore) -> DataFrame:
+    """Publish the records that no visit carries, which every other table leaves out."""
+    records = {name: read_input(spark, base_dir, name) for name in FAMILY_ORDER}
+    visits = read_input(spark, base_dir, "mooring")
+    publish(store, {"quarantined_records": lambda v: quarantine_orphan_records(records, visits)})
+    return store.read("quarantined_records")
+
+
 def refresh_dashboard_tables(
     spark: SparkSession,
     base_dir: str,
@@ -179,16 +197,22 @@ def pick_lists(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def export_pick_lists_csv(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write each pick-list as a headered CSV under ``out_dir`` and read all back.
+    """Export each pick-list as a headered CSV and read all back.
+
+    ``out_dir`` is a versioned store: the exports of one run become current
+    together, and ``VersionedStore(spark, out_dir).current_path("sites.csv")``
+    names the newest file of a list.
 
     Returns ``(list_name, name, label, parent)`` rows as read from the files.
     """
     lists = pick_lists(spark, base_dir)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in lists}
+    version = VersionedStore(spark, out_dir).begin()
+    paths = {name: version.table_path(f"{name}.csv") for name in lists}
     # The lists are independent: write them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(lists)) as pool:
-        for future in [pool.submit(write_csv, df, paths[name]) for name, df in lists.items()]:
+        for future in [pool.submit(version.export_csv, f"{name}.csv", df) for name, df in lists.items()]:
             future.result()
+    version.commit()
     back = []
     for list_name, df in lists.items():
         read = read_csv(spark, paths[list_name], df.schema)

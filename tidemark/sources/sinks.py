@@ -109,6 +109,15 @@ class Version:
             self.written[name] = rows
         return rows
 
+    def export_csv(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as a CSV dataset of this version; returns its path.
+
+        After the commit, ``VersionedStore.current_path`` gives the newest export of ``name``.
+        """
+        write_csv(df, self.table_path(name))
+        self.written[name] = -1
+        return self.table_path(name)
+
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.table_path(name))
 
@@ -194,12 +203,16 @@ class VersionedStore:
     def has(self, name: str, before: int | None = None) -> bool:
         return name in self.current_versions(before)
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """The current version of table ``name``."""
+    def current_path(self, name: str, before: int | None = None) -> str:
+        """Where the current version of table or export ``name`` lies."""
         versions = self.current_versions(before)
         if name not in versions:
             raise KeyError(f"no committed version of {name!r} in {self.root}")
-        return self.spark.read.parquet(f"{self.root}/versions/{versions[name][0]}/{name}")
+        return f"{self.root}/versions/{versions[name][0]}/{name}"
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """The current version of table ``name``."""
+        return self.spark.read.parquet(self.current_path(name, before))
 
     def read_version(self, version: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/versions/{version}/{name}")
