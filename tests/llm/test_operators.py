@@ -175,6 +175,25 @@ def test_near_duplicates_among_many_loosely_similar_documents(spark, tmp_path):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
 
 
+def test_near_duplicates_in_nodes_of_many_blocks(spark, tmp_path):
+    """Some pairs have no minwise token of their own, and their ids keep them apart in every order of a large node."""
+    passage, pairs = " ".join(f"shared5x{i}" for i in range(92)), 500
+    own = [" ".join(f"own{pair}x{i}" for i in range(11)) for pair in range(pairs)]
+    texts = [f"{passage} {o} {end}" for end in ("end", "changed") for o in own]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(made, str(tmp_path / "hidden"), block=300)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % pairs for i in range(2 * pairs)}
+
+
+def test_near_duplicates_in_nodes_that_branch_further(spark, tmp_path):
+    passage, pairs = " ".join(f"shared{i}" for i in range(45)), 500
+    own = [" ".join(f"own{pair}x{i}" for i in range(14)) for pair in range(pairs)]
+    texts = [f"{passage} {o} {end}" for end in ("end", "changed") for o in own]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(made, str(tmp_path / "branched"), block=100, whole=260)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % pairs for i in range(2 * pairs)}
+
+
 def test_archives(spark, tmp_path):
     pages = [(3, "u3", "<p>é\r\n\r\nx"), (1, "u1", "<p>é\r\n\r\nx"), (5, None, None), (4, "u\n4", ""), (None, "n", "<p>é\r\n\r\nx"), (9, "u", "alone")]
     folder = str(tmp_path / "w")

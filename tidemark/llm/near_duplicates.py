@@ -6,9 +6,11 @@ on some path while others part. Documents in a small node are compared
 exhaustively, and independent trees make up for what one tree misses. Links
 are confirmed on the full shingle sets.
 
-Equal sets are one class from the start, and a node of any size is read as a
-stream in blocks, each with representatives of the blocks before, so a group
-of copies never has to fit in one task.
+Equal sets are one class from the start. A larger node is first read as a
+stream in blocks, each with representatives of the blocks before, which links
+most copies cheaply. What that leaves apart is compared in full: very large
+nodes branch further while that saves work, and then every pair of a node's
+blocks is a piece of work of its own, so no node has to fit in one task.
 """
 
 from __future__ import annotations
@@ -32,10 +34,15 @@ PATHS = TREES * BRANCHES**2
 TOKENS = 128
 #: Documents of a node compared at a time, and representatives kept from earlier blocks.
 LEAF, LEADERS = 256, 32
+#: Documents in each of two blocks whose pairs are compared in full, and in a node that need not branch further.
+BLOCK, WHOLE = 1024, 8192
+#: Documents in a bundle that is confirmed come from two stretches of this length.
+STRETCH = 128
 #: Estimates from ``TOKENS`` tokens are within this of the similarity in all but a few of 10,000 pairs.
 MARGIN = 0.13
 TEXT_AT_ONCE = 4_000_000
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_NODES = 1_000_000
 MULTIPLIERS = np.random.default_rng(20_250_102).integers(0, 2**63, TOKENS + PATHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SET_FIELDS = "doc_id long, n long, set_hash long, nodes array<long>, next array<int>, sketch binary"
 
@@ -123,14 +130,26 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _alike(sketches: np.ndarray, least: float) -> np.ndarray:
-    same = np.zeros((len(sketches), len(sketches)), np.uint16)
-    for column in sketches.T:
-        same += column[:, None] == column[None, :]
+def _unpacked(sketches: list[bytes]) -> np.ndarray:
+    """One row for each token, one column for each sketch."""
+    packed = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1).T
+    return np.concatenate([packed >> 4, packed & 15])
+
+
+def _alike(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
+    same = np.zeros((left.shape[1], right.shape[1]), np.uint8)
+    for a, b in zip(left, right, strict=True):
+        same += a[:, None] == b[None, :]
     # Unequal tokens share their last four bits in one case of sixteen.
     return (same / TOKENS - 1 / 16) * 16 / 15 >= least
 
 
+def _named(members: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    members = sorted(members)
+    name = hash(tuple(members))  # integers hash alike in every process
+    return [(name, *m) for m in members]
+
+
 def _bundles(least: float):
     """Streams nodes in order and gives the groups of documents that look alike."""
 
@@ -143,12 +162,10 @@ def _bundles(least: float):
         def compare() -> None:
             rows = leaders + held
             if len(rows) > 1:
-                packed = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(len(rows), -1)
-                label = _labels(_alike(np.concatenate([packed >> 4, packed & 15], axis=1), least))
+                sketches = _unpacked([r[2] for r in rows])
+                label = _labels(_alike(sketches, sketches, least))
                 for one in np.flatnonzero(np.bincount(label) > 1):
-                    members = sorted(rows[i][:2] for i in np.flatnonzero(label == one))
-                    name = hash(tuple(members))  # integers hash alike in every process
-                    out.extend((name, *m) for m in members)
+                    out.extend(_named([rows[i][:2] for i in np.flatnonzero(label == one)]))
                 firsts = [rows[i] for i in np.unique(label)]
             else:
                 firsts = rows
@@ -175,6 +192,87 @@ def _bundles(least: float):
     return run
 
 
+def _members_apart(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with their sizes ``n``, without those whose documents are all linked already."""
+    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    return nodes.join(broadcast_if_small(sizes.filter("least < most").select("node", "n"), MAX_BROADCAST_NODES), "node")
+
+
+def _branched(nodes: DataFrame, folder: str, whole: int) -> DataFrame:
+    """``nodes`` with those above ``whole`` documents replaced by their branches, as long as that saves comparisons."""
+    spark, done, level = nodes.sparkSession, [], 0
+    columns = ["node", "n", "doc_id", "set_hash", "sketch", "component"]
+    _members_apart(nodes).select(*columns).write.parquet(f"{folder}/0")
+    while True:
+        current = spark.read.parquet(f"{folder}/{level}")
+        large = current.filter(F.col("n") > whole)
+        if large.isEmpty():
+            break
+        level += 1
+        branches = large.withColumnsRenamed({"node": "above", "n": "of"}).withColumn("branch", F.explode(F.array(*map(F.lit, range(BRANCHES)))))
+        # Each hexadecimal digit of a sketch is one token's.
+        token = F.substring(F.hex("sketch"), F.pmod(F.xxhash64("above", "branch"), F.lit(TOKENS)).cast("int") + 1, F.lit(1))
+        branches = _members_apart(branches.withColumn("node", F.xxhash64("above", "branch", token)))
+        branches.write.parquet(f"{folder}/{level}-tried")
+        branches = spark.read.parquet(f"{folder}/{level}-tried")
+        # Summed over its documents, a node's size is the number of its comparisons.
+        stay = branches.groupBy("above", "of").agg(F.sum("n").alias("work")).filter("work > 0.9 * of * of").select("above")
+        stay = broadcast_if_small(stay, MAX_BROADCAST_NODES)
+        done += [current.filter(F.col("n") <= whole), large.join(stay, large["node"] == stay["above"], "left_semi")]
+        branches.join(stay, "above", "left_anti").select(*columns).write.parquet(f"{folder}/{level}")
+    for part in done:
+        current = current.unionByName(part)
+    return current
+
+
+def _pairs_of_blocks(nodes: DataFrame, block: int) -> DataFrame:
+    """Every document once for each block of its node, so that each two blocks meet as ``first`` and ``second``."""
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    own = nodes.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return own.select("node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "doc_id", "set_hash", "sketch", "component")
+
+
+def _bundles_apart(least: float):
+    """Compares two blocks in full and gives groups that look alike but are not linked yet."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks: tuple[list, list] = ([], [])
+        pair = None
+
+        def compare() -> Iterator[pd.DataFrame]:
+            left, right = blocks if pair and pair[1] != pair[2] else (blocks[0], blocks[0])
+            if not left or not right:
+                return
+            sketches = [_unpacked([r[2] for r in rows]) for rows in (left, right)]
+            components = [np.array([r[3] for r in rows]) for rows in (left, right)]
+            for a in range(0, len(left), STRETCH):
+                alike = _alike(sketches[0][:, a : a + STRETCH], sketches[1], least)
+                alike &= components[0][a : a + STRETCH, None] != components[1][None, :]
+                out = []
+                for b in range(a if left is right else 0, len(right), STRETCH):
+                    here = alike[:, b : b + STRETCH]
+                    if not here.any():
+                        continue
+                    rows, n = left[a : a + STRETCH] + right[b : b + STRETCH], len(here)
+                    linked = np.zeros((len(rows), len(rows)), bool)
+                    linked[:n, n:], linked[n:, :n] = here, here.T
+                    label = _labels(linked)
+                    for one in np.flatnonzero(np.bincount(label) > 1):
+                        out += _named(list({rows[i][:2] for i in np.flatnonzero(label == one)}))
+                yield pd.DataFrame(out, columns=["bundle", "doc_id", "set_hash"])
+
+        for batch in batches:
+            columns = [batch[c].tolist() for c in ("node", "first", "second", "own", "doc_id", "set_hash", "sketch", "component")]
+            for node, first, second, own, *row in zip(*columns, strict=True):
+                if (node, first, second) != pair:
+                    yield from compare()
+                    pair, blocks = (node, first, second), ([], [])
+                blocks[own != first].append(tuple(row))
+        yield from compare()
+
+    return run
+
+
 def _confirmed(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets are truly similar: 100 * intersection >= ``percent`` * union."""
     _, which = np.unique(np.concatenate(sets), return_inverse=True)
@@ -226,7 +324,7 @@ def _links(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80, block: int = BLOCK, whole: int = WHOLE) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
     Documents are linked if their sets of ``size``-word shingles have a
@@ -234,7 +332,8 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     smallest ``doc_id`` reachable through links, and the row with that id is
     ``kept``. A NULL or wordless text is linked with nothing, nor is a row
     without an id; both are kept. Rows that share an id are one document.
-    Intermediate tables are written to the new ``folder``.
+    Nodes above ``whole`` documents branch further, and are compared in blocks
+    of about ``block``. Intermediate tables are written to the new ``folder``.
     """
     spark = docs.sparkSession
     document_sets(docs, size).write.parquet(f"{folder}/sets")
@@ -246,17 +345,21 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
         .write.parquet(f"{folder}/classes")
     )
     classes = spark.read.parquet(f"{folder}/classes")
-    order = ["node", "next", "doc_id"]
+    nodes = classes.select("doc_id", "set_hash", "sketch", F.inline(F.arrays_zip("nodes", "next")).alias("node", "next"))
+    nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LEAF).select("node").write.parquet(f"{folder}/large")
+    large = broadcast_if_small(spark.read.parquet(f"{folder}/large").withColumn("large", F.lit(True)), MAX_BROADCAST_NODES)
+    order = ["node", "next", "place"]
     (
-        classes.select("doc_id", "set_hash", "sketch", F.inline(F.arrays_zip("nodes", "next")).alias("node", "next"))
-        # Ranges can cut a large node, which a hash cannot.
+        # Ranges can cut a large node, which a hash cannot; the documents of a small one have equal keys and stay together.
+        nodes.join(large, "node", "left")
+        .withColumn("next", F.when(F.col("large"), F.col("next")).otherwise(0))
+        .withColumn("place", F.when(F.col("large"), F.col("doc_id")).otherwise(0))
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select("node", "next", "doc_id", "set_hash", "sketch")
         .mapInPandas(_bundles(percent / 100 - MARGIN), "bundle long, doc_id long, set_hash long")
         .distinct()
         .write.parquet(f"{folder}/bundles")
     )
-    bundles = spark.read.parquet(f"{folder}/bundles")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -269,16 +372,33 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
                     "shingles": [hashes[a:b].tobytes() for a, b in zip(np.concatenate([[0], ends]), ends, strict=False)],
                 })
 
-    wanted = broadcast_if_small(bundles.select(F.col("doc_id").alias("wanted")).distinct(), MAX_BROADCAST_IDS)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    full = texts.join(wanted, texts["doc_id"] == wanted["wanted"], "left_semi").mapInPandas(shingles, "doc_id long, set_hash long, shingles binary")
-    links = (
-        bundles.join(full.dropDuplicates(["doc_id", "set_hash"]), ["doc_id", "set_hash"])
-        .select("bundle", "doc_id", "shingles")
-        .repartition("bundle").sortWithinPartitions("bundle")
-        .mapInPandas(_links(percent), "a long, b long")
-    )
-    found = connected_components(links)
+
+    def confirmed(bundles: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(bundles.select(F.col("doc_id").alias("wanted")).distinct(), MAX_BROADCAST_IDS)
+        full = texts.join(wanted, texts["doc_id"] == wanted["wanted"], "left_semi").mapInPandas(shingles, "doc_id long, set_hash long, shingles binary")
+        return (
+            bundles.join(full.dropDuplicates(["doc_id", "set_hash"]), ["doc_id", "set_hash"])
+            .select("bundle", "doc_id", "shingles")
+            .repartition("bundle").sortWithinPartitions("bundle")
+            .mapInPandas(_links(percent), "a long, b long")
+        )
+
+    found = connected_components(confirmed(spark.read.parquet(f"{folder}/bundles")))
+    if not large.isEmpty():
+        rest = nodes.join(large, "node", "left_semi").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        rest = rest.select("node", "doc_id", "set_hash", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        pair = ["node", "first", "second"]
+        (
+            _pairs_of_blocks(_branched(rest, f"{folder}/branches", whole), block)
+            .repartition(*pair).sortWithinPartitions(*pair)
+            .mapInPandas(_bundles_apart(percent / 100 - MARGIN), "bundle long, doc_id long, set_hash long")
+            .distinct()
+            .write.parquet(f"{folder}/apart")
+        )
+        apart = spark.read.parquet(f"{folder}/apart")
+        if not apart.isEmpty():
+            found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(apart)))
     of_class = classes.select("set_hash", "n", F.col("doc_id").alias("__first"))
     of_class = of_class.join(found, of_class["__first"] == found["node"], "left").select(
         "set_hash", "n", F.coalesce("component", "__first").alias("__component")
