@@ -270,6 +270,14 @@ def test_quality_on_held_out_documents(spark):
     assert quality.keep_good(docs, labels.limit(0)).columns == docs.columns
 
 
+def test_quality_sees_filler_after_a_normal_opening():
+    opening = " ".join(f"word{i}" for i in range(200))
+    filler = " ".join(["buy", "now"] * 300)
+    variety = lambda text: {f for f in quality.features(text) if f.startswith("#variety")}
+    assert variety(f"{opening} {filler}") == variety(f"{filler} {opening}") != variety(opening)
+    assert variety(f"{opening} tail") == variety(opening)
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     made = docs.drop("row")
     for name, rows in (("labels", [(0, 1, 0), (7, 0, 0)]), ("benchmark", [(1, "no such passage")])):

@@ -33,10 +33,18 @@ MAX_FEATURES = 50_000
 FEATURE_PRIOR = 20.0
 MAX_BROADCAST_SITES = 1_000_000
 WORD = re.compile(r"[^\W_]+")
+#: Words among which variety is measured, as it falls with a text's length.
+STRETCH = 200
 #: Characters that prose hardly uses.
 NOISE = "#$%&*<=>^`{|}~"
 
 
+def variety(words: Sequence[str]) -> float:
+    """The least share of distinct words in any of the text's stretches of ``STRETCH`` words, the last one reaching back."""
+    last = max(0, len(words) - STRETCH)
+    return min(len(set(part)) / len(part) for part in (words[i : i + STRETCH] for i in [*range(0, last, STRETCH), last]))
+
+
 def features(text: str) -> set[str]:
     """Words, their beginnings, and marked classes for symbols and repetition."""
     words = WORD.findall(text.lower())
@@ -48,7 +56,7 @@ def features(text: str) -> set[str]:
         found.add(f"#symbols {min(20, 20 * symbols // len(text))}")
         found.add(f"#repeats {min(10, math.ceil(20 * repeats / len(words)))}")
         found.add(f"#bars {min(5, math.ceil(20 * text.count('|') / len(words)))}")
-        found.add(f"#variety {10 * len(set(words[:200])) // len(words[:200])}")
+        found.add(f"#variety {int(10 * variety(words))}")
     return found
 
 
