@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -225,6 +226,17 @@ def test_token_files(spark, docs, rows, tmp_path):
     assert ids == sorted(ids)
 
 
+def test_token_files_read_special_tokens_in_texts(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    definition, text = tokenizer_file("byte_bpe_50k.json").decode(), "one<|endoftext|> two <|endoftext|>\n<|endoftext|>three"
+    token_files.write_token_files(spark.createDataFrame([(1, text)], "doc_id long, text string"), definition, str(tmp_path / "t"))
+    ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    found = token_files.read_token_files(spark, str(tmp_path / "t")).first()
+    assert ids.count(50256) == 3
+    assert (found.n_tokens, found.ids_crc32) == (len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     made = [(i, rng.normal(size=8).round(2).tolist()) for i in range(300)]

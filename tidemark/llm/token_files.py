@@ -125,8 +125,8 @@ class TextEncoder:
     A byte-level tokenizer without normaliser never joins text across the
     start of white space, so a text's ids are those of its chunks (a word with
     the space before it, or white space) one after another. Other tokenizers,
-    and texts with separators that libraries class differently, are encoded
-    whole.
+    and texts with added tokens or with separators that libraries class
+    differently, are encoded whole.
     """
 
     CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -138,8 +138,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         said = json.loads(definition)
+        # Tokens that stand for themselves in a text may cross the chunks' borders.
+        added = [t["content"] for t in said.get("added_tokens") or [] if t["content"]]
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
         before = said.get("pre_tokenizer") or {}
         self.by_chunk = (
             said.get("normalizer") is None
@@ -157,7 +159,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_chunk or self.UNSURE.search(text):
+        if not self.by_chunk or self.UNSURE.search(text) or (self.added and self.added.search(text)):
             return self._whole([text])[0]
         chunks = self.CHUNK.findall(text)
         try:
