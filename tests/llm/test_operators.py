@@ -257,6 +257,13 @@ def test_page_text(spark):
     made = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, "http://b.example", None), (9, None, ""), (10, "http://a.example", "plain <script>x</script>text")]
     found = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert found == {i: (f"A & {i}\none two three\n{i}", 21) for i in range(8)} | {8: ("", 0), 9: ("", 0), 10: ("plain text", 10)}
+def test_page_text_under_headings_with_their_own_ids(spark):
+    page = "<html><body><nav>menu</nav><article><h1 id='page-{0}'>Title {0}</h1><p>body {0}</p></article><footer>f</footer></body></html>"
+    made = [(i, "http://a.example/x", page.format(i)) for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nbody {i}" for i in range(8)}
+
+
 
 
 def test_sampled_pieces(docs, rows, nothing):
