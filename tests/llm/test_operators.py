@@ -264,6 +264,15 @@ def test_page_text_under_headings_with_their_own_ids(spark):
     assert found == {i: f"Title {i}\nbody {i}" for i in range(8)}
 
 
+def test_page_text_keeps_figures_and_headers_of_articles(spark):
+    page = (
+        "<html><body><div class='site-header'>menu</div><article><h2 class='section-header'>Part {0}</h2>"
+        "<figure class='wp-block-table'><table><tr><th class='header'>Price</th></tr></table><figcaption>caption {0}</figcaption></figure>"
+        "<p class='share-price'>five</p><div class='newsletter'>join</div></article></body></html>"
+    )
+    made = [(i, "http://a.example/x", page.format(i)) for i in range(8)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Part {i}\nPrice\ncaption {i}\nfive" for i in range(8)}
 
 
 def test_sampled_pieces(docs, rows, nothing):
