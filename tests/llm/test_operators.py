@@ -17,6 +17,7 @@ import corpus_pipeline
 from tidemark.llm import (
     decontamination,
     near_duplicates,
+    packs,
     page_text,
     quality,
     repeated_passages,
@@ -106,6 +107,8 @@ def test_repeated_passages(docs, rows, nothing, tmp_path):
     found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "a"))
     assert Counter(map(tuple, found.collect())) == expected
     assert repeated_passages.remove_repeated_passages(nothing, str(tmp_path / "b")).count() == 0
+    found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "c"), frequent=4)
+    assert Counter(map(tuple, found.collect())) == expected
 
 
 def test_earlier_text(docs, rows, nothing, tmp_path):
@@ -126,11 +129,36 @@ def test_earlier_text(docs, rows, nothing, tmp_path):
         expected[i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), rest] += 1
     found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "a")).drop("others")
     assert Counter(map(tuple, found.collect())) == expected
+    found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "d"), frequent=4).drop("others")
+    assert Counter(map(tuple, found.collect())) == expected
     whole = suffix_merge.without_earlier_text(docs, str(tmp_path / "b"))
     assert whole.columns == docs.columns and whole.filter("row = 'clash'").count() == len(rows)
     assert suffix_merge.without_earlier_text(nothing, str(tmp_path / "c")).count() == 0
 
 
+def test_pieces_around_a_frequent_phrase_spread_over_buckets():
+    def pack_of(texts: list[str]) -> packs.Pack:
+        data = [t.encode() + b"\n" for t in texts]
+        return packs.Pack(0, np.arange(len(data)), np.cumsum([len(d) for d in data]), np.frombuffer(b"".join(data), np.uint8), [])
+
+    rng = random.Random(9)
+    phrases = [f"phrase{i:05} stands in texts" for i in range(3000)]
+    some = lambda: " ".join(f"{rng.getrandbits(40):x}" for _ in range(34))
+    for module, length in ((repeated_passages, 35), (suffix_merge, 50)):
+        # The phrase whose hash is smallest is chosen in almost every window.
+        hashes = [module.pack_grams(pack_of([p]), length).min() for p in phrases]
+        pack = pack_of([f"{some()} {phrases[int(np.argmin(hashes))]} {some()}" for _ in range(400)])
+        grams, times = np.unique(module.pack_grams(pack, length), return_counts=True)
+        most = []
+        for frequent in (grams[:0], grams[times >= 400]):
+            if module is repeated_passages:
+                runs, _ = module.super_kmers(pack, 1000, length, frequent)
+                most.append(max(len(packs.unsqueeze(data, 4)[0]) // 4 for _, data in runs))
+            else:
+                most.append(np.unique(module.find_anchors(pack, length, frequent).key, return_counts=True)[1].max())
+        assert most[0] >= 400 and most[1] < 40
+
+
 def test_loser_tree_merges_in_order():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(n)) for n in (0, 5, 40, 1, 17)]
@@ -257,6 +285,8 @@ def test_page_text(spark):
     made = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, "http://b.example", None), (9, None, ""), (10, "http://a.example", "plain <script>x</script>text")]
     found = {r.page_id: (r.text, r.n_chars) for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert found == {i: (f"A & {i}\none two three\n{i}", 21) for i in range(8)} | {8: ("", 0), 9: ("", 0), 10: ("plain text", 10)}
+
+
 def test_page_text_under_headings_with_their_own_ids(spark):
     page = "<html><body><nav>menu</nav><article><h1 id='page-{0}'>Title {0}</h1><p>body {0}</p></article><footer>f</footer></body></html>"
     made = [(i, "http://a.example/x", page.format(i)) for i in range(8)]

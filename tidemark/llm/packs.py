@@ -5,7 +5,8 @@ step is vector arithmetic over a pack and Spark shuffles few, large rows. A
 pack is cut into pieces that go to buckets by content; each bucket finds
 repeated content among its pieces and answers every pack with the ranges to
 remove. A pack sends equal pieces once, so no bucket gets more of a common
-passage than there are packs.
+passage than there are packs. N-grams that are frequent in many surroundings
+are found first, so that pieces are not all keyed by them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 PACK_BYTES = 3_000_000
 #: Text whose pieces share a bucket, on average.
 BUCKET_BYTES = 12_000_000
+#: Occurrences from which an n-gram is too frequent to be a key for all the pieces around it.
+FREQUENT = 50_000
 PACK_FIELDS = "pack long, n_bytes long, doc_ids array<bigint>, lengths array<bigint>, data binary, others array<string>"
 RUN_FIELDS = "bucket int, pack long, data binary"
 ANSWER_FIELDS = "pack long, ranges binary"
@@ -67,6 +70,11 @@ def window_minima(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(reach[: len(x) - width + 1], reach[width - step : len(x) - step + 1])
 
 
+def among(x: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values of ``x`` are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x if len(known) else np.zeros(len(x), bool)
+
+
 def stretches(at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first of each run of consecutive positions with one key, and the runs' lengths."""
     if not len(at):
@@ -139,6 +147,21 @@ def bucket_count(packs: DataFrame) -> int:
     return max(1, -(-(packs.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES))
 
 
+def frequent_grams(packs: DataFrame, grams: Callable[[Pack], np.ndarray], least: int = FREQUENT) -> np.ndarray:
+    """Sorted hashes of the n-grams that occur about ``least`` times or more in all packs."""
+    # What packs leave out as too rare adds up to a quarter of ``least`` at most.
+    rare = least // (4 * max(1, packs.count()))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                found, times = np.unique(grams(Pack.of(row)), return_counts=True)
+                yield pd.DataFrame({"gram": found[times > rare].view(np.int64), "n": times[times > rare]})
+
+    counts = packs.select(*PACK_COLUMNS).mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r["gram"] for r in counts.filter(F.col("n") >= least).select("gram").collect()], np.int64).view(np.uint64))
+
+
 Runs = Iterator[tuple[int, bytes]]
 Answers = Iterator[tuple[int, np.ndarray]]
 PACK_COLUMNS = ("pack", "doc_ids", "lengths", "data")

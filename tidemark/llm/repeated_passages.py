@@ -3,7 +3,8 @@
 Consecutive word windows mostly share their minimiser, the smallest hash among
 their short word n-grams. Such windows form a super-k-mer and travel to the
 minimiser's bucket as one string, instead of one string each. All copies of a
-window meet there, where sorting counts them.
+window meet there, where sorting counts them. Frequent n-grams are minimisers
+of no window: another n-gram serves, or all words of the window.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tidemark.llm.packs import BYTE_VALUES, Answers, Pack, Runs, running_hash, s
 
 #: Words in the n-grams of which a window's minimiser is chosen.
 GRAM = 4
+#: Stands for frequent n-grams when the smallest is chosen.
+LAST = np.uint64(2**64 - 1)
 RESULT_FIELDS = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -56,16 +59,27 @@ def _word_hashes(words: Words, table: int) -> np.ndarray:
     return span_hash(running_hash(BYTE_VALUES[table][words.text]), words.start, words.end)
 
 
-def super_kmers(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
+def _word_grams(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    running = running_hash(_word_hashes(words, 0))
+    return running, span_hash(running, slice(0, max(0, len(words.start) - gram + 1)), slice(gram, None))
+
+
+def pack_grams(pack: Pack, length: int) -> np.ndarray:
+    """Hashes of all n-grams that can be minimisers."""
+    return _word_grams(split_words(pack.data, pack.ends), min(GRAM, length))[1]
+
+
+def super_kmers(pack: Pack, buckets: int, length: int, frequent: np.ndarray) -> tuple[Runs, np.ndarray]:
     """A pack's distinct super-k-mers by bucket, and the ranges of those it holds twice."""
     words = split_words(pack.data, pack.ends)
     at = _windows(words, length)
     if not len(at):
         return iter(()), np.empty((0, 2), np.int64)
     gram = min(GRAM, length)
-    running = running_hash(_word_hashes(words, 0))
-    grams = span_hash(running, slice(0, len(words.start) - gram + 1), slice(gram, None))
-    least = packs.window_minima(grams, length - gram + 1)[at]
+    running, grams = _word_grams(words, gram)
+    least = packs.window_minima(np.where(packs.among(grams, frequent), LAST, grams), length - gram + 1)[at]
+    whole = at[least == LAST]
+    least[least == LAST] = span_hash(running, whole, whole + length)
     first, n = packs.stretches(at, least)
     start, least = at[first], least[first]
     whole = span_hash(running, start, start + n + length - 1)
@@ -143,7 +157,7 @@ def _keep_rest(pack: Pack, ranges: np.ndarray, length: int) -> tuple[np.ndarray,
     return np.diff(first), removed, [text[a : max(a, b - 1)] for a, b in zip(bytes_kept.tolist(), bytes_kept[1:].tolist(), strict=False)]
 
 
-def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, digest: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, digest: bool = False, frequent: int = packs.FREQUENT) -> DataFrame:
     """Documents without any word that a repeated window of ``length`` words covers.
 
     A window is repeated if its words also start anywhere else, in the same
@@ -151,7 +165,8 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
     as they are given. Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_removed`` and the ``kept`` words joined by spaces (with ``digest``,
     their SHA-256). A NULL text has no words, and a row that repeats another
-    repeats its windows. Packs are written to the new ``folder``.
+    repeats its windows. N-grams with ``frequent`` occurrences are no
+    minimisers. Packs are written to the new ``folder``.
     """
 
     def result(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
@@ -164,5 +179,6 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
         })
 
     packed = packs.write_packs(docs, folder)
-    answers = packs.ask(packed, lambda pack, buckets, _: super_kmers(pack, buckets, length), lambda runs: count_windows(runs, length))
+    known = packs.frequent_grams(packed, lambda pack: pack_grams(pack, length), frequent)
+    answers = packs.ask(packed, lambda pack, buckets, _: super_kmers(pack, buckets, length, known), lambda runs: count_windows(runs, length))
     return packs.finish(packed, answers, result, RESULT_FIELDS)

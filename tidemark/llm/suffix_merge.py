@@ -10,7 +10,8 @@ equal.
 Packs first compare the hashes of their anchors, and send only suffixes whose
 beginning stands elsewhere too. An anchor is the place of the smallest n-gram hash in a window. Equal windows
 have it at the same place, so suffixes at anchors, with the few bytes before
-them, stand for the suffixes at all positions.
+them, stand for the suffixes at all positions. A frequent n-gram is an anchor
+only where a window has no other, and is then keyed by the whole window.
 """
 
 from __future__ import annotations
@@ -115,19 +116,32 @@ class Anchors(NamedTuple):
     running: np.ndarray
 
 
-def find_anchors(pack: Pack, length: int) -> Anchors:
+def _byte_grams(running: np.ndarray, gram: int) -> np.ndarray:
+    return span_hash(running, slice(0, max(0, len(running) - gram)), slice(gram, None))
+
+
+def pack_grams(pack: Pack, length: int) -> np.ndarray:
+    """Hashes of all n-grams that can be anchors."""
+    return _byte_grams(running_hash(BYTE_VALUES[0][pack.data]), min(GRAM, length))
+
+
+def find_anchors(pack: Pack, length: int, frequent: np.ndarray) -> Anchors:
     data, gram = pack.data, min(GRAM, length)
     last = np.repeat(pack.ends - 1, np.diff(pack.ends, prepend=0))
     at = np.flatnonzero(np.arange(len(data)) + length <= last)
     running = running_hash(BYTE_VALUES[0][data])
     if not len(at):
         return Anchors(at, at, at, at.astype(np.uint64), running)
-    grams = span_hash(running, slice(0, len(data) - gram + 1), slice(gram, None))
+    grams = _byte_grams(running, gram)
+    often = packs.among(grams, frequent)
     place = np.arange(len(grams), dtype=np.uint64)
-    least = packs.window_minima((grams >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
+    least = packs.window_minima((np.where(often, np.uint64(2**64 - 1), grams) >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
     first, n = packs.stretches(at, least)
     anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return Anchors(at[first], n, anchor, grams[anchor] >> np.uint64(16), running)
+    start, key = at[first], grams[anchor]
+    whole = start[often[anchor]]
+    key[often[anchor]] = span_hash(running, whole, whole + length)
+    return Anchors(start, n, anchor, key >> np.uint64(16), running)
 
 
 def _by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,9 +152,9 @@ def _by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return key[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
-def anchor_keys(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
+def anchor_keys(pack: Pack, buckets: int, length: int, frequent: np.ndarray) -> tuple[Runs, np.ndarray]:
     """A pack's distinct anchor hashes by bucket, as differences."""
-    key, cuts = _by_bucket(find_anchors(pack, length).key, buckets)
+    key, cuts = _by_bucket(find_anchors(pack, length, frequent).key, buckets)
 
     def runs() -> Runs:
         for b in np.flatnonzero(np.diff(cuts)):
@@ -167,13 +181,13 @@ def shared_keys(runs: list[tuple[int, bytes]]) -> Answers:
             yield pack, np.stack([at[first] + place, n], axis=1)
 
 
-def sorted_runs(pack: Pack, buckets: int, length: int, shared_places: np.ndarray) -> tuple[Runs, np.ndarray]:
+def sorted_runs(pack: Pack, buckets: int, length: int, frequent: np.ndarray, shared_places: np.ndarray) -> tuple[Runs, np.ndarray]:
     """A pack's anchored suffixes by bucket, and the windows its own earlier documents have.
 
     Only anchors that another pack or place has too are sent.
     """
     data, gram = pack.data, min(GRAM, length)
-    found = find_anchors(pack, length)
+    found = find_anchors(pack, length, frequent)
     if not len(found.start):
         return iter(()), np.empty((0, 2), np.int64)
     ordered, _ = _by_bucket(found.key, buckets)
@@ -289,7 +303,7 @@ def windows_of_earlier(runs: list[tuple[int, bytes]], length: int) -> Answers:
         yield runs[i][0], ranges[by_run[cuts[i] : cuts[i + 1]]]
 
 
-def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest: bool = False) -> DataFrame:
+def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest: bool = False, frequent: int = packs.FREQUENT) -> DataFrame:
     """Documents without any byte that a window known from an earlier document covers.
 
     A window is ``length`` bytes of UTF-8 within one document; it goes if the
@@ -300,7 +314,8 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
     character cut in two is dropped whole) and ``others``, a string column
     passed on as it is. A NULL text is empty. Rows with
     one ``doc_id`` leave each other alone; a missing id counts as the largest.
-    Packs are written to the new ``folder``.
+    N-grams with ``frequent`` occurrences are anchors only where a window has
+    no other. Packs are written to the new ``folder``.
     """
     if not GRAM < length < 256:
         raise ValueError(f"length must lie between {GRAM + 1} and 255")
@@ -323,10 +338,11 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
         })
 
     packed = packs.write_packs(docs, folder)
-    shared = packs.ask(packed, lambda pack, buckets, _: anchor_keys(pack, buckets, length), shared_keys)
+    known = packs.frequent_grams(packed, lambda pack: pack_grams(pack, length), frequent)
+    shared = packs.ask(packed, lambda pack, buckets, _: anchor_keys(pack, buckets, length, known), shared_keys)
     answers = packs.ask(
         packed,
-        lambda pack, buckets, places: sorted_runs(pack, buckets, length, places),
+        lambda pack, buckets, places: sorted_runs(pack, buckets, length, known, places),
         lambda runs: windows_of_earlier(runs, length),
         before=shared,
     )
