@@ -136,4 +136,4 @@ def test_profiler_list_and_quarantine_are_published(spark):
         again = publish(spark, base, store)
         assert first.count() > 0
         assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
-    assert {r["table_name"] for r in store.manifest().collect()} == {"adcp_deployments_merged", "quarantined_records"}
+    assert {r["table_name"] for r in store.manifest().collect()} == {"adcp_deployments_merged", "quarantine_orphan_records"}

@@ -7,6 +7,7 @@ None of them names a survey column: callers pass the columns.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -24,6 +25,8 @@ RETRIEVAL_INTERVAL_DAYS = 180
 URGENCY_EDGES = (1, 7, 14, 21, 28)
 URGENCY_LABELS = (6, 5, 4, 3, 2, 1)
 
+EARTH_RADIUS_KM = 6371.0
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -192,3 +195,20 @@ def month_start(ts: ColumnOrName) -> Column:
 def week_start(ts: ColumnOrName) -> Column:
     """Monday (date) of the week holding ``ts``."""
     return F.trunc(_col(ts).cast("date"), "week")
+
+
+def visit_kind(c: ColumnOrName) -> Column:
+    """A visit's kind without surrounding spaces, with A-Z read as a-z."""
+    return F.translate(F.trim(_col(c)), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def great_circle_km(lat_1: ColumnOrName, lon_1: ColumnOrName, lat_2: ColumnOrName, lon_2: ColumnOrName) -> Column:
+    """Distance of two positions in degrees on a sphere of ``EARTH_RADIUS_KM``."""
+    a, b, c, d = (F.radians(_col(x)) for x in (lat_1, lon_1, lat_2, lon_2))
+    half = F.pow(F.sin((c - a) / 2), 2) + F.cos(a) * F.cos(c) * F.pow(F.sin((d - b) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+
+
+def valid_position(lat: ColumnOrName, lon: ColumnOrName) -> Column:
+    """Both coordinates present and within their ranges; NaN is not."""
+    return F.coalesce(_col(lat).between(-90, 90) & _col(lon).between(-180, 180), F.lit(False))

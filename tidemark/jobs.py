@@ -7,14 +7,14 @@ publish write under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import columns
 from tidemark.operators import relational
-from tidemark.plans import board, loggers, quality, refresh, sites
+from tidemark.plans import board, cycles, loggers, positions, quality, reachability, refresh, sites, trend
 from tidemark.plans import current as cur
 from tidemark.plans.current import REPORT_AS_OF
 from tidemark.sources import readers, sinks
@@ -164,6 +164,15 @@ def _audit_columns(fam) -> list[str]:
     return ["fired_site_resolved"] + [f"fired_{r.name}" for r in fam.repairs if r.counted]
 
 
+def _moorings(spark: SparkSession, base_dir: str, names=FAMILY_NAMES) -> dict[str, DataFrame]:
+    """Joined records that also carry their visit's id and time; repeated rows are kept."""
+    visits = cur.visits_with_identity(cur.resolved_visits(spark, base_dir))
+    return {
+        n: cur.joined_records(cur.family(n), read_input(spark, base_dir, n), visits, visit_columns=cur.VISIT_IDENTITY)
+        for n in names
+    }
+
+
 def _serial_columns(fam) -> list[str]:
     return ["site", fam.deployment, fam.deployment_date, *fam.serial_slots]
 
@@ -194,8 +203,8 @@ def resolve_sites(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sites_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prior sites pick-list merged with the typed-in sites of all visits."""
-    return sites.sites_list(read_input(spark, base_dir, "site_list"), read_input(spark, base_dir, "mooring"))
+    """Prior sites pick-list merged with the typed-in sites of all visits, published as a new version."""
+    return refresh.refresh_sites(spark, base_dir, _store(spark, "published"))
 
 
 def sites_list_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,9 +312,44 @@ def classify_by_rules_intended(spark: SparkSession, base_dir: str, as_of=REPORT_
     return board.classify_stored_days(_stored_utr_details(spark, base_dir, as_of), intended=True)
 
 
+def urgency_trend_by_month(
+    spark: SparkSession, base_dir: str, first: date = date(2019, 2, 1), last: date = date(2025, 8, 1)
+) -> DataFrame:
+    """Current deployments per family and urgency class as known at the start of each month."""
+    return trend.urgency_trend_by_month(_moorings(spark, base_dir), first, last)
+
+
+# ------------------------------------------------------------- moorings in the water
+
+
+def deployment_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each deployment visit with the retrieval or redeployment that ended it."""
+    return cycles.deployment_cycles(cycles.mooring_visits(_moorings(spark, base_dir))).drop("site")
+
+
+def site_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many moorings of each family were in the water at every site, through time."""
+    return cycles.site_coverage(cycles.deployment_cycles(cycles.mooring_visits(_moorings(spark, base_dir))))
+
+
+def last_known_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current deployment with its own or its mooring's last submitted position."""
+    return positions.last_known_positions(_currents(spark, base_dir), _moorings(spark, base_dir))
+
+
+def stray_positions(spark: SparkSession, base_dir: str, limit_km: float = 5.0) -> DataFrame:
+    """Submitted positions that are impossible or far from where their mooring lies."""
+    return positions.stray_positions(_moorings(spark, base_dir), limit_km)
+
+
 # ------------------------------------------------------------- quality and audit
 
 
+def unreachable_pick_list_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published pick-list entries under a parent that the form never offers."""
+    return reachability.unreachable_entries(refresh.publish_pick_lists(spark, base_dir, _store(spark, "published")))
+
+
 def quarantine_orphan_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that no visit carries, published as a table of their own."""
     return refresh.refresh_quarantine(spark, base_dir, _store(spark, "published"))
@@ -394,6 +438,16 @@ def approx_distinct_serials_per_site(spark: SparkSession, base_dir: str) -> Data
     )
 
 
+def logger_whereabouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last visit that reported each logger, and whether it was brought ashore."""
+    return loggers.logger_whereabouts(_moorings(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
+def logger_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stay of each logger at a mooring and depth position."""
+    return loggers.logger_stays(_moorings(spark, base_dir, loggers.SERIAL_FAMILIES))
+
+
 def stale_adcp_list_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prior profiler pick-list entries no current profiler deployment carries."""
     fam = cur.family("adcp")
@@ -418,6 +472,24 @@ def refresh_family(spark: SparkSession, base_dir: str, family: str = "utr", as_o
     return refresh.refresh_family(spark, base_dir, _store(spark, "published"), family, as_of)
 
 
+def overlapping_refreshes(
+    spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, earlier=datetime(2025, 2, 1)
+) -> DataFrame:
+    """Refresh two families at once on top of a full refresh; lists what is current and as of when."""
+    store = _store(spark, "published")
+    refresh.full_refresh(spark, base_dir, store, earlier)
+    refresh.refresh_families(spark, base_dir, store, ("utr", "gtp"), as_of)
+    return store.catalogue()
+
+
+def published_catalogue(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Two nightly runs, the second on the first's lists; every table and CSV file that is current."""
+    store = _store(spark, "published")
+    for _ in range(2):
+        refresh.nightly_run(spark, base_dir, store, as_of)
+    return refresh.published_catalogue(store)
+
+
 def refresh_dashboard_tables(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Publish the details tables, then replace the four serving layers."""
     root = new_run_dir(spark, "dashboards")

@@ -193,3 +193,70 @@ def positions_within_groups(
         joined = ranged.join(F.broadcast(stats.select("__pid", "__first", "__offset")), "__pid")
     position = F.col("__offset") + (F.col("__mid") - F.col("__first")) + F.lit(1)
     return joined.withColumn(name, position.cast("long")).drop("__pid", "__mid", "__first", "__offset", "__n")
+
+
+def running_in_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    totals: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Running totals and last seen values within each group, without a per-group task.
+
+    Adds to every row the sum of each ``totals`` column over the rows of its
+    group up to and including it, and the last non-NULL value of each
+    ``latest`` column over the rows before it. Rows are range-partitioned on
+    ``(groups, order)``, so a group holding most of the rows is spread over
+    many tasks; only one summary per (range, group) is carried from range to
+    range. ``order`` must be a total order within each group. Rows with a NULL
+    group are left out.
+    """
+    totals, latest = dict(totals or {}), dict(latest or {})
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(g) for g in groups] + list(order)
+    hidden = {f"__t_{n}": c for n, c in totals.items()}
+    hidden |= {f"__l_{n}": F.when(c.isNotNull(), F.struct(c.alias("v"))) for n, c in latest.items()}
+    ranged = (
+        df.dropna(subset=list(groups))
+        .repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id(), **hidden})
+    ).checkpoint(eager=True)
+    local = Window.partitionBy("__pid", *groups).orderBy("__mid")
+    upto, before = local.rowsBetween(Window.unboundedPreceding, 0), local.rowsBetween(Window.unboundedPreceding, -1)
+    rows = ranged.withColumns(
+        {f"__t_{n}": F.sum(f"__t_{n}").over(upto) for n in totals}
+        | {f"__l_{n}": F.last(f"__l_{n}", ignorenulls=True).over(before) for n in latest}
+    )
+    summaries = ranged.groupBy("__pid", *groups).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.sum(f"__t_{n}").alias(f"__s_{n}") for n in totals],
+        *[F.max_by(f"__l_{n}", F.when(F.col(f"__l_{n}").isNotNull(), F.col("__mid"))).alias(f"__s_{n}") for n in latest],
+    )
+    earlier = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.select(
+        "__pid",
+        *groups,
+        *[F.coalesce(F.sum(f"__s_{n}").over(earlier), F.lit(0)).alias(f"__c_{n}") for n in totals],
+        *[F.last(f"__s_{n}", ignorenulls=True).over(earlier).alias(f"__c_{n}") for n in latest],
+    )
+    return rows.join(carried, ["__pid", *groups]).select(
+        *df.columns,
+        *[(F.col(f"__t_{n}") + F.col(f"__c_{n}")).alias(n) for n in totals],
+        *[F.coalesce(f"__l_{n}", f"__c_{n}")["v"].alias(n) for n in latest],
+    )
+
+
+def multiset_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of two tables with how often it occurs in ``before`` and in ``after``.
+
+    Whole rows are compared, NULL equal to NULL. The counts combine before the
+    shuffle, so a row repeated many times costs no more than any other.
+    """
+    sides = before.withColumns({"__b": F.lit(1), "__a": F.lit(0)}).unionByName(
+        after.select(*before.columns).withColumns({"__b": F.lit(0), "__a": F.lit(1)})
+    )
+    return sides.groupBy(*before.columns).agg(F.sum("__b").alias("n_before"), F.sum("__a").alias("n_after"))

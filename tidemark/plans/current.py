@@ -8,6 +8,7 @@ details table with its retrieval schedule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,20 +50,29 @@ def resolved_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolve_sites(read_input(spark, base_dir, "mooring"))
 
 
+def visits_with_identity(visits: DataFrame) -> DataFrame:
+    """Visits that also carry their own id and time under names no record uses."""
+    return visits.withColumns({"visit_objectid": F.col("objectid"), "visit_created": F.col("CreationDate")})
+
+
+VISIT_IDENTITY = ("visit_objectid", "visit_created")
+
+
 def joined_records(
     fam: Family,
     records: DataFrame,
     visits: DataFrame,
     with_audit: bool = False,
+    visit_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Instrument records attached to their (site-resolved) visits and repaired.
 
     Adds ``unique_id``. With ``with_audit`` the result also carries, for each
     counted repair, a ``fired_<repair>`` flag (its condition held at its turn),
     ``fired_site_resolved``, and the submitted values of repaired fields as
-    ``submitted_<field>``.
+    ``submitted_<field>``. ``visit_columns`` are further visit columns to carry.
     """
-    parent_cols = ["globalid", "cmp_type", "site"]
+    parent_cols = ["globalid", "cmp_type", "site", *visit_columns]
     if with_audit:
         parent_cols.append("site_submitted")
     joined = attach_parent(records, visits.select(*parent_cols), "parentglobalid", "globalid")
@@ -82,6 +92,16 @@ def joined_records(
     return joined.withColumn("unique_id", fam.unique_id())
 
 
+def repaired_deployment(fam: Family, records: DataFrame) -> DataFrame:
+    """Records with their repaired deployment name as ``__deployment``, all else as submitted."""
+    repaired = records.withColumn("__submitted", F.struct(*records.columns))
+    for repair in fam.repairs:
+        repaired = repaired.withColumn(
+            repair.target, F.when(repair.condition(), repair.value()).otherwise(F.col(repair.target))
+        )
+    return repaired.select("__submitted.*", F.col(fam.deployment).alias("__deployment"))
+
+
 def current_state(
     fam: Family,
     records: DataFrame,

@@ -96,6 +96,14 @@ class Family:
     def unique_id(self) -> Column:
         return composite_key(*self.key_parts)
 
+    @property
+    def mooring_parts(self) -> tuple[str, ...]:
+        """The parts of the deployment key that stay the same from visit to visit."""
+        return tuple(part for part in self.key_parts if part != "cmp_type")
+
+    def mooring_key(self) -> Column:
+        return composite_key(*self.mooring_parts)
+
 
 UTR = Family(
     name="utr",

@@ -13,9 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import clean_serial
+from tidemark.functions.columns import clean_serial, visit_kind
 from tidemark.operators.components import connected_components
-from tidemark.operators.relational import union_by_name
+from tidemark.operators.relational import running_in_groups, union_by_name
 from tidemark.plans.families import FAMILIES
 
 SERIAL_FAMILIES = ("utr", "gtp", "ct")
@@ -128,3 +128,92 @@ def logger_swap_groups(joined: Mapping[str, DataFrame]) -> DataFrame:
     return nodes.join(found, F.col("node") == F.col("__linked"), "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
+
+
+def _sightings(joined: Mapping[str, DataFrame]) -> DataFrame:
+    """Every serial on every joined record, with its visit; families are ranked in their usual order."""
+    parts = []
+    for rank, name in enumerate(SERIAL_FAMILIES):
+        fam = FAMILIES[name]
+        df = joined[name].withColumns(
+            {
+                "family": F.lit(name),
+                "family_rank": F.lit(rank),
+                "deployment": F.col(fam.deployment),
+                "mooring_key": fam.mooring_key(),
+                "kind": visit_kind("cmp_type"),
+            }
+        )
+        keep = ["family", "family_rank", "deployment", "mooring_key", "kind"]
+        keep += ["site", "objectid", "visit_objectid", "visit_created"]
+        slots = serial_slots(df, name, keep).drop("slot")
+        if len(fam.serial_slots) == 1:
+            slots = slots.withColumn("position", F.lit(None).cast("int"))
+        parts.append(slots)
+    return union_by_name(*parts)
+
+
+def logger_whereabouts(joined: Mapping[str, DataFrame]) -> DataFrame:
+    """The last visit that reported each serial, and whether it brought the logger ashore.
+
+    One grouped maximum by visit time. Ties go to the larger visit, the
+    first family, then the larger record.
+    """
+    last = F.max(
+        F.struct(
+            "visit_created",
+            "visit_objectid",
+            (-F.col("family_rank")).alias("preference"),
+            "objectid",
+            "family",
+            "deployment",
+            "site",
+            "kind",
+        )
+    )
+    return (
+        _sightings(joined)
+        .groupBy("serial")
+        .agg(last.alias("last"))
+        .select(
+            "serial",
+            "last.family",
+            "last.deployment",
+            "last.site",
+            F.col("last.visit_created").alias("last_seen"),
+            "last.kind",
+            (F.col("last.kind") == "retrieval").alias("ashore"),
+        )
+    )
+
+
+def logger_stays(joined: Mapping[str, DataFrame]) -> DataFrame:
+    """Every unbroken stay of each logger at one mooring and depth position.
+
+    A sighting opens a new stay if the one before was elsewhere or a retrieval.
+    """
+    place = ["family", "mooring_key", "position"]
+    seen = _sightings(joined).filter(F.col("mooring_key").isNotNull())
+    seen = seen.select("serial", *place, "family_rank", "kind", "visit_objectid", "visit_created").distinct()
+    order = [F.col(c).asc_nulls_first() for c in ("visit_created", "visit_objectid", "family_rank", "mooring_key", "position")]
+    here = F.struct(*place, "kind")
+    followed = running_in_groups(seen, ["serial"], order, latest={"previous": here})
+    stays_on = F.col("previous.kind").eqNullSafe("retrieval") == F.lit(False)
+    for column in place:
+        stays_on = stays_on & F.col(column).eqNullSafe(F.col(f"previous.{column}"))
+    opens = F.when(F.col("previous").isNotNull() & stays_on, 0).otherwise(1)
+    numbered = running_in_groups(followed.withColumn("opens", opens), ["serial"], order, totals={"stay": F.col("opens")})
+    last = F.max(F.struct("visit_created", "visit_objectid", "kind"))
+    return (
+        numbered.groupBy("serial", "stay", *place)
+        .agg(F.min("visit_created").alias("first_seen"), last.alias("last"), F.count(F.lit(1)).alias("sightings"))
+        .select(
+            "serial",
+            "stay",
+            *place,
+            "first_seen",
+            F.col("last.visit_created").alias("last_seen"),
+            "sightings",
+            F.col("last.kind").eqNullSafe("retrieval").alias("retrieved"),
+        )
+    )

@@ -8,7 +8,7 @@ all of them are written.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -38,6 +38,10 @@ PICK_LISTS = {
 }
 
 
+MERGED_PROFILERS = "adcp_deployments_merged"
+QUARANTINE = "quarantine_orphan_records"
+
+
 def family_table_names(name: str) -> list[str]:
     fam = FAMILIES[name]
     names = [f"{name}_service_groups"] if fam.service_group else []
@@ -82,6 +86,26 @@ def prior_sites(spark: SparkSession, base_dir: str, store: VersionedStore) -> Da
     return read_input(spark, base_dir, "site_list")
 
 
+def prior_profilers(spark: SparkSession, base_dir: str, store: VersionedStore) -> DataFrame:
+    """The last committed merged profiler list, or the prior list shipped with the inputs."""
+    if store.has(MERGED_PROFILERS):
+        return store.read(MERGED_PROFILERS)
+    return read_input(spark, base_dir, "adcp_deployment_list")
+
+
+def _refresh_groups(
+    spark: SparkSession, base_dir: str, store: VersionedStore, as_of
+) -> list[dict[str, Callable[[Version], DataFrame]]]:
+    """The sixteen tables of a full refresh: the sites list and one group per family."""
+    visits_raw = read_input(spark, base_dir, "mooring")
+    visits = cur.resolve_sites(visits_raw)
+    prior = prior_sites(spark, base_dir, store)
+    groups: list[dict[str, Callable[[Version], DataFrame]]] = [{"sites": lambda v: sites_list(prior, visits_raw)}]
+    for name in FAMILY_ORDER:
+        groups.append(_family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=True))
+    return groups
+
+
 def full_refresh(
     spark: SparkSession,
     base_dir: str,
@@ -96,13 +120,8 @@ def full_refresh(
     Returns the manifest ``(table_name, rows)`` of the committed version.
     """
     as_of = cur.run_instant(spark, as_of)
-    visits_raw = read_input(spark, base_dir, "mooring")
-    visits = cur.resolve_sites(visits_raw)
-    prior = prior_sites(spark, base_dir, store)
-    groups: list[dict[str, Callable[[Version], DataFrame]]] = [{"sites": lambda v: sites_list(prior, visits_raw)}]
-    for name in FAMILY_ORDER:
-        groups.append(_family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=True))
-    version = publish_groups(store, groups, on_written)
+    groups = _refresh_groups(spark, base_dir, store, as_of)
+    version = publish_groups(store, groups, on_written, as_of)
     return manifest_of(spark, version)
 
 
@@ -112,13 +131,32 @@ def refresh_family(
     store: VersionedStore,
     name: str,
     as_of: datetime | str | None = cur.REPORT_AS_OF,
+    on_written: Callable[[str, int], None] | None = None,
 ) -> DataFrame:
     """Publish one family's pick-lists, details and dashboard layer as one version."""
     cur.family(name)
     as_of = cur.run_instant(spark, as_of)
     visits = cur.resolve_sites(read_input(spark, base_dir, "mooring"))
     builders = _family_builders(name, read_input(spark, base_dir, name), visits, as_of, layer=True)
-    return manifest_of(spark, publish(store, builders))
+    return manifest_of(spark, publish(store, builders, on_written, as_of))
+
+
+def refresh_families(
+    spark: SparkSession,
+    base_dir: str,
+    store: VersionedStore,
+    names: Sequence[str],
+    as_of: datetime | str | None = cur.REPORT_AS_OF,
+) -> None:
+    """Refresh several families at the same time, each as a version of its own.
+
+    A version names only its own family's tables, so whichever finishes last
+    leaves the others' current.
+    """
+    as_of = cur.run_instant(spark, as_of)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for future in [pool.submit(refresh_family, spark, base_dir, store, name, as_of) for name in names]:
+            future.result()
 
 
 def refresh_sites(spark: SparkSession, base_dir: str, store: VersionedStore) -> DataFrame:
@@ -131,8 +169,8 @@ def refresh_sites(spark: SparkSession, base_dir: str, store: VersionedStore) ->
 
 def refresh_profiler_list(spark: SparkSession, base_dir: str, store: VersionedStore) -> DataFrame:
     """Merge current profiler deployments into the last published list and publish the result."""
-    name = "adcp_deployments_merged"
-    prior = store.read(name) if store.has(name) else read_input(spark, base_dir, "adcp_deployment_list")
+    name = MERGED_PROFILERS
+    prior = prior_profilers(spark, base_dir, store)
     current = cur.load_current(spark, base_dir, "adcp")
     publish(store, {name: lambda v: cur.deployments(FAMILIES["adcp"], current, prior=prior)})
     return store.read(name)
@@ -142,8 +180,8 @@ def refresh_quarantine(spark: SparkSession, base_dir: str, store: VersionedStore
     """Publish the records that no visit carries, which every other table leaves out."""
     records = {name: read_input(spark, base_dir, name) for name in FAMILY_ORDER}
     visits = read_input(spark, base_dir, "mooring")
-    publish(store, {"quarantined_records": lambda v: quarantine_orphan_records(records, visits)})
-    return store.read("quarantined_records")
+    publish(store, {QUARANTINE: lambda v: quarantine_orphan_records(records, visits)})
+    return store.read(QUARANTINE)
 
 
 def refresh_dashboard_tables(
@@ -177,6 +215,48 @@ def refresh_dashboard_tables(
     return manifest_of(spark, version).select(F.col("table_name").alias("layer"), "rows")
 
 
+def nightly_run(
+    spark: SparkSession,
+    base_dir: str,
+    store: VersionedStore,
+    as_of: datetime | str | None = cur.REPORT_AS_OF,
+) -> None:
+    """Publish every table, validation result and CSV list as one version.
+
+    Next to the tables of a full refresh these are the merged profiler list,
+    the records without a visit, and the eight pick-lists as ``<name>.csv``.
+    The next run over the same store takes this one's sites list and merged
+    profiler list as its prior lists.
+    """
+    as_of = cur.run_instant(spark, as_of)
+    groups = _refresh_groups(spark, base_dir, store, as_of)
+    prior = prior_profilers(spark, base_dir, store)
+    profilers = groups[1 + FAMILY_ORDER.index("adcp")]
+    profilers[MERGED_PROFILERS] = lambda v: cur.deployments(FAMILIES["adcp"], v.read("_state_adcp"), prior=prior)
+    records = {name: read_input(spark, base_dir, name) for name in FAMILY_ORDER}
+    groups.append({QUARANTINE: lambda v: quarantine_orphan_records(records, read_input(spark, base_dir, "mooring"))})
+    publish_groups(store, groups, as_of=as_of, csv=tuple(PICK_LISTS))
+
+
+def published_catalogue(store: VersionedStore) -> DataFrame:
+    """``kind`` (table or csv), ``name`` and ``rows`` of everything current in ``store``."""
+    is_csv = F.col("table_name").endswith(".csv")
+    return store.catalogue().select(
+        F.when(is_csv, "csv").otherwise("table").alias("kind"),
+        F.regexp_replace("table_name", r"\.csv$", "").alias("name"),
+        "rows",
+    )
+
+
+def publish_pick_lists(spark: SparkSession, base_dir: str, store: VersionedStore) -> dict[str, DataFrame]:
+    """Publish the eight pick-lists as one version and return them as published."""
+    groups = []
+    for group in _refresh_groups(spark, base_dir, store, cur.REPORT_AS_OF):
+        groups.append({name: build for name, build in group.items() if name in PICK_LISTS})
+    version = publish_groups(store, groups)
+    return {name: version.read(name) for name in PICK_LISTS}
+
+
 def manifest_of(spark: SparkSession, version: Version) -> DataFrame:
     rows = sorted(version.written.items())
     return spark.createDataFrame(rows, "table_name string, rows bigint")

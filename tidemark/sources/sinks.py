@@ -11,24 +11,17 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType, TimestampType
 
+from tidemark.sources.commit_log import CommitLog
+from tidemark.sources.readers import read_csv
 
 # Written NULLs are empty and unquoted; empty strings are written as "".
 CSV_WRITE_OPTIONS = {
@@ -65,19 +58,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("seq", LongType(), False),
-        StructField("version", StringType(), False),
-        StructField("committed_at", TimestampNTZType(), False),
-        StructField(
-            "tables",
-            ArrayType(StructType([StructField("name", StringType()), StructField("rows", LongType())])),
-        ),
-        # Set where a step that may be retried names its own sequence number.
-        StructField("step", LongType()),
-    ]
-)
+# Keys of a table kept in buckets are spread over this many folders.
+STATE_BUCKETS = 32
+
+
+def bucket_of(*keys: str, buckets: int = STATE_BUCKETS) -> Column:
+    """The bucket that rows with these key values lie in."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 @dataclass
@@ -87,6 +74,9 @@ class Version:
     store: "VersionedStore"
     version: str
     written: dict[str, int]
+    # The instant that the run counts its schedule from, if it has one.
+    as_of: datetime | None = None
+    parts: set[str] = field(default_factory=set)
 
     @property
     def path(self) -> str:
@@ -95,11 +85,12 @@ class Version:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, df: DataFrame, published: bool = True, count: bool = True) -> int:
+    def write(self, name: str, df: DataFrame, published: bool = True, count: bool = True, part: bool = False) -> int:
         """Write one table into this version; returns its row count (-1 if not counted).
 
         Unpublished tables (working state of the run) live in the version
-        folder but are not listed by the commit. The count reads the written
+        folder but are not listed by the commit. A ``part`` adds rows to a
+        growing table instead of replacing it. The count reads the written
         files' footers.
         """
         path = self.table_path(name)
@@ -107,16 +98,37 @@ class Version:
         rows = self.store.spark.read.parquet(path).count() if count else -1
         if published:
             self.written[name] = rows
+            if part:
+                self.parts.add(name)
         return rows
 
-    def export_csv(self, name: str, df: DataFrame) -> str:
+    def write_buckets(self, name: str, df: DataFrame, keys: Sequence[str], touched: Iterable[int]) -> None:
+        """Replace the ``touched`` buckets of table ``name`` by the rows of ``df``.
+
+        All rows of ``df`` must belong to them. The other buckets stay as
+        committed before, so a run writes in proportion to what it changes.
+        """
+        path = self.table_path(name)
+        bucketed = df.withColumn("__bucket", bucket_of(*keys))
+        bucketed.repartition("__bucket").write.mode("errorifexists").partitionBy("__bucket").parquet(path)
+        schema = StructType([*df.schema.fields, StructField("__bucket", IntegerType())])
+        back = self.store.spark.read.schema(schema).parquet(path)
+        rows = {r["__bucket"]: r["count"] for r in back.groupBy("__bucket").count().collect()}
+        for bucket in touched:
+            self.written[f"{name}/__bucket={bucket}"] = rows.pop(bucket, 0)
+        if rows:
+            raise ValueError(f"rows of {name} lie in buckets that were not named: {sorted(rows)}")
+
+    def export_csv(self, name: str, df: DataFrame, count: bool = False) -> str:
         """Write ``df`` as a CSV dataset of this version; returns its path.
 
         After the commit, ``VersionedStore.current_path`` gives the newest export of ``name``.
+        With ``count`` the file is read back for its number of rows.
         """
-        write_csv(df, self.table_path(name))
-        self.written[name] = -1
-        return self.table_path(name)
+        path = self.table_path(name)
+        write_csv(df, path)
+        self.written[name] = read_csv(self.store.spark, path, df.schema).count() if count else -1
+        return path
 
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.table_path(name))
@@ -132,65 +144,49 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/_log")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def begin(self) -> Version:
+    def begin(self, as_of: datetime | str | None = None) -> Version:
         stamp = datetime.now().strftime("%Y%m%dT%H%M%S")
-        return Version(self, f"{stamp}-{uuid.uuid4().hex[:12]}", {})
+        instant = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        return Version(self, f"{stamp}-{uuid.uuid4().hex[:12]}", {}, instant)
 
     def _commits(self, before: int | None = None) -> list:
-        log = self.log()
-        if log is None:
-            return []
-        if before is not None:
-            log = log.filter(F.col("seq") < F.lit(before))
-        # The log holds one small row per commit. A retried step counts once,
-        # by its last commit; runs that overlap may share a number, and all count.
-        latest = {}
-        for row in log.orderBy("seq", "committed_at", "version").collect():
-            latest[row["version"] if row["step"] is None else row["step"]] = row
-        return sorted(latest.values(), key=lambda row: (row["seq"], row["committed_at"], row["version"]))
+        """Commits that can still matter, oldest first.
 
-    def _commit(self, version: Version, seq: int | None) -> int:
+        ``before`` (a sequence number) may lie as far back as the previous epoch of the log.
+        """
+        return [c for c in self.log.recent() if before is None or c["seq"] < before]
+
+    def _append(self, version: str, tables: list[tuple], seq: int | None = None) -> int:
         step = seq
         if seq is None:
             commits = self._commits()
             seq = (commits[-1]["seq"] + 1) if commits else 1
-        row = [(int(seq), version.version, datetime.now(), [(n, int(r)) for n, r in version.written.items()], step)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.log.append((int(seq), version, datetime.now(), tables, step))
         return int(seq)
 
-    def current_versions(self, before: int | None = None) -> dict[str, tuple[str, int]]:
-        """Per table, the newest committed ``(version, rows)``."""
-        latest: dict[str, tuple[str, int]] = {}
-        for commit in self._commits(before):
-            for t in commit["tables"]:
-                latest[t["name"]] = (commit["version"], t["rows"])
-        return latest
-
-    def all_versions(self, name: str, before: int | None = None) -> list[str]:
-        """Every committed version holding ``name``, oldest first."""
-        return [
-            c["version"] for c in self._commits(before) if any(t["name"] == name for t in c["tables"])
-        ]
+    def _commit(self, version: Version, seq: int | None) -> int:
+        entries = [(n, int(r), version.version, version.as_of, n in version.parts) for n, r in version.written.items()]
+        return self._append(version.version, entries, seq)
 
-    def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """Union of ``name`` over every committed version (an append-only table)."""
-        paths = [f"{self.root}/versions/{v}/{name}" for v in self.all_versions(name, before)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def restore(self, version: str) -> int:
+        """Make every table current again as it was right after ``version`` was committed.
+
+        One commit names the folders that held those contents, so either all
+        tables are restored or none, and nothing is computed anew. Tables
+        first published later stay. Restoring twice changes nothing.
+        """
+        history = self.log.history()
+        upto = next((i for i, c in enumerate(history) if c["version"] == version), None)
+        if upto is None:
+            raise KeyError(f"{version!r} was never committed in {self.root}")
+        then = Snapshot(self, history[: upto + 1]).entries
+        return self._append(self.begin().version, [tuple(e) for e in then.values() if not e["part"]])
+
+    def current_versions(self, before: int | None = None) -> dict[str, tuple[str, int]]:
+        """Per table, the ``(version, rows)`` that is current."""
+        return {n: (e["version"], e["rows"]) for n, e in self.snapshot(before).entries.items()}
 
     def snapshot(self, before: int | None = None) -> "Snapshot":
         """The committed tables as of now (or before sequence ``before``), read once."""
@@ -219,15 +215,19 @@ class VersionedStore:
 
     def manifest(self) -> DataFrame:
         """``(table_name, rows)`` of every current table."""
-        rows = [(n, r) for n, (_, r) in sorted(self.current_versions().items())]
-        schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
-        return self.spark.createDataFrame(rows, schema)
+        return self.catalogue().select("table_name", "rows")
+
+    def catalogue(self) -> DataFrame:
+        """``(table_name, rows, as_of)`` of every current table; ``as_of`` is its run's instant."""
+        rows = [(n, e["rows"], e["as_of"]) for n, e in sorted(self.snapshot().entries.items())]
+        return self.spark.createDataFrame(rows, "table_name string, rows bigint, as_of timestamp_ntz")
 
 
 def publish(
     store: VersionedStore,
     tables: Mapping[str, Callable[[Version], DataFrame]],
     on_written: Callable[[str, int], None] | None = None,
+    as_of: datetime | str | None = None,
 ) -> Version:
     """Write ``tables`` (in order) into one new version, then commit it.
 
@@ -235,7 +235,7 @@ def publish(
     tables written before it (reading them back cuts the lineage). If any
     write or ``on_written`` raises, nothing is committed.
     """
-    version = store.begin()
+    version = store.begin(as_of)
     for name, build in tables.items():
         rows = version.write(name, build(version))
         if on_written is not None:
@@ -249,64 +249,80 @@ class Snapshot:
 
     def __init__(self, store: VersionedStore, commits: list) -> None:
         self.store = store
-        self.commits = commits
-        self.latest: dict[str, str] = {}
-        self.every: dict[str, list[str]] = {}
-        for c in commits:
-            for t in c["tables"]:
-                self.latest[t["name"]] = c["version"]
-                self.every.setdefault(t["name"], []).append(c["version"])
+        # The newest entry of every table, and every entry with the place of its commit.
+        self.entries: dict[str, Row] = {}
+        self.every: dict[str, list[tuple[int, str]]] = {}
+        for place, commit in enumerate(commits):
+            for entry in commit["tables"]:
+                self.entries[entry["name"]] = entry
+                self.every.setdefault(entry["name"], []).append((place, entry["version"]))
 
     def has(self, name: str) -> bool:
-        return name in self.latest
+        return name in self.entries
+
+    def _path(self, version: str, name: str) -> str:
+        return f"{self.store.root}/versions/{version}/{name}"
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
-        return self.store.read_version(self.latest[name], name)
+        return self.store.read_version(self.entries[name]["version"], name)
+
+    def read_buckets(self, name: str, schema: StructType, only: Iterable[int] | None = None) -> DataFrame:
+        """A table kept in buckets, or just the buckets named by ``only``."""
+        wanted = None if only is None else {f"{name}/__bucket={b}" for b in only}
+        held = [
+            self._path(e["version"], n)
+            for n, e in self.entries.items()
+            if n.startswith(f"{name}/__bucket=") and e["rows"] > 0 and (wanted is None or n in wanted)
+        ]
+        return self._read(held, schema)
+
+    def _deltas(self, name: str) -> list[str]:
+        base = self.every.get(f"{name}@base", [(-1, "")])[-1][0]
+        return [version for place, version in self.every.get(name, []) if place > base]
 
     def read_all(self, name: str, schema: StructType) -> DataFrame:
-        """An append-only table: its last compacted base plus the deltas since.
+        """A growing table: its last compacted base plus the parts since.
 
-        A delta table ``name`` may be compacted into ``name@base`` (the whole
-        table as of that commit, including that commit's delta); deltas
+        Parts of table ``name`` may be compacted into ``name@base`` (the whole
+        table as of that commit, including that commit's part); parts
         committed with or before the base are then skipped.
         """
         base = f"{name}@base"
-        versions = self.every.get(name, [])
-        paths = []
-        if base in self.latest:
-            base_version = self.latest[base]
-            paths.append(f"{self.store.root}/versions/{base_version}/{base}")
-            order = [c["version"] for c in self.commits]
-            cut = order.index(base_version)
-            versions = [v for v in versions if order.index(v) > cut]
-        paths += [f"{self.store.root}/versions/{v}/{name}" for v in versions]
-        if not paths:
-            return self.store.spark.createDataFrame([], schema)
-        return self.store.spark.read.schema(schema).parquet(*paths)
+        paths = [self._path(self.entries[base]["version"], base)] if base in self.entries else []
+        return self._read(paths + [self._path(v, name) for v in self._deltas(name)], schema)
 
     def deltas_since_base(self, name: str) -> int:
-        """How many delta versions a read of ``name`` has to union."""
-        versions = self.every.get(name, [])
-        base = f"{name}@base"
-        if base not in self.latest:
-            return len(versions)
-        order = [c["version"] for c in self.commits]
-        cut = order.index(self.latest[base])
-        return sum(1 for v in versions if order.index(v) > cut)
+        """How many parts a read of ``name`` has to union."""
+        return len(self._deltas(name))
+
+
+def _finish(futures: list[Future]) -> None:
+    """Wait for all, then raise the first error."""
+    for error in [f.exception() for f in futures]:
+        if error is not None:
+            raise error
 
 
 def publish_groups(
     store: VersionedStore,
     groups: Sequence[Mapping[str, Callable[[Version], DataFrame]]],
     on_written: Callable[[str, int], None] | None = None,
+    as_of: datetime | str | None = None,
+    csv: Sequence[str] = (),
 ) -> Version:
     """Like :func:`publish`, with independent groups of tables written concurrently.
 
     Tables inside a group are written in order (later ones may read earlier
     ones); the groups run as concurrent Spark jobs from a small thread pool.
-    The version is committed only after every group finished without error.
+    Tables named by ``csv`` are then exported as ``<name>.csv`` too. The version
+    is committed only after all of this finished without error.
     """
-    version = store.begin()
+    version = store.begin(as_of)
     lock = threading.Lock()
 
     def run(group: Mapping[str, Callable[[Version], DataFrame]]) -> None:
@@ -317,10 +333,7 @@ def publish_groups(
                     on_written(name, rows)
 
     with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
-        futures = [pool.submit(run, g) for g in groups]
-        errors = [f.exception() for f in futures]
-    for error in errors:
-        if error is not None:
-            raise error
+        _finish([pool.submit(run, g) for g in groups])
+        _finish([pool.submit(version.export_csv, f"{n}.csv", version.read(n), count=True) for n in csv])
     version.commit()
     return version

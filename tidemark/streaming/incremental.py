@@ -11,7 +11,8 @@ versioned state by ``foreachBatch``:
   when the visit arrives;
 * each family's current state (one row per deployment key) is merged with
   the batch's newly joined records by the same order as a full rebuild, so a
-  late, older record never displaces a newer winner;
+  late, older record never displaces a newer winner. State lies in buckets of
+  keys, and a batch rewrites only those that its records fall into;
 * the sites list folds in typed-in sites from new visits.
 
 Every batch writes a fresh version folder and commits it under its batch id
@@ -32,10 +33,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.relational import latest_per_key, union_by_name
 from tidemark.plans import current as cur
+from tidemark.plans import stored_state
 from tidemark.plans.families import FAMILIES
 from tidemark.plans.sites import sites_list
 from tidemark.sources.schemas import INPUT_SCHEMAS, SITE_LIST
-from tidemark.sources.sinks import Snapshot, Version, VersionedStore
+from tidemark.sources.sinks import Snapshot, Version, VersionedStore, bucket_of
 
 SURVEY_TABLES = ("mooring", "utr", "gtp", "adcp", "ct")
 FAMILY_ORDER = ("utr", "gtp", "adcp", "ct")
@@ -131,18 +133,11 @@ class IncrementalRefresh:
         return snap.read_all(f"{fam}_added", INPUT_SCHEMAS[fam])
 
     def current(self, fam: str, snap: Snapshot | None = None) -> DataFrame:
-        snap = snap or self.snapshot()
-        if snap.has(f"{fam}_current"):
-            return snap.read(f"{fam}_current")
-        empty_records = _empty(self.spark, INPUT_SCHEMAS[fam])
-        empty_visits = cur.resolve_sites(_empty(self.spark, INPUT_SCHEMAS["mooring"]))
-        return _empty(self.spark, cur.current_state(FAMILIES[fam], empty_records, empty_visits).schema)
+        return stored_state.read_state(FAMILIES[fam], snap or self.snapshot())
 
-    def held(self, fam: str, snap: Snapshot | None = None) -> DataFrame:
-        snap = snap or self.snapshot()
-        if snap.has(f"{fam}_held"):
-            return snap.read(f"{fam}_held")
-        return _empty(self.spark, INPUT_SCHEMAS[fam])
+    def held(self, fam: str, snap: Snapshot | None = None, only: Iterable[int] | None = None) -> DataFrame:
+        """Records without a visit so far, kept in buckets of their visit's id."""
+        return (snap or self.snapshot()).read_buckets(f"{fam}_held", INPUT_SCHEMAS[fam], only)
 
     def sites(self, snap: Snapshot | None = None) -> DataFrame:
         snap = snap or self.snapshot()
@@ -201,7 +196,7 @@ class IncrementalRefresh:
         old_visits = self.visits(before)
         arrived = batch.filter(F.col(TABLE_TAG) == "mooring").select(*mooring_cols).distinct()
         added = arrived.join(old_visits.select("objectid"), "objectid", "left_anti").select(*mooring_cols)
-        new_visit_rows = version.write("visits_added", added)
+        new_visit_rows = version.write("visits_added", added, part=True)
         new_visits = version.read("visits_added")
         self._compact(version, before, "visits_added", old_visits.unionByName(new_visits))
         all_visits = old_visits.unionByName(new_visits)
@@ -226,7 +221,7 @@ class IncrementalRefresh:
             # idempotent, so a batch is only deduplicated within itself: the
             # record history is read back only when a visit reuses a globalid.
             arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
-            arrivals[fam_name] = version.write(f"{fam_name}_added", arrived)
+            arrivals[fam_name] = version.write(f"{fam_name}_added", arrived, part=True)
             if arrivals[fam_name] == 0 and new_visit_rows == 0:
                 # Nothing reached this family: its current state and held
                 # records stay at the versions committed before.
@@ -239,13 +234,8 @@ class IncrementalRefresh:
             candidates = cur.joined_records(fam, fresh, resolved_all).unionByName(
                 cur.joined_records(fam, earlier, resolved_new)
             )
-            merged = merge_current(fam_name, self.current(fam_name, before), candidates)
-            version.write(f"{fam_name}_current", merged, count=False)
-            known = all_visits.select(F.col("globalid").alias("__visit")).distinct()
-            still_waiting = waiting.unionByName(fresh).distinct().join(
-                known, F.col("parentglobalid") == F.col("__visit"), "left_anti"
-            )
-            version.write(f"{fam_name}_held", still_waiting, count=False)
+            stored_state.merge(fam, version, before, candidates)
+            self._hold(version, before, fam_name, fresh, all_visits, new_visits)
             self._step(batch_id, fam_name)
 
         # The families are independent: fold them as concurrent Spark jobs.
@@ -258,6 +248,23 @@ class IncrementalRefresh:
         if self.publish:
             self._republish()
 
+    def _hold(
+        self, version: Version, before: Snapshot, fam: str, fresh: DataFrame, visits: DataFrame, new_visits: DataFrame
+    ) -> None:
+        """Keep new records without a visit, and let go those whose visit has come."""
+        own_visit = F.col("parentglobalid") == F.col("__visit")
+        come = new_visits.select(F.col("globalid").alias("__visit")).distinct()
+        known = visits.select(F.col("globalid").alias("__visit")).distinct()
+        version.write(f"_early_{fam}", fresh.join(known, own_visit, "left_anti"), published=False, count=False)
+        early = version.read(f"_early_{fam}")
+        moved = early.select("parentglobalid").unionByName(
+            self.held(fam, before).join(come, own_visit, "left_semi").select("parentglobalid")
+        )
+        touched = sorted(r[0] for r in moved.select(bucket_of("parentglobalid")).distinct().collect())
+        if touched:
+            waiting = self.held(fam, before, touched).join(come, own_visit, "left_anti")
+            version.write_buckets(f"{fam}_held", waiting.unionByName(early).distinct(), ["parentglobalid"], touched)
+
     # -- publishing --------------------------------------------------------
 
     def derived_tables(self, snap: Snapshot | None = None) -> dict[str, Callable[[Version], DataFrame]]:
