@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, near_duplicates, page_text, quality, repeated_passages, sampled_pieces, suffix_merge, token_files, topk, warc
+from tidemark.llm import clustering, decontamination, divergence, incidence, near_duplicates, page_text, quality, repeated_passages, sampled_pieces, suffix_merge, token_files, topk, warc
 from tidemark.sources.workspace import new_run_dir
 
 
@@ -96,3 +96,18 @@ def earlier_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its group of near duplicates by word pairs, and whether it stands for the group."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), new_run_dir(spark, "near"), size=2)
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's cluster after five rounds over forty centroids."""
+    return clustering.cluster_vectors(_table(spark, base_dir, "embeddings"), new_run_dir(spark, "clusters"))
+
+
+def nearly_equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its group of documents that share nine tenths of their word triples."""
+    return incidence.similar_sets(_table(spark, base_dir, "documents"), new_run_dir(spark, "incidence"))
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and its own terms."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"), new_run_dir(spark, "divergence"))
