@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.bounds import broadcast_if_small
 from tidemark.llm.packs import BYTE_VALUES, running_hash, span_hash, squeeze, unsqueeze
 
 #: Bytes of text that one step cuts into words.
@@ -25,9 +26,10 @@ TEXT_AT_ONCE = 2_000_000
 #: Terms in a shard on average, bits per term and level, and bytes of hashes that are sent to the executors.
 SHARD_TERMS, SPARE, MAX_BROADCAST = 50_000, 1.5, 64_000_000
 #: Bytes of counters that a task holds before it passes them on.
-COUNTER_BYTES = 32_000_000
+COUNTER_BYTES = 96_000_000
 #: Counted terms of all sources that are compared at a time.
 COMPARED = 100_000
+MAX_LANGUAGES = 100_000
 UNIT = 1_000_000_000
 LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -92,7 +94,8 @@ def _groups(batch: pa.RecordBatch, columns: list[str]) -> tuple[list[tuple[str,
     """The distinct values of ``columns``, and which of them each row has."""
     rows = list(zip(*[batch[c].to_pylist() for c in columns], strict=True))
     number = {name: i for i, name in enumerate(sorted(set(rows)))}
-    return list(number), np.array([number[r] for r in rows], np.int64)
+    # Short integers are sorted by counting.
+    return list(number), np.array([number[r] for r in rows], np.uint16 if len(number) <= 2**16 else np.int64)
 
 
 def _counted(of_documents: bool):
@@ -103,7 +106,9 @@ def _counted(of_documents: bool):
             _, group = _groups(batch, ["lang"] if of_documents else ["lang", "source"])
             for words in words_of(batch["text"]):
                 of = group[words.text]
-                order = np.lexsort((words.text, words.key, of)) if of_documents else np.lexsort((words.key, of))
+                # Both sorts are stable, so equal words stay in the order of their texts.
+                order = np.argsort(words.key, kind="stable")
+                order = order[np.argsort(of[order], kind="stable")]
                 key, of, text = words.key[order], of[order], words.text[order]
                 new = np.ones(len(key), bool)
                 new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
@@ -224,7 +229,7 @@ def _dense_counts(shards: object):
                 shard, used = by_lang[lang][number], np.flatnonzero(counter)
                 terms = pa.LargeStringArray.from_buffers(len(used), *_gathered(shard.data, shard.start[used], shard.end[used]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(used), pa.string()), pa.array([source] * len(used), pa.string()), terms.cast(pa.string()), pa.array(counter[used])],
+                    [pa.array([lang] * len(used), pa.string()), pa.array([source] * len(used), pa.string()), terms.cast(pa.string()), pa.array(counter[used].astype(np.int64))],
                     ["lang", "source", "term", "n"],
                 )
             counters.clear()
@@ -245,19 +250,20 @@ def _dense_counts(shards: object):
                         continue
                     if lang not in slots:
                         shard_of = np.mod(words.key[example].view(np.int64), len(by_lang[lang]))
-                        slot = np.full(len(example), -1)
+                        slot, used = np.full(len(example), -1), np.zeros(len(example), bool)
+                        used[same[np.isin(of, [j for j, name in enumerate(names) if name[0] == lang])]] = True
                         for number, shard in enumerate(by_lang[lang]):
                             if shard is not None:
-                                inside = np.flatnonzero(shard_of == number)
+                                inside = np.flatnonzero(used & (shard_of == number))
                                 slot[inside] = shard.slots(words, example[inside])
                         slots[lang] = shard_of, slot
                     shard_of, slot = (x[mine] for x in slots[lang])
                     for number in np.unique(shard_of[slot >= 0]).tolist():
                         at = (lang, source, number)
                         if at not in counters:
-                            counters[at] = np.zeros(len(by_lang[lang][number].start), np.int64)
+                            counters[at] = np.zeros(len(by_lang[lang][number].start), np.uint32)
                             held += counters[at].nbytes
-                        counters[at] += np.bincount(slot[(slot >= 0) & (shard_of == number)], minlength=len(counters[at]))
+                        np.add.at(counters[at], slot[(slot >= 0) & (shard_of == number)], np.uint32(1))
                 if held > COUNTER_BYTES:
                     yield from passed_on()
                     held = 0
@@ -279,7 +285,7 @@ def recount(texts: DataFrame, kept: DataFrame, max_broadcast: int = MAX_BROADCAS
         sums = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
         return sums.join(kept.select("lang", "term"), ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
     counts = kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).cast("int").alias("shards"))
-    sharded = kept.join(counts, "lang").withColumn("shard", F.pmod("key", "shards").cast("int"))
+    sharded = kept.join(broadcast_if_small(counts, MAX_LANGUAGES), "lang").withColumn("shard", F.pmod("key", "shards").cast("int"))
 
     def build(terms: pd.DataFrame) -> pd.DataFrame:
         return terms[["lang", "shard", "shards"]].iloc[:1].assign(data=Shard.of(terms["term"].tolist()).to_bytes())
@@ -353,7 +359,7 @@ def source_divergence(docs: DataFrame, folder: str, min_documents: int = 3, best
     groups = texts.select("lang", "source").distinct().join(of_source.drop("filled"), ["lang", "source"], "left").join(of_lang.join(whole, "lang"), "lang", "left")
     groups = groups.fillna({"words": 0, "terms": 0, "all_words": 0, "parts": 1})
     spread = groups.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = counts.join(whole.select("lang", "parts"), "lang").withColumn("at", F.pmod(F.xxhash64("term"), F.col("parts")).cast("int"))
+    placed = counts.join(broadcast_if_small(whole.select("lang", "parts"), MAX_LANGUAGES), "lang").withColumn("at", F.pmod(F.xxhash64("term"), F.col("parts")).cast("int"))
     compared = placed.groupBy("lang", "at").cogroup(spread.groupBy("lang", "at")).applyInPandas(
         _compare(best), "lang string, source string, part string, item string, value long"
     )
