@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 BLOCK, PARTITION_BYTES = 2048, 64_000_000
 #: Larger components would overflow the whole-number distances.
 LARGEST = 2**27
-STATE_FIELDS = "block long, cluster binary, lower binary, sums array<long>, radius array<double>"
+STATE_FIELDS = "block long, cluster binary, lower binary, sums binary, radius binary"
 
 
 def whole_vectors(vectors: DataFrame, dims: int) -> DataFrame:
@@ -131,11 +131,22 @@ def _assign(centroids: np.ndarray, loosened: np.ndarray, final: bool):
                 radius[present] = np.maximum(radius[present], np.sqrt(np.maximum.reduceat(own[order], first)))
                 yield pd.DataFrame({"block": [row.block], "cluster": [cluster.tobytes()], "lower": [lower.tobytes()], "sums": [None], "radius": [None]})
         if not final:
-            yield pd.DataFrame({"block": [None], "cluster": [None], "lower": [None], "sums": [sums.ravel().tolist()], "radius": [radius.tolist()]})
+            yield pd.DataFrame({"block": [None], "cluster": [None], "lower": [None], "sums": [sums.tobytes()], "radius": [radius.tobytes()]})
 
     return run
 
 
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds up the sums of several tasks and keeps the largest radii."""
+    sums = radius = None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            more, wide = np.frombuffer(row.sums, np.int64), np.frombuffer(row.radius, np.float64)
+            sums, radius = (more, wide) if sums is None else (sums + more, np.maximum(radius, wide))
+    if sums is not None:
+        yield pd.DataFrame({"sums": [sums.tobytes()], "radius": [radius.tobytes()]})
+
+
 def cluster_vectors(vectors: DataFrame, folder: str, k: int = 40, rounds: int = 5, seed: int = 2, dims: int = 64) -> DataFrame:
     """``vec_id``, ``cluster``, ``distance``, ``cluster_inertia``, ``inertia`` and ``centroid_sha256`` of each vector.
 
@@ -165,14 +176,13 @@ def cluster_vectors(vectors: DataFrame, folder: str, k: int = 40, rounds: int =
     for number in range(rounds):
         state.mapInPandas(_assign(centroids, loosened, False), STATE_FIELDS).write.parquet(f"{folder}/round-{number}")
         written = spark.read.parquet(f"{folder}/round-{number}")
-        totals = written.filter("block is null")
-        sums = np.zeros(centroids.size + len(centroids), np.int64)
-        for place, total in totals.select(F.posexplode("sums").alias("place", "x")).groupBy("place").agg(F.sum("x")).collect():
-            sums[place] = total
-        radius = np.zeros(len(centroids))
-        for place, largest in totals.select(F.posexplode("radius").alias("place", "x")).groupBy("place").agg(F.max("x")).collect():
-            radius[place] = largest
-        sums = sums.reshape(len(centroids), -1)
+        # One row per task, added up in two steps.
+        totals = written.filter("block is null").select("sums", "radius")
+        for at_once in (int(parts**0.5), 1):
+            totals = totals.repartition(at_once).mapInPandas(_added, "sums binary, radius binary")
+        total = totals.first()
+        sums = np.frombuffer(total["sums"], np.int64).reshape(len(centroids), -1)
+        radius = np.frombuffer(total["radius"], np.float64)
         moved = np.where(sums[:, -1:] > 0, sums[:, :-1] // np.maximum(sums[:, -1:], 1), centroids)
         loosened, centroids = loosening(centroids, moved, radius), moved
         state = blocks.join(written.filter("block is not null").select("block", "cluster", "lower"), "block")

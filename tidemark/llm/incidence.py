@@ -21,11 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.near_duplicates import set_hashes, shingle_sets
+from tidemark.llm.shingles import full_sets, in_parts, set_hashes, shingle_sets
 from tidemark.operators.components import connected_components
 
-#: Characters of text that one step turns into n-grams.
-TEXT_AT_ONCE = 1_000_000
 #: N-grams in a row block, and columns multiplied at a time.
 BLOCK_GRAMS, COLUMNS = 250_000, 8192
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -80,15 +78,6 @@ def column_blocks(hashes: np.ndarray, ends: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _parts(texts: list[str | None]) -> Iterator[slice]:
-    start = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= TEXT_AT_ONCE or end == len(texts):
-            yield slice(start, end)
-            start, size = end, 0
-
-
 def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> np.ndarray:
     """Which rows are similar, as a square matrix over ``left`` and then ``right``.
 
@@ -123,7 +112,7 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
     return whole
 
 
-def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that connect what ``linked`` connects, at most one per row."""
     seen = np.zeros(len(linked), bool)
     for root in range(len(linked)):
@@ -148,7 +137,7 @@ def _multiply(percent: int):
             if tile and (tile[1] == tile[2] and len(names[0]) > 1 or names[0] and names[1]):
                 name = names[0] + names[1]
                 linked = linked_pairs(sides[0], None if tile[1] == tile[2] else sides[1], percent)
-                found = [(name[i], name[j]) for i, j in _spanning(linked)]
+                found = [(name[i], name[j]) for i, j in spanning_links(linked)]
             return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
         out: list[pd.DataFrame] = []
@@ -194,6 +183,25 @@ def _tiles(rows: DataFrame) -> DataFrame:
     return met.select("cluster", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "set_hash", "grams")
 
 
+def links_within(product: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets of each cluster.
+
+    ``product`` has one row per set: ``cluster``, ``set_hash``, its size ``n``,
+    its sorted n-grams ``grams``, and a ``weight`` that is large for central
+    sets. A written table, as it is read several times.
+    """
+    large = product.groupBy("cluster").agg(F.sum("n").alias("size"), F.max(F.struct("weight", "set_hash"))["set_hash"].alias("centre_hash"))
+    large = large.filter(F.col("size") > BLOCK_GRAMS).drop("size")
+    centres = product.withColumnsRenamed({"set_hash": "centre_hash", "grams": "centre"}).join(large, ["cluster", "centre_hash"]).select("cluster", "centre_hash", "centre")
+    compared = product.join(centres, "cluster").select("cluster", "set_hash", "grams", "centre")
+    compared.mapInPandas(_near_centre(percent), "cluster long, set_hash long, near boolean").write.parquet(folder)
+    near = product.sparkSession.read.parquet(folder).filter("near")
+    known = near.join(centres.select("cluster", "centre_hash"), "cluster").select(F.col("set_hash").alias("a"), F.col("centre_hash").alias("b"))
+    tile = ["cluster", "first", "second"]
+    tiles = _tiles(product.join(near, ["cluster", "set_hash"], "left").withColumn("near", F.coalesce("near", F.lit(False))))
+    return tiles.repartition(*tile).sortWithinPartitions(*tile).mapInPandas(_multiply(percent), "a long, b long").union(known)
+
+
 def similar_sets(docs: DataFrame, folder: str, size: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -211,7 +219,7 @@ def similar_sets(docs: DataFrame, folder: str, size: int = 3, percent: int = 90)
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = batch["text"].tolist()
-            for part in _parts(rows):
+            for part in in_parts(rows):
                 hashes, ends = shingle_sets(rows[part], size)
                 names = set_hashes(hashes, ends)
                 contents, owner = column_blocks(hashes, ends, percent)
@@ -236,30 +244,13 @@ def similar_sets(docs: DataFrame, folder: str, size: int = 3, percent: int = 90)
     clusters = connected_components(meetings.select("set_hash", "least")).select(F.col("node").alias("set_hash"), F.col("component").alias("cluster"))
     weights = meetings.groupBy("set_hash").agg(F.sum("weight").alias("weight"))
 
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = batch["text"].tolist()
-            for part in _parts(rows):
-                hashes, ends = shingle_sets(rows[part], size)
-                cut = np.split(hashes, ends[:-1])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(np.int64), "set_hash": set_hashes(hashes, ends), "grams": [g.tobytes() for g in cut]})
-
     placed = rows.join(clusters, "set_hash").join(weights, "set_hash")
     wanted = placed.select("doc_id").distinct()
-    full = texts.join(wanted, "doc_id", "left_semi").mapInPandas(grams, "doc_id long, set_hash long, grams binary").dropDuplicates(["doc_id", "set_hash"])
+    full = full_sets(texts.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["doc_id", "set_hash"])
     placed.join(full, ["doc_id", "set_hash"]).select("cluster", "set_hash", "n", "weight", "grams").write.parquet(f"{folder}/product")
     product = spark.read.parquet(f"{folder}/product")
 
-    large = product.groupBy("cluster").agg(F.sum("n").alias("size"), F.max(F.struct("weight", "set_hash"))["set_hash"].alias("centre_hash")).filter(F.col("size") > BLOCK_GRAMS)
-    centres = product.withColumnsRenamed({"set_hash": "centre_hash", "grams": "centre"}).join(large, ["cluster", "centre_hash"]).select("cluster", "centre_hash", "centre")
-    near = product.join(centres, "cluster").select("cluster", "set_hash", "grams", "centre").mapInPandas(_near_centre(percent), "cluster long, set_hash long, near boolean")
-    near.write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near").filter("near")
-    known = near.join(centres.select("cluster", "centre_hash"), "cluster").select(F.col("set_hash").alias("a"), F.col("centre_hash").alias("b"))
-    tile = ["cluster", "first", "second"]
-    tiles = _tiles(product.join(near, ["cluster", "set_hash"], "left").withColumn("near", F.coalesce("near", F.lit(False))))
-    links = tiles.repartition(*tile).sortWithinPartitions(*tile).mapInPandas(_multiply(percent), "a long, b long")
-    found = connected_components(links.union(known)).withColumnRenamed("node", "set_hash")
+    found = connected_components(links_within(product, percent, f"{folder}/near")).withColumnRenamed("node", "set_hash")
 
     joined = rows.join(found, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
     least = joined.groupBy("component").agg(F.min("doc_id").alias("__least"))

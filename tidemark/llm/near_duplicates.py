@@ -3,11 +3,12 @@
 Each document's word shingles give minwise tokens. A tree branches documents
 by a few chosen tokens at each level, so that similar documents stay together
 on some path while others part. Documents in a small node are compared
-exhaustively, and independent trees make up for what one tree misses. Links
-are confirmed on the full shingle sets.
+exhaustively by their tokens, and independent trees make up for what one tree
+misses. Documents that look alike anywhere form clusters, and within these
+links are confirmed on the full shingle sets.
 
 Equal sets are one class from the start. A larger node is first read as a
-stream in blocks, each with representatives of the blocks before, which links
+stream in blocks, each with representatives of the blocks before, which finds
 most copies cheaply. What that leaves apart is compared in full: very large
 nodes branch further while that saves work, and then every pair of a node's
 blocks is a piece of work of its own, so no node has to fit in one task.
@@ -15,7 +16,7 @@ blocks is a piece of work of its own, so no node has to fit in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bounds import broadcast_if_small
-from tidemark.llm.packs import BYTE_VALUES, running_hash, span_hash
-from tidemark.llm.repeated_passages import split_words
+from tidemark.llm.incidence import links_within, spanning_links
+from tidemark.llm.shingles import full_sets, in_parts, set_hashes, shingle_sets
 from tidemark.operators.components import connected_components
 
 #: Two branches at each of two levels keep a pair of similarity 0.8 together in one tree
@@ -36,61 +37,22 @@ TOKENS = 128
 LEAF, LEADERS = 256, 32
 #: Documents in each of two blocks whose pairs are compared in full, and in a node that need not branch further.
 BLOCK, WHOLE = 1024, 8192
-#: Documents in a bundle that is confirmed come from two stretches of this length.
+#: Documents of one block that are compared with another at a time.
 STRETCH = 128
-#: Estimates from ``TOKENS`` tokens are within this of the similarity in all but a few of 10,000 pairs.
-MARGIN = 0.13
-TEXT_AT_ONCE = 4_000_000
-MAX_BROADCAST_IDS = 2_000_000
+#: Estimates from ``TOKENS`` tokens are within this of the similarity in all but a few of a million pairs.
+MARGIN = 0.16
 MAX_BROADCAST_NODES = 1_000_000
 MULTIPLIERS = np.random.default_rng(20_250_102).integers(0, 2**63, TOKENS + PATHS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SET_FIELDS = "doc_id long, n long, set_hash long, nodes array<long>, next array<int>, sketch binary"
 
 
-def shingle_sets(texts: Sequence[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts one after another, sorted within each, and where each text's end.
-
-    Words are cut at ASCII white space, A-Z lower-cased. A text of fewer than
-    ``size`` words has them all as one shingle, a wordless one has none.
-    """
-    raw = [(t or "").encode("utf-8", "surrogatepass") + b"\n" for t in texts]
-    data = np.frombuffer(b"".join(raw), np.uint8)
-    words = split_words(np.where((data >= 65) & (data <= 90), data + np.uint8(32), data), np.cumsum([len(r) for r in raw]))
-    count = np.diff(words.of_text, prepend=0)
-    running = running_hash(span_hash(running_hash(BYTE_VALUES[0][words.text]), words.start, words.end))
-    text, last = np.repeat(np.arange(len(raw)), count), np.repeat(words.of_text, count)
-    first = np.arange(len(text))
-    starts = np.flatnonzero((first + size <= last) | ((np.repeat(count, count) < size) & (first == last - np.repeat(count, count))))
-    hashes, text = span_hash(running, starts, np.minimum(starts + size, last[starts])), text[starts]
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return hashes[new], np.searchsorted(text[new], np.arange(len(raw)), side="right")
-
-
-def set_hashes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per set; sums do not depend on order."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((hashes ^ (hashes >> np.uint64(29))) * MULTIPLIERS[0])])
-    return np.diff(total[np.concatenate([[0], ends])]).view(np.int64)
-
-
-def _in_parts(texts: Sequence[str | None]) -> Iterator[slice]:
-    start = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= TEXT_AT_ONCE or end == len(texts):
-            yield slice(start, end)
-            start, size = end, 0
-
-
 def document_sets(docs: DataFrame, size: int) -> DataFrame:
     """Per row its set's size and hash, its tree nodes, and a sketch of its minwise tokens."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in _in_parts(texts):
+            for part in in_parts(texts):
                 hashes, ends = shingle_sets(texts[part], size)
                 n = np.diff(ends, prepend=0)
                 full = np.flatnonzero(n)
@@ -144,14 +106,8 @@ def _alike(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
     return (same / TOKENS - 1 / 16) * 16 / 15 >= least
 
 
-def _named(members: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    members = sorted(members)
-    name = hash(tuple(members))  # integers hash alike in every process
-    return [(name, *m) for m in members]
-
-
-def _bundles(least: float):
-    """Streams nodes in order and gives the groups of documents that look alike."""
+def _candidates(least: float):
+    """Streams nodes in order and ties documents that look alike to one of them, with how many each resembles."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
@@ -162,10 +118,10 @@ def _bundles(least: float):
         def compare() -> None:
             rows = leaders + held
             if len(rows) > 1:
-                sketches = _unpacked([r[2] for r in rows])
-                label = _labels(_alike(sketches, sketches, least))
-                for one in np.flatnonzero(np.bincount(label) > 1):
-                    out.extend(_named([rows[i][:2] for i in np.flatnonzero(label == one)]))
+                sketches = _unpacked([r[1] for r in rows])
+                alike = _alike(sketches, sketches, least)
+                label, resembled = _labels(alike), alike.sum(axis=1)
+                out.extend((rows[i][0], rows[label[i]][0], int(resembled[i])) for i in np.flatnonzero(resembled > 1).tolist())
                 firsts = [rows[i] for i in np.unique(label)]
             else:
                 firsts = rows
@@ -173,8 +129,8 @@ def _bundles(least: float):
             held.clear()
 
         for batch in batches:
-            columns = [batch[c].tolist() for c in ("node", "next", "doc_id", "set_hash", "sketch")]
-            for at, following, doc_id, set_hash, sketch in zip(*columns, strict=True):
+            columns = [batch[c].tolist() for c in ("node", "next", "doc_id", "sketch")]
+            for at, following, doc_id, sketch in zip(*columns, strict=True):
                 # Documents with the same next token stay in one block unless they alone fill half of it.
                 if at != node or len(held) >= LEAF or (following != token and len(held) >= LEAF // 2):
                     compare()
@@ -182,12 +138,12 @@ def _bundles(least: float):
                         leaders.clear()
                         node = at
                 token = following
-                held.append((doc_id, set_hash, sketch))
+                held.append((doc_id, sketch))
             if out:
-                yield pd.DataFrame(out, columns=["bundle", "doc_id", "set_hash"])
+                yield pd.DataFrame(out, columns=["a", "b", "weight"])
                 out.clear()
         compare()
-        yield pd.DataFrame(out, columns=["bundle", "doc_id", "set_hash"])
+        yield pd.DataFrame(out, columns=["a", "b", "weight"])
 
     return run
 
@@ -201,7 +157,7 @@ def _members_apart(nodes: DataFrame) -> DataFrame:
 def _branched(nodes: DataFrame, folder: str, whole: int) -> DataFrame:
     """``nodes`` with those above ``whole`` documents replaced by their branches, as long as that saves comparisons."""
     spark, done, level = nodes.sparkSession, [], 0
-    columns = ["node", "n", "doc_id", "set_hash", "sketch", "component"]
+    columns = ["node", "n", "doc_id", "sketch", "component"]
     _members_apart(nodes).select(*columns).write.parquet(f"{folder}/0")
     while True:
         current = spark.read.parquet(f"{folder}/{level}")
@@ -229,11 +185,11 @@ def _pairs_of_blocks(nodes: DataFrame, block: int) -> DataFrame:
     """Every document once for each block of its node, so that each two blocks meet as ``first`` and ``second``."""
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = nodes.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return own.select("node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "doc_id", "set_hash", "sketch", "component")
+    return own.select("node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "doc_id", "sketch", "component")
 
 
-def _bundles_apart(least: float):
-    """Compares two blocks in full and gives groups that look alike but are not linked yet."""
+def _candidates_apart(least: float):
+    """Compares two blocks in full and ties documents that look alike but are in different components."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks: tuple[list, list] = ([], [])
@@ -243,26 +199,20 @@ def _bundles_apart(least: float):
             left, right = blocks if pair and pair[1] != pair[2] else (blocks[0], blocks[0])
             if not left or not right:
                 return
-            sketches = [_unpacked([r[2] for r in rows]) for rows in (left, right)]
-            components = [np.array([r[3] for r in rows]) for rows in (left, right)]
+            sketches = [_unpacked([r[1] for r in rows]) for rows in (left, right)]
+            components = [np.array([r[2] for r in rows]) for rows in (left, right)]
             for a in range(0, len(left), STRETCH):
                 alike = _alike(sketches[0][:, a : a + STRETCH], sketches[1], least)
                 alike &= components[0][a : a + STRETCH, None] != components[1][None, :]
-                out = []
-                for b in range(a if left is right else 0, len(right), STRETCH):
-                    here = alike[:, b : b + STRETCH]
-                    if not here.any():
-                        continue
-                    rows, n = left[a : a + STRETCH] + right[b : b + STRETCH], len(here)
-                    linked = np.zeros((len(rows), len(rows)), bool)
-                    linked[:n, n:], linked[n:, :n] = here, here.T
-                    label = _labels(linked)
-                    for one in np.flatnonzero(np.bincount(label) > 1):
-                        out += _named(list({rows[i][:2] for i in np.flatnonzero(label == one)}))
-                yield pd.DataFrame(out, columns=["bundle", "doc_id", "set_hash"])
+                rows, columns = np.flatnonzero(alike.any(axis=1)), np.flatnonzero(alike.any(axis=0))
+                linked = np.zeros((len(rows) + len(columns),) * 2, bool)
+                linked[: len(rows), len(rows) :] = alike[np.ix_(rows, columns)]
+                linked |= linked.T
+                ids = [left[a + i][0] for i in rows] + [right[i][0] for i in columns]
+                yield pd.DataFrame([(ids[i], ids[j], 1) for i, j in spanning_links(linked)], columns=["a", "b", "weight"], dtype="int64")
 
         for batch in batches:
-            columns = [batch[c].tolist() for c in ("node", "first", "second", "own", "doc_id", "set_hash", "sketch", "component")]
+            columns = [batch[c].tolist() for c in ("node", "first", "second", "own", "doc_id", "sketch", "component")]
             for node, first, second, own, *row in zip(*columns, strict=True):
                 if (node, first, second) != pair:
                     yield from compare()
@@ -273,57 +223,6 @@ def _bundles_apart(least: float):
     return run
 
 
-def _confirmed(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets are truly similar: 100 * intersection >= ``percent`` * union."""
-    _, which = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = np.zeros((len(sets), len(sets)))
-    order = np.argsort(which, kind="stable")
-    which, row = which[order], row[order]
-    step = 16_384
-    for low in range(0, int(which[-1]) + 1 if len(which) else 0, step):
-        a, b = np.searchsorted(which, [low, low + step])
-        has = np.zeros((len(sets), step), np.float32)
-        has[row[a:b], which[a:b] - low] = 1
-        shared += has @ has.T
-    return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-
-
-def _links(percent: int):
-    """Confirms bundles one at a time and gives links that connect what is similar."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bundle, ids, sets = None, [], []
-
-        def links() -> pd.DataFrame:
-            found = []
-            if len(ids) > 1:
-                linked = _confirmed(sets, percent)
-                seen = np.zeros(len(ids), bool)
-                for root in range(len(ids)):
-                    waiting = [] if seen[root] else [root]
-                    seen[root] = True
-                    while waiting:
-                        i = waiting.pop()
-                        new = np.flatnonzero(linked[i] & ~seen)
-                        seen[new] = True
-                        found.extend((ids[i], ids[j]) for j in new)
-                        waiting.extend(new.tolist())
-            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-        for batch in batches:
-            for at, doc_id, shingles in zip(batch["bundle"].tolist(), batch["doc_id"].tolist(), batch["shingles"], strict=True):
-                if at != bundle:
-                    yield links()
-                    bundle, ids, sets = at, [], []
-                ids.append(doc_id)
-                sets.append(np.frombuffer(shingles, np.uint64))
-        yield links()
-
-    return run
-
-
 def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80, block: int = BLOCK, whole: int = WHOLE) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -345,7 +244,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
         .write.parquet(f"{folder}/classes")
     )
     classes = spark.read.parquet(f"{folder}/classes")
-    nodes = classes.select("doc_id", "set_hash", "sketch", F.inline(F.arrays_zip("nodes", "next")).alias("node", "next"))
+    nodes = classes.select("doc_id", "sketch", F.inline(F.arrays_zip("nodes", "next")).alias("node", "next"))
     nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LEAF).select("node").write.parquet(f"{folder}/large")
     large = broadcast_if_small(spark.read.parquet(f"{folder}/large").withColumn("large", F.lit(True)), MAX_BROADCAST_NODES)
     order = ["node", "next", "place"]
@@ -355,50 +254,41 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
         .withColumn("next", F.when(F.col("large"), F.col("next")).otherwise(0))
         .withColumn("place", F.when(F.col("large"), F.col("doc_id")).otherwise(0))
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("node", "next", "doc_id", "set_hash", "sketch")
-        .mapInPandas(_bundles(percent / 100 - MARGIN), "bundle long, doc_id long, set_hash long")
-        .distinct()
-        .write.parquet(f"{folder}/bundles")
+        .select("node", "next", "doc_id", "sketch")
+        .mapInPandas(_candidates(percent / 100 - MARGIN), "a long, b long, weight long")
+        .groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        .write.parquet(f"{folder}/candidates")
     )
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in _in_parts(texts):
-                hashes, ends = shingle_sets(texts[part], size)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].to_numpy(np.int64),
-                    "set_hash": set_hashes(hashes, ends),
-                    "shingles": [hashes[a:b].tobytes() for a, b in zip(np.concatenate([[0], ends]), ends, strict=False)],
-                })
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def confirmed(bundles: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(bundles.select(F.col("doc_id").alias("wanted")).distinct(), MAX_BROADCAST_IDS)
-        full = texts.join(wanted, texts["doc_id"] == wanted["wanted"], "left_semi").mapInPandas(shingles, "doc_id long, set_hash long, shingles binary")
-        return (
-            bundles.join(full.dropDuplicates(["doc_id", "set_hash"]), ["doc_id", "set_hash"])
-            .select("bundle", "doc_id", "shingles")
-            .repartition("bundle").sortWithinPartitions("bundle")
-            .mapInPandas(_links(percent), "a long, b long")
-        )
-
-    found = connected_components(confirmed(spark.read.parquet(f"{folder}/bundles")))
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    clusters = connected_components(candidates.select("a", "b"))
     if not large.isEmpty():
-        rest = nodes.join(large, "node", "left_semi").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rest = rest.select("node", "doc_id", "set_hash", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        rest = nodes.join(large, "node", "left_semi").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        rest = rest.select("node", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
         pair = ["node", "first", "second"]
         (
             _pairs_of_blocks(_branched(rest, f"{folder}/branches", whole), block)
             .repartition(*pair).sortWithinPartitions(*pair)
-            .mapInPandas(_bundles_apart(percent / 100 - MARGIN), "bundle long, doc_id long, set_hash long")
+            .mapInPandas(_candidates_apart(percent / 100 - MARGIN), "a long, b long, weight long")
             .distinct()
             .write.parquet(f"{folder}/apart")
         )
-        apart = spark.read.parquet(f"{folder}/apart")
+        apart = spark.read.parquet(f"{folder}/apart").select("a", "b")
         if not apart.isEmpty():
-            found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(apart)))
+            clusters = connected_components(clusters.select(F.col("node").alias("a"), F.col("component").alias("b")).union(apart))
+
+    # Each candidate is confirmed once, within its cluster, however many nodes it was found in.
+    weights = candidates.groupBy(F.col("a").alias("doc_id")).agg(F.sum("weight").alias("weight"))
+    placed = classes.select("doc_id", "set_hash", "n").join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    placed = placed.join(weights, "doc_id", "left").fillna({"weight": 0})
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    full = full_sets(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), size).dropDuplicates(["doc_id", "set_hash"])
+    placed.join(full, ["doc_id", "set_hash"]).select("cluster", "set_hash", "n", "weight", "grams").write.parquet(f"{folder}/product")
+    links = links_within(spark.read.parquet(f"{folder}/product"), percent, f"{folder}/near")
+    for end in ("a", "b"):
+        named = classes.select(F.col("set_hash").alias(end), F.col("doc_id").alias(f"doc_{end}"))
+        links = links.join(named, end)
+    found = connected_components(links.select("doc_a", "doc_b"))
     of_class = classes.select("set_hash", "n", F.col("doc_id").alias("__first"))
     of_class = of_class.join(found, of_class["__first"] == found["node"], "left").select(
         "set_hash", "n", F.coalesce("component", "__first").alias("__component")
