@@ -294,6 +294,38 @@ def test_page_text_under_headings_with_their_own_ids(spark):
     assert found == {i: f"Title {i}\nbody {i}" for i in range(8)}
 
 
+LAYOUTS = [
+    ("<div class='header'>menu</div><div class='content'><p>first {0}</p><p>second</p></div>", "first {0}\nsecond"),
+    ("<ul class='menu'><li>a</li></ul><div class='content'><h1>Title</h1><p>first {0}</p><ul><li>x<li>y</ul></div>", "Title\nfirst {0}\nx\ny"),
+    ("<article><h1>T</h1><p class='ad'>buy<p>real one</p><p>real {0}</article>", "T\nreal one\nreal {0}"),
+    ("<main><div class='sidebar'>s</div><div class='cookie'>c</div><p>text {0}</p></main><p>after</p>", "text {0}"),
+    ("<article><svg class='icon'/><p>kept {0}</p><div>open<p>end</article>", "kept {0}\nopen\nend"),
+    ("<p class='related-work'>earlier work {0}</p>", "earlier work {0}"),
+]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 8])
+def test_page_text_of_common_layouts(spark, copies):
+    """A page has the same text however many pages its host has."""
+    made, expected = [], {}
+    for n, (page, text) in enumerate(LAYOUTS):
+        for i in range(copies):
+            made.append((n * 10 + i, f"http://h{n}.example/{i}", page.format(i)))
+            expected[n * 10 + i] = text.format(i)
+    found = page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == expected
+
+
+def test_page_text_by_the_template_alone(spark):
+    """Pages without telling names: what every page says is the site's, the rest is the page's."""
+    page = "<div class='x1'><div>Home</div><div>About us</div></div><div class='x2'><h2>Story {0}</h2><div>It was {0}.</div></div><div>Terms</div>"
+    made = [(i, "http://a.example", page.format(i), "clash") for i in range(8)] + [(9, "http://b.example", "<div>Home</div><div>x</div>", "clash")]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string, text string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert found == {i: f"Story {i}\nIt was {i}." for i in range(8)} | {9: "Home\nx"}
+    assert page_text.extract_text(pages.limit(0)).isEmpty()
+
+
 def test_page_text_keeps_figures_and_headers_of_articles(spark):
     page = (
         "<html><body><div class='site-header'>menu</div><article><h2 class='section-header'>Part {0}</h2>"

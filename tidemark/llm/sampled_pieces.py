@@ -25,7 +25,7 @@ WORD = re.compile(r" ?\w{1,32}| ?[^\w ]{1,32}| ")
 #: Lattice edges a worker remembers.
 CACHED_EDGES = 8_000_000
 #: Words encoded at a time.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 START = -1
 
 
@@ -196,7 +196,7 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, sharpness: fl
             texts, start, size = batch["text"].tolist(), 0, 0
             for end, text in enumerate(texts, 1):
                 size += len(text or "")
-                if size < 4_000_000 and end < len(texts):
+                if size < 1_000_000 and end < len(texts):
                     continue
                 part = [t or "" for t in texts[start:end]]
                 ids = encode_texts(known, part, [row_seed(str(k), seed) for k in batch["key"][start:end]])

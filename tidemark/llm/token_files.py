@@ -152,7 +152,9 @@ class TextEncoder:
             and not said.get("padding")
             and not (said.get("model") or {}).get("dropout")
         )
+        # Chunks met since the last change of generation, and those of the one before.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -165,9 +167,12 @@ class TextEncoder:
         try:
             return b"".join(map(self.known.__getitem__, chunks))
         except KeyError:
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-            new = list(set(chunks).difference(self.known))
+            if len(self.known) > CACHED_CHUNKS // 2:
+                self.older, self.known = self.known, {}
+            missing = set(chunks).difference(self.known)
+            again = missing.intersection(self.older)
+            self.known.update((c, self.older[c]) for c in again)
+            new = list(missing.difference(again))
             self.known.update(zip(new, self._whole(new), strict=True))
             return b"".join(map(self.known.__getitem__, chunks))
 
