@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.shingles import full_sets, in_parts, set_hashes, shingle_sets
 from tidemark.operators.components import connected_components
 
-#: N-grams in a row block, and columns multiplied at a time.
-BLOCK_GRAMS, COLUMNS = 250_000, 8192
+#: N-grams and rows in a row block, and columns multiplied at a time.
+BLOCK_GRAMS, BLOCK_ROWS, COLUMNS = 250_000, 1024, 4096
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -172,7 +172,8 @@ def _near_centre(percent: int):
 
 def _tiles(rows: DataFrame) -> DataFrame:
     """Each row once per tile of its cluster: all tiles but those between rows near the centre."""
-    blocks_of = lambda chosen: F.coalesce(F.ceil(F.sum(F.when(chosen, F.col("n"))) / BLOCK_GRAMS), F.lit(0)).cast("int")
+    share = F.greatest(F.col("n") / BLOCK_GRAMS, F.lit(1 / BLOCK_ROWS))
+    blocks_of = lambda chosen: F.coalesce(F.ceil(F.sum(F.when(chosen, share))), F.lit(0)).cast("int")
     sizes = rows.groupBy("cluster").agg(blocks_of(~F.col("near")).alias("apart"), blocks_of(F.col("near")).alias("joined"))
     row = F.xxhash64("set_hash")
     placed = rows.join(sizes.filter("apart > 0"), "cluster").withColumn(
@@ -190,8 +191,8 @@ def links_within(product: DataFrame, percent: int, folder: str) -> DataFrame:
     its sorted n-grams ``grams``, and a ``weight`` that is large for central
     sets. A written table, as it is read several times.
     """
-    large = product.groupBy("cluster").agg(F.sum("n").alias("size"), F.max(F.struct("weight", "set_hash"))["set_hash"].alias("centre_hash"))
-    large = large.filter(F.col("size") > BLOCK_GRAMS).drop("size")
+    large = product.groupBy("cluster").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("rows"), F.max(F.struct("weight", "set_hash"))["set_hash"].alias("centre_hash"))
+    large = large.filter((F.col("size") > BLOCK_GRAMS) | (F.col("rows") > BLOCK_ROWS)).drop("size", "rows")
     centres = product.withColumnsRenamed({"set_hash": "centre_hash", "grams": "centre"}).join(large, ["cluster", "centre_hash"]).select("cluster", "centre_hash", "centre")
     compared = product.join(centres, "cluster").select("cluster", "set_hash", "grams", "centre")
     compared.mapInPandas(_near_centre(percent), "cluster long, set_hash long, near boolean").write.parquet(folder)
