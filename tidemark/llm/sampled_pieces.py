@@ -1,15 +1,16 @@
 """Sampled SentencePiece segmentations that can be drawn again and decoded exactly.
 
-Every way to spell a word with the model's pieces is a path through a lattice.
+Every way to spell a text with the model's pieces is a path through a lattice.
 Forward filtering sums the weights of all paths to each position; sampling
-backwards from the end then draws a path with the right probability. The
-random numbers depend only on the row's key and the place in its text, so the
-same row gives the same ids wherever and however often it is encoded.
+backwards from the end then draws a path with the right probability. Texts are
+cut wherever no piece can reach across, which changes no probability and lets
+equal words share a lattice. The random numbers depend only on the row's key
+and the place in its text, so the same row gives the same ids wherever and
+however often it is encoded.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -20,15 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: A word or a run of signs, with the space before it. Longer ones are cut, which bounds the lattice.
-WORD = re.compile(r" ?\w{1,32}| ?[^\w ]{1,32}| ")
 #: Lattice edges a worker remembers.
 CACHED_EDGES = 8_000_000
 #: Words encoded at a time.
 WORDS_AT_ONCE = 200_000
+#: New words whose lattices are built at a time.
+NEW_AT_ONCE = 20_000
 START = -1
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 class PieceLattices:
     """The lattices of all words seen so far, in flat arrays.
 
@@ -41,7 +46,7 @@ class PieceLattices:
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
-        self.pieces, self.text_of, self.byte_ids = {}, [], {}
+        pieces, self.text_of, self.byte_ids = {}, [], {}
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
@@ -50,14 +55,35 @@ class PieceLattices:
             elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
                 self.text_of.append(b"")
             else:
-                # Merge ranks stand in for frequencies, which fall about as one over the rank.
-                self.pieces[piece.replace(SPACE, " ")] = (i, (2.0 - sp.get_score(i)) ** -sharpness)
+                pieces[piece.replace(SPACE, " ")] = i
                 self.text_of.append(piece.replace(SPACE, " ").encode())
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs byte pieces to spell any text")
-        for piece in list(self.pieces):
-            for end in range(1, len(piece)):
-                self.pieces.setdefault(piece[:end], ())  # only the beginning of a piece
+        chars = sorted({c for piece in pieces for c in piece})
+        if not pieces.keys() >= set(chars):
+            raise ValueError("every character of a piece must be a piece too")
+        # Merge ranks stand in for frequencies, which fall about as one over the rank.
+        self.weight = np.array([(2.0 - min(sp.get_score(i), 0.0)) ** -sharpness for i in range(sp.get_piece_size())])
+
+        #: Characters numbered from 1; 0 has no piece.
+        self.char = np.zeros(0x110000, np.int64)
+        self.char[code_points("".join(chars))] = np.arange(1, len(chars) + 1)
+        #: Characters that stand side by side in a piece, and so may not be cut apart.
+        self.joined = np.zeros((len(chars) + 1, len(chars) + 1), bool)
+        for piece in pieces:
+            inside = self.char[code_points(piece)]
+            self.joined[inside[:-1], inside[1:]] = True
+        # Beginnings of pieces are numbered; a step leads from one, by a character, to a longer one.
+        begun = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                begun.setdefault(piece[:end], len(begun))
+        self.width = len(chars) + 1
+        longer = list(begun)[1:]
+        steps = np.array([begun[x[:-1]] for x in longer]) * self.width + self.char[code_points("".join(x[-1] for x in longer))]
+        order = np.argsort(steps)
+        self.steps, self.leads_to = steps[order], order + 1
+        self.whole = np.array([pieces.get(x, -1) for x in begun], np.int32)
         self.forget()
 
     def forget(self) -> None:
@@ -65,46 +91,93 @@ class PieceLattices:
         self.nodes = 0
         self.reach, self.piece, self.before = array("d"), array("i"), array("i")
 
-    def add(self, word: str) -> int:
-        """Filter forwards through a word; the number of its last node."""
-        get, reach, size = self.pieces.get, self.reach, len(word)
-        incoming: list[list[tuple[float, int, int]]] = [[] for _ in range(size + 1)]
-        node, weight = START, 1.0
-        for at in range(size):
-            for end in range(at + 1, size + 1):
-                known = get(word[at:end])
-                if known is None:
-                    break
-                if known:
-                    incoming[end].append((weight * known[1], known[0], node))
-            if not get(word[at]):
-                # A character without a piece is spelt by its bytes, one after another.
-                *first, last = word[at].encode("utf-8", "surrogatepass")
-                before = node
-                for b in first:
-                    reach.append(self.nodes + 1.0)
-                    self.piece.append(self.byte_ids[b])
-                    self.before.append(before)
-                    before, self.nodes = self.nodes, self.nodes + 1
-                incoming[at + 1].append((weight * 1e-6, self.byte_ids[last], before))
-            edges, node, weight = incoming[at + 1], self.nodes, 0.0
-            for edge in edges:
-                weight += edge[0]
-            reached = 0.0
-            for share, piece, before in edges:
-                reached += share
-                reach.append(node + reached / weight)
-                self.piece.append(piece)
-                self.before.append(before)
-            self.nodes += 1
-        return node
+    def cut(self, text: str) -> list[str]:
+        """The text's words: its shortest parts that no piece reaches across."""
+        chars = self.char[code_points(text)]
+        cuts = (np.flatnonzero(~self.joined[chars[:-1], chars[1:]]) + 1).tolist()
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)] if text else []
+
+    def _append(self, reach: np.ndarray, piece: np.ndarray, before: np.ndarray) -> None:
+        self.reach.frombytes(reach.astype(np.float64).tobytes())
+        self.piece.frombytes(piece.astype(np.int32).tobytes())
+        self.before.frombytes(before.astype(np.int32).tobytes())
+
+    def _add_bytes(self, char: str) -> None:
+        """A character without a piece is spelt by its bytes, one after another."""
+        ids = np.array([self.byte_ids[b] for b in char.encode("utf-8", "surrogatepass")])
+        nodes = self.nodes + np.arange(len(ids))
+        self._append(nodes + 1.0, ids, np.append(START, nodes[:-1]))
+        self.nodes += len(ids)
+        self.ends[char] = self.nodes - 1
+
+    def _edges(self, chars: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each possible piece starts, its length and its id. ``last`` is the end of a character's word."""
+        at, begun, length = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
+        found = []
+        while len(at):
+            step = begun * self.width + chars[at + length]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[place] == step
+            at, begun, length = at[known], self.leads_to[place[known]], length + 1
+            piece = self.whole[begun]
+            whole = piece >= 0
+            found.append((at[whole], np.full(int(whole.sum()), length), piece[whole]))
+            more = at + length < last[at]
+            at, begun = at[more], begun[more]
+        start, size, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        return start, size, piece
+
+    def add(self, words: list[str]) -> None:
+        """Filter forwards through words that ``cut`` has made, all at once."""
+        chars = self.char[code_points("".join(words))]
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        last = np.cumsum(size)
+        # Nodes stand behind characters and are numbered by their place in the word first.
+        place = np.arange(len(chars)) - np.repeat(last - size, size)
+        order = np.argsort(place, kind="stable")
+        node = np.empty(len(chars), np.int64)
+        node[order] = np.arange(len(chars))
+        start, length, piece = self._edges(chars, np.repeat(last, size))
+        to = node[start + length - 1]
+        by_node = np.argsort(to, kind="stable")
+        start, piece, to = start[by_node], piece[by_node], to[by_node]
+        before = np.where(place[start] == 0, START, node[start - 1])
+
+        # Sums are kept as fractions and powers of two, as those of long words are tiny.
+        first = np.searchsorted(to, np.arange(len(chars) + 1))
+        fraction, power = np.ones(len(chars) + 1), np.zeros(len(chars) + 1, np.int64)  # START is the last one
+        previous = np.where(place[order] == 0, START, node[order - 1])
+        share = self.weight[piece]
+        levels = np.searchsorted(place[order], np.arange(int(size.max()) + 1)).tolist()
+        for a, b in zip(levels, levels[1:], strict=False):
+            edges = slice(first[a], first[b])
+            source, scale = before[edges], power[previous[a:b]]
+            share[edges] = np.ldexp(share[edges] * fraction[source], power[source] - scale[to[edges] - a])
+            fraction[a:b], grown = np.frexp(np.add.reduceat(share[edges], first[a:b] - first[a]))
+            power[a:b] = scale + grown
+        total = np.add.reduceat(share, first[:-1])
+        rank = np.arange(len(to)) - first[to]
+        for r in range(1, int(rank.max()) + 1):
+            later = np.flatnonzero(rank == r)
+            share[later] += share[later - 1]
+        reach = np.minimum(share / total[to], 1.0)
+        reach[first[1:] - 1] = 1.0
+        self._append(self.nodes + to + reach, piece, np.where(before == START, START, before + self.nodes))
+        self.ends.update(zip(words, (self.nodes + node[last - 1]).tolist(), strict=True))
+        self.nodes += len(chars)
 
     def sample(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words one after another, and the number of each word's."""
         if len(self.piece) > CACHED_EDGES:
             self.forget()
-        new = set(words).difference(self.ends)
-        self.ends.update((w, self.add(w)) for w in new)
+        new = []
+        for word in set(words).difference(self.ends):
+            if len(word) == 1 and not self.char[ord(word)]:
+                self._add_bytes(word)
+            else:
+                new.append(word)
+        for i in range(0, len(new), NEW_AT_ONCE):
+            self.add(new[i : i + NEW_AT_ONCE])
         if not words:
             return np.empty(0, np.int32), np.empty(0, np.int32)
         node = np.fromiter(map(self.ends.__getitem__, words), np.int32, len(words))
@@ -126,7 +199,8 @@ class PieceLattices:
         return ids, counts
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
+        """The text of ids, without the space that every text is given in front."""
+        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def uniform(x: np.ndarray) -> np.ndarray:
@@ -155,7 +229,7 @@ def lattices(model: bytes, sharpness: float) -> PieceLattices:
 
 
 def encode_texts(known: PieceLattices, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
-    """Sampled piece ids of each text."""
+    """Sampled piece ids of each text, with a space before it as the model's own encoder puts one."""
     out: list[np.ndarray] = []
     words: list[str] = []
     sizes: list[int] = []
@@ -170,7 +244,7 @@ def encode_texts(known: PieceLattices, texts: list[str], seeds: list[int]) -> li
         sizes.clear()
 
     for text in texts:
-        found = WORD.findall(text)
+        found = known.cut(" " + text if text else "")
         words += found
         sizes.append(len(found))
         if len(words) >= WORDS_AT_ONCE:
