@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import columns
 from tidemark.operators import relational
-from tidemark.plans import board, cycles, loggers, positions, quality, reachability, refresh, sites, trend
+from tidemark.plans import board, cycles, loggers, positions, quality, reachability, refresh, sites, trend, trips
 from tidemark.plans import current as cur
 from tidemark.plans.current import REPORT_AS_OF
 from tidemark.sources import readers, sinks
@@ -342,6 +342,15 @@ def stray_positions(spark: SparkSession, base_dir: str, limit_km: float = 5.0) -
     return positions.stray_positions(_moorings(spark, base_dir), limit_km)
 
 
+def retrieval_trips(
+    spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, horizon_days: float = 28.0, reach_km: float = 25.0
+) -> DataFrame:
+    """Moorings due for retrieval, with neighbours on one trip."""
+    joined = _moorings(spark, base_dir)
+    opened = cycles.deployment_cycles(cycles.mooring_visits(joined))
+    return trips.retrieval_trips(trips.due_moorings(opened, joined, as_of, horizon_days), reach_km)
+
+
 # ------------------------------------------------------------- quality and audit
 
 
