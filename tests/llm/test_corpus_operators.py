@@ -107,7 +107,7 @@ def test_repeated_passages(docs, rows, nothing, tmp_path):
     found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "a"))
     assert Counter(map(tuple, found.collect())) == expected
     assert repeated_passages.remove_repeated_passages(nothing, str(tmp_path / "b")).count() == 0
-    found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "c"), frequent=4)
+    found = repeated_passages.remove_repeated_passages(docs, str(tmp_path / "c"), crowd=4)
     assert Counter(map(tuple, found.collect())) == expected
 
 
@@ -129,36 +129,49 @@ def test_earlier_text(docs, rows, nothing, tmp_path):
         expected[i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), rest] += 1
     found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "a")).drop("others")
     assert Counter(map(tuple, found.collect())) == expected
-    found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "d"), frequent=4).drop("others")
+    found = suffix_merge.remove_earlier_text(docs, str(tmp_path / "d"), crowd=4).drop("others")
     assert Counter(map(tuple, found.collect())) == expected
     whole = suffix_merge.without_earlier_text(docs, str(tmp_path / "b"))
     assert whole.columns == docs.columns and whole.filter("row = 'clash'").count() == len(rows)
     assert suffix_merge.without_earlier_text(nothing, str(tmp_path / "c")).count() == 0
 
 
-def test_pieces_around_a_frequent_phrase_spread_over_buckets():
-    def pack_of(texts: list[str]) -> packs.Pack:
-        data = [t.encode() + b"\n" for t in texts]
-        return packs.Pack(0, np.arange(len(data)), np.cumsum([len(d) for d in data]), np.frombuffer(b"".join(data), np.uint8), [])
+def pack_of(texts: list[str]) -> packs.Pack:
+    data = [t.encode() + b"\n" for t in texts]
+    return packs.Pack(0, np.arange(len(data)), np.cumsum([len(d) for d in data]), np.frombuffer(b"".join(data), np.uint8), [])
+
 
+def test_pieces_around_a_frequent_phrase_spread_over_buckets():
     rng = random.Random(9)
-    phrases = [f"phrase{i:05} stands in texts" for i in range(3000)]
+    phrases = [f"phrase{i:05} stands in very many texts" for i in range(3000)]
     some = lambda: " ".join(f"{rng.getrandbits(40):x}" for _ in range(34))
-    for module, length in ((repeated_passages, 35), (suffix_merge, 50)):
+    passages = lambda pack, places: repeated_passages.super_kmers(pack, 1000, 35, places)[0]
+    suffixes = lambda pack, places: suffix_merge.sorted_runs(pack, 1000, 50, places)[0]
+    minimisers = lambda pack: repeated_passages.minimiser_keys(pack, 1000, 35)[0]
+    anchors = lambda pack: suffix_merge.anchor_keys(pack, 1000, 50)[0]
+    smallest = {
+        minimisers: lambda p: repeated_passages.find_minimisers(repeated_passages.split_words(p.data, p.ends), 6).grams.min(),
+        anchors: lambda p: suffix_merge.find_anchors(p, 24).key.min(),
+    }
+    for keys, pieces, parts in ((minimisers, passages, 4), (anchors, suffixes, 7)):
         # The phrase whose hash is smallest is chosen in almost every window.
-        hashes = [module.pack_grams(pack_of([p]), length).min() for p in phrases]
-        pack = pack_of([f"{some()} {phrases[int(np.argmin(hashes))]} {some()}" for _ in range(400)])
-        grams, times = np.unique(module.pack_grams(pack, length), return_counts=True)
+        phrase = phrases[int(np.argmin([smallest[keys](pack_of([p])) for p in phrases]))]
+        pack = pack_of([f"{some()} {phrase} {some()}" for _ in range(420)])
         most = []
-        for frequent in (grams[:0], grams[times >= 400]):
-            if module is repeated_passages:
-                runs, _ = module.super_kmers(pack, 1000, length, frequent)
-                most.append(max(len(packs.unsqueeze(data, 4)[0]) // 4 for _, data in runs))
-            else:
-                most.append(np.unique(module.find_anchors(pack, length, frequent).key, return_counts=True)[1].max())
+        for crowd in (1000, 10):
+            answers = [ranges for b, data in keys(pack) for _, ranges in packs.shared_keys([(0, data)], crowd)]
+            most.append(max(len(packs.unsqueeze(data, parts)[0]) // 4 for _, data in pieces(pack, np.concatenate(answers))))
         assert most[0] >= 400 and most[1] < 40
 
 
+def test_what_a_pack_tells_of_its_keys_does_not_depend_on_other_packs():
+    pack = pack_of([t or "" for _, t in made_up_texts()])
+    for keys, length in ((repeated_passages.minimiser_keys, 35), (suffix_merge.anchor_keys, 50)):
+        told = [sum(len(packs.unsqueeze(data, 3)[2]) // 4 for _, data in keys(pack, buckets, length)[0]) for buckets in (1, 50, 100_000)]
+        # About two keys for each stretch of windows, however many buckets there are.
+        assert told[0] == told[1] == told[2] < len(pack.data) / 8
+
+
 def test_loser_tree_merges_in_order():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(n)) for n in (0, 5, 40, 1, 17)]

@@ -5,8 +5,10 @@ step is vector arithmetic over a pack and Spark shuffles few, large rows. A
 pack is cut into pieces that go to buckets by content; each bucket finds
 repeated content among its pieces and answers every pack with the ranges to
 remove. A pack sends equal pieces once, so no bucket gets more of a common
-passage than there are packs. N-grams that are frequent in many surroundings
-are found first, so that pieces are not all keyed by them.
+passage than there are packs. Packs first tell the buckets only the keys of
+their pieces. The buckets answer which keys other pieces have too, as no other
+piece needs to be sent, and which keys are crowded, as their pieces have to be
+keyed more finely.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 PACK_BYTES = 3_000_000
 #: Text whose pieces share a bucket, on average.
 BUCKET_BYTES = 12_000_000
-#: Occurrences from which an n-gram is too frequent to be a key for all the pieces around it.
-FREQUENT = 50_000
+#: Different pieces that may share a key; the windows of more are keyed by all their content.
+CROWD = 50_000
 PACK_FIELDS = "pack long, n_bytes long, doc_ids array<bigint>, lengths array<bigint>, data binary, others array<string>"
 RUN_FIELDS = "bucket int, pack long, data binary"
 ANSWER_FIELDS = "pack long, ranges binary"
@@ -70,11 +72,6 @@ def window_minima(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(reach[: len(x) - width + 1], reach[width - step : len(x) - step + 1])
 
 
-def among(x: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values of ``x`` are in the sorted array ``known``."""
-    return known[np.minimum(np.searchsorted(known, x), len(known) - 1)] == x if len(known) else np.zeros(len(x), bool)
-
-
 def stretches(at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first of each run of consecutive positions with one key, and the runs' lengths."""
     if not len(at):
@@ -147,21 +144,6 @@ def bucket_count(packs: DataFrame) -> int:
     return max(1, -(-(packs.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES))
 
 
-def frequent_grams(packs: DataFrame, grams: Callable[[Pack], np.ndarray], least: int = FREQUENT) -> np.ndarray:
-    """Sorted hashes of the n-grams that occur about ``least`` times or more in all packs."""
-    # What packs leave out as too rare adds up to a quarter of ``least`` at most.
-    rare = least // (4 * max(1, packs.count()))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                found, times = np.unique(grams(Pack.of(row)), return_counts=True)
-                yield pd.DataFrame({"gram": found[times > rare].view(np.int64), "n": times[times > rare]})
-
-    counts = packs.select(*PACK_COLUMNS).mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return np.sort(np.array([r["gram"] for r in counts.filter(F.col("n") >= least).select("gram").collect()], np.int64).view(np.uint64))
-
-
 Runs = Iterator[tuple[int, bytes]]
 Answers = Iterator[tuple[int, np.ndarray]]
 PACK_COLUMNS = ("pack", "doc_ids", "lengths", "data")
@@ -230,6 +212,60 @@ def covered(ranges: np.ndarray, window: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order of bucket and key, where each bucket starts, and the place of each ``key`` in that order."""
+    distinct, which = np.unique(key, return_inverse=True)
+    bucket = distinct % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)), place[which]
+
+
+def key_runs(key: np.ndarray, content: np.ndarray, buckets: int) -> Runs:
+    """A pack's distinct keys by bucket, as differences, and how many different pieces have each.
+
+    ``key`` and ``content`` have the key and the hash of each piece.
+    """
+    keys, cuts, place = by_bucket(key, buckets)
+    _, one = np.unique(content, return_index=True)
+    pieces = np.bincount(place[one], minlength=len(keys)).astype(np.uint32)
+    for b in np.flatnonzero(np.diff(cuts)):
+        mine = slice(cuts[b], cuts[b + 1])
+        steps = np.diff(keys[mine], prepend=np.uint64(0))
+        yield int(b), squeeze(np.array([cuts[b]], np.int64), np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), pieces[mine])
+
+
+def shared_keys(runs: list[tuple[int, bytes]], crowd: int) -> Answers:
+    """Places, among each pack's keys, of those that several pieces have.
+
+    A range of keys with more than ``crowd`` pieces has its start as ``-1 - start``.
+    """
+    firsts, keys, pieces = [], [], []
+    for _, data in runs:
+        first, steps, counts = unsqueeze(data, 3)
+        firsts.append(int(np.frombuffer(first, np.int64)[0]))
+        keys.append(np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]))
+        pieces.append(np.frombuffer(counts, np.uint32))
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total, done = np.bincount(which, weights=np.concatenate(pieces))[which], 0
+    for (pack, _), place, key in zip(runs, firsts, keys, strict=True):
+        mine = total[done : done + len(key)]
+        done += len(key)
+        at = np.flatnonzero(mine > 1)
+        if len(at):
+            crowded = mine[at] > crowd
+            first, n = stretches(at, crowded)
+            start = at[first] + place
+            yield pack, np.stack([np.where(crowded[first], -1 - start, start), n], axis=1)
+
+
+def read_places(ranges: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a pack's ``size`` keys are shared, and which are crowded, by the answers of ``shared_keys``."""
+    crowded = ranges[:, 0] < 0
+    ranges = np.stack([np.where(crowded, -1 - ranges[:, 0], ranges[:, 0]), ranges[:, 1]], axis=1)
+    return covered(ranges, 1, size), covered(ranges[crowded], 1, size)
+
 
 def ids_column(pack: Pack) -> pd.arrays.IntegerArray:
     """A pack's document ids for output, missing ones as NULL."""

@@ -3,8 +3,9 @@
 Consecutive word windows mostly share their minimiser, the smallest hash among
 their short word n-grams. Such windows form a super-k-mer and travel to the
 minimiser's bucket as one string, instead of one string each. All copies of a
-window meet there, where sorting counts them. Frequent n-grams are minimisers
-of no window: another n-gram serves, or all words of the window.
+window meet there, where sorting counts them. A string whose minimiser no other
+string has stays at home. Windows around a minimiser that very many strings
+have go to buckets by all their words instead.
 """
 
 from __future__ import annotations
@@ -20,9 +21,7 @@ from tidemark.llm import packs
 from tidemark.llm.packs import BYTE_VALUES, Answers, Pack, Runs, running_hash, span_hash, squeeze, unsqueeze
 
 #: Words in the n-grams of which a window's minimiser is chosen.
-GRAM = 4
-#: Stands for frequent n-grams when the smallest is chosen.
-LAST = np.uint64(2**64 - 1)
+GRAM = 6
 RESULT_FIELDS = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -59,41 +58,68 @@ def _word_hashes(words: Words, table: int) -> np.ndarray:
     return span_hash(running_hash(BYTE_VALUES[table][words.text]), words.start, words.end)
 
 
-def _word_grams(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray]:
+class Minimisers(NamedTuple):
+    """Windows of a pack by first word, the smallest n-gram hash in each, and all n-gram hashes."""
+
+    at: np.ndarray
+    least: np.ndarray
+    grams: np.ndarray
+    running: np.ndarray
+
+    def content(self, first: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the strings of ``n`` windows from the windows ``first`` on."""
+        return span_hash(self.running, self.at[first], self.at[first] + n + length - 1)
+
+
+def find_minimisers(words: Words, length: int) -> Minimisers:
+    at, gram = _windows(words, length), min(GRAM, length)
     running = running_hash(_word_hashes(words, 0))
-    return running, span_hash(running, slice(0, max(0, len(words.start) - gram + 1)), slice(gram, None))
+    grams = span_hash(running, slice(0, max(0, len(words.start) - gram + 1)), slice(gram, None))
+    return Minimisers(at, packs.window_minima(grams, length - gram + 1)[at], grams, running)
+
 
+def _key(least: np.ndarray) -> np.ndarray:
+    return least >> np.uint64(16)
 
-def pack_grams(pack: Pack, length: int) -> np.ndarray:
-    """Hashes of all n-grams that can be minimisers."""
-    return _word_grams(split_words(pack.data, pack.ends), min(GRAM, length))[1]
 
+def minimiser_keys(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
+    """The keys of a pack's super-k-mers by bucket."""
+    found = find_minimisers(split_words(pack.data, pack.ends), length)
+    first, n = packs.stretches(found.at, found.least)
+    return packs.key_runs(_key(found.least[first]), found.content(first, n, length), buckets), np.empty((0, 2), np.int64)
 
-def super_kmers(pack: Pack, buckets: int, length: int, frequent: np.ndarray) -> tuple[Runs, np.ndarray]:
-    """A pack's distinct super-k-mers by bucket, and the ranges of those it holds twice."""
+
+def super_kmers(pack: Pack, buckets: int, length: int, places: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """A pack's distinct super-k-mers by bucket, and the ranges of those it holds twice.
+
+    ``places`` tells which keys are shared and which are crowded.
+    """
     words = split_words(pack.data, pack.ends)
-    at = _windows(words, length)
+    found = find_minimisers(words, length)
+    at, least, grams, gram = found.at, found.least, found.grams, min(GRAM, length)
     if not len(at):
         return iter(()), np.empty((0, 2), np.int64)
-    gram = min(GRAM, length)
-    running, grams = _word_grams(words, gram)
-    least = packs.window_minima(np.where(packs.among(grams, frequent), LAST, grams), length - gram + 1)[at]
-    whole = at[least == LAST]
-    least[least == LAST] = span_hash(running, whole, whole + length)
     first, n = packs.stretches(at, least)
-    start, least = at[first], least[first]
-    whole = span_hash(running, start, start + n + length - 1)
+    keys, _, place = packs.by_bucket(_key(least[first]), buckets)
+    shared, crowded = (np.repeat(x[place], n) for x in packs.read_places(places, len(keys)))
+    if crowded.any():
+        alone = np.flatnonzero(crowded)
+        least[alone] = found.content(alone, np.ones(len(alone), np.int64), length)
+        first, n = packs.stretches(at, least)
+    start, least, shared = at[first], least[first], shared[first]
+    whole = found.content(first, n, length)
     _, one, which, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
     again = times[which] > 1
     known = np.stack([start[again], n[again]], axis=1)
     # Only a string with its minimiser in two places can hold a window twice by itself.
     spans = n + length - gram
     offsets = np.cumsum(spans) - spans
-    places = np.arange(int(spans.sum())) + np.repeat(start - offsets, spans)
-    alone = np.add.reduceat(grams[places] == np.repeat(least, spans), offsets, dtype=np.int64) == 1
+    inside = np.arange(int(spans.sum())) + np.repeat(start - offsets, spans)
+    alone = (np.add.reduceat(grams[inside] == np.repeat(least, spans), offsets, dtype=np.int64) == 1) | (n == 1)
+    one = one[shared[one] | ~alone[one]]
 
     def runs() -> Runs:
-        bucket = least[one] % np.uint64(buckets)
+        bucket = _key(least[one]) % np.uint64(buckets)
         order = one[np.argsort(bucket, kind="stable")]
         cuts = np.searchsorted(np.sort(bucket), np.arange(buckets + 1, dtype=np.uint64))
         text = words.text.tobytes()
@@ -157,7 +183,7 @@ def _keep_rest(pack: Pack, ranges: np.ndarray, length: int) -> tuple[np.ndarray,
     return np.diff(first), removed, [text[a : max(a, b - 1)] for a, b in zip(bytes_kept.tolist(), bytes_kept[1:].tolist(), strict=False)]
 
 
-def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, digest: bool = False, frequent: int = packs.FREQUENT) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, digest: bool = False, crowd: int = packs.CROWD) -> DataFrame:
     """Documents without any word that a repeated window of ``length`` words covers.
 
     A window is repeated if its words also start anywhere else, in the same
@@ -165,8 +191,9 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
     as they are given. Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_removed`` and the ``kept`` words joined by spaces (with ``digest``,
     their SHA-256). A NULL text has no words, and a row that repeats another
-    repeats its windows. N-grams with ``frequent`` occurrences are no
-    minimisers. Packs are written to the new ``folder``.
+    repeats its windows. Where more than ``crowd`` different strings share a
+    minimiser, their windows are spread by all their words. Packs are written
+    to the new ``folder``.
     """
 
     def result(pack: Pack, ranges: np.ndarray) -> pd.DataFrame:
@@ -179,6 +206,11 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 35, dig
         })
 
     packed = packs.write_packs(docs, folder)
-    known = packs.frequent_grams(packed, lambda pack: pack_grams(pack, length), frequent)
-    answers = packs.ask(packed, lambda pack, buckets, _: super_kmers(pack, buckets, length, known), lambda runs: count_windows(runs, length))
+    shared = packs.ask(packed, lambda pack, buckets, _: minimiser_keys(pack, buckets, length), lambda runs: packs.shared_keys(runs, crowd))
+    answers = packs.ask(
+        packed,
+        lambda pack, buckets, places: super_kmers(pack, buckets, length, places),
+        lambda runs: count_windows(runs, length),
+        before=shared,
+    )
     return packs.finish(packed, answers, result, RESULT_FIELDS)

@@ -8,10 +8,11 @@ prefixes of neighbours in the merged order then say which byte windows are
 equal.
 
 Packs first compare the hashes of their anchors, and send only suffixes whose
-beginning stands elsewhere too. An anchor is the place of the smallest n-gram hash in a window. Equal windows
-have it at the same place, so suffixes at anchors, with the few bytes before
-them, stand for the suffixes at all positions. A frequent n-gram is an anchor
-only where a window has no other, and is then keyed by the whole window.
+beginning stands elsewhere too. An anchor is the place of the smallest n-gram
+hash in a window. Equal windows have it at the same place, so suffixes at
+anchors, with the few bytes before them, stand for the suffixes at all
+positions. Where very many different suffixes begin alike, their windows go to
+buckets one by one, by all their bytes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tidemark.llm import packs
 from tidemark.llm.packs import BYTE_VALUES, Answers, Pack, Runs, running_hash, span_hash, squeeze, unsqueeze
 
 #: Bytes in the n-grams of which anchors are chosen.
-GRAM = 16
+GRAM = 24
 RESULT_FIELDS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string, others string"
 
 
@@ -116,87 +117,54 @@ class Anchors(NamedTuple):
     running: np.ndarray
 
 
-def _byte_grams(running: np.ndarray, gram: int) -> np.ndarray:
-    return span_hash(running, slice(0, max(0, len(running) - gram)), slice(gram, None))
-
-
-def pack_grams(pack: Pack, length: int) -> np.ndarray:
-    """Hashes of all n-grams that can be anchors."""
-    return _byte_grams(running_hash(BYTE_VALUES[0][pack.data]), min(GRAM, length))
-
-
-def find_anchors(pack: Pack, length: int, frequent: np.ndarray) -> Anchors:
+def find_anchors(pack: Pack, length: int) -> Anchors:
     data, gram = pack.data, min(GRAM, length)
     last = np.repeat(pack.ends - 1, np.diff(pack.ends, prepend=0))
     at = np.flatnonzero(np.arange(len(data)) + length <= last)
     running = running_hash(BYTE_VALUES[0][data])
     if not len(at):
         return Anchors(at, at, at, at.astype(np.uint64), running)
-    grams = _byte_grams(running, gram)
-    often = packs.among(grams, frequent)
+    grams = span_hash(running, slice(0, len(running) - gram), slice(gram, None))
     place = np.arange(len(grams), dtype=np.uint64)
-    least = packs.window_minima((np.where(often, np.uint64(2**64 - 1), grams) >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
+    least = packs.window_minima((grams >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
     first, n = packs.stretches(at, least)
     anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    start, key = at[first], grams[anchor]
-    whole = start[often[anchor]]
-    key[often[anchor]] = span_hash(running, whole, whole + length)
-    return Anchors(start, n, anchor, key >> np.uint64(16), running)
+    return Anchors(at[first], n, anchor, grams[anchor] >> np.uint64(16), running)
 
 
-def _by_bucket(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order of bucket and key, and where each bucket starts."""
-    key = np.unique(key)
-    bucket = key % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    return key[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+def single_windows(found: Anchors, chosen: np.ndarray, length: int) -> Anchors:
+    """The same windows, the ``chosen`` stretches cut into single windows that are keyed by all their bytes."""
+    times = np.where(chosen, found.n, 1)
+    row = np.repeat(np.arange(len(times)), times)
+    start = found.start[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    whole = span_hash(found.running, start, np.where(chosen[row], start + length, start)) >> np.uint64(16)
+    return Anchors(start, np.where(chosen, 1, found.n)[row], found.anchor[row], np.where(chosen[row], whole, found.key[row]), found.running)
 
 
-def anchor_keys(pack: Pack, buckets: int, length: int, frequent: np.ndarray) -> tuple[Runs, np.ndarray]:
-    """A pack's distinct anchor hashes by bucket, as differences."""
-    key, cuts = _by_bucket(find_anchors(pack, length, frequent).key, buckets)
+def anchor_keys(pack: Pack, buckets: int, length: int) -> tuple[Runs, np.ndarray]:
+    """A pack's anchor hashes by bucket."""
+    found = find_anchors(pack, length)
+    content = span_hash(found.running, found.start, found.start + found.n + length - 1) if len(found.start) else found.key
+    return packs.key_runs(found.key, content, buckets), np.empty((0, 2), np.int64)
 
-    def runs() -> Runs:
-        for b in np.flatnonzero(np.diff(cuts)):
-            steps = np.diff(key[cuts[b] : cuts[b + 1]], prepend=np.uint64(0))
-            yield int(b), squeeze(np.array([cuts[b]], np.int64), np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
-
-    return runs(), np.empty((0, 2), np.int64)
 
-
-def shared_keys(runs: list[tuple[int, bytes]]) -> Answers:
-    """Places, among each pack's keys, of those that another pack has too."""
-    places, keys = [], []
-    for _, data in runs:
-        place, steps = unsqueeze(data, 2)
-        places.append(int(np.frombuffer(place, np.int64)[0]))
-        keys.append(np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]))
-    _, which, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared, done = times[which] > 1, 0
-    for (pack, _), place, key in zip(runs, places, keys, strict=True):
-        at = np.flatnonzero(shared[done : done + len(key)])
-        done += len(key)
-        if len(at):
-            first, n = packs.stretches(at, np.zeros(len(at)))
-            yield pack, np.stack([at[first] + place, n], axis=1)
-
-
-def sorted_runs(pack: Pack, buckets: int, length: int, frequent: np.ndarray, shared_places: np.ndarray) -> tuple[Runs, np.ndarray]:
+def sorted_runs(pack: Pack, buckets: int, length: int, places: np.ndarray) -> tuple[Runs, np.ndarray]:
     """A pack's anchored suffixes by bucket, and the windows its own earlier documents have.
 
-    Only anchors that another pack or place has too are sent.
+    Only anchors that another pack or place has too are sent; ``places`` tells
+    which keys are shared and which are crowded.
     """
     data, gram = pack.data, min(GRAM, length)
-    found = find_anchors(pack, length, frequent)
+    found = find_anchors(pack, length)
     if not len(found.start):
         return iter(()), np.empty((0, 2), np.int64)
-    ordered, _ = _by_bucket(found.key, buckets)
-    elsewhere = ordered[packs.covered(shared_places, 1, len(ordered))]
-    _, which, times = np.unique(found.key, return_inverse=True, return_counts=True)
-    pick = np.flatnonzero((times[which] > 1) | np.isin(found.key, elsewhere))
+    keys, _, place = packs.by_bucket(found.key, buckets)
+    shared, crowded = packs.read_places(places, len(keys))
+    pick = np.flatnonzero((np.bincount(place)[place] > 1) | shared[place])
     if not len(pick):
         return iter(()), np.empty((0, 2), np.int64)
-    start, n, anchor, key, running = *(x[pick] for x in found[:4]), found.running
+    picked = Anchors(*(x[pick] for x in found[:4]), found.running)
+    start, n, anchor, key, running = single_windows(picked, crowded[place[pick]], length) if crowded.any() else picked
     doc = pack.doc_ids[np.searchsorted(pack.ends, start, side="right")]
     whole = span_hash(running, start, start + n + length - 1)
     order = np.lexsort((doc, whole))
@@ -303,7 +271,7 @@ def windows_of_earlier(runs: list[tuple[int, bytes]], length: int) -> Answers:
         yield runs[i][0], ranges[by_run[cuts[i] : cuts[i + 1]]]
 
 
-def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest: bool = False, frequent: int = packs.FREQUENT) -> DataFrame:
+def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest: bool = False, crowd: int = packs.CROWD) -> DataFrame:
     """Documents without any byte that a window known from an earlier document covers.
 
     A window is ``length`` bytes of UTF-8 within one document; it goes if the
@@ -314,8 +282,8 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
     character cut in two is dropped whole) and ``others``, a string column
     passed on as it is. A NULL text is empty. Rows with
     one ``doc_id`` leave each other alone; a missing id counts as the largest.
-    N-grams with ``frequent`` occurrences are anchors only where a window has
-    no other. Packs are written to the new ``folder``.
+    Where more than ``crowd`` different suffixes begin alike, their windows are
+    spread by all their bytes. Packs are written to the new ``folder``.
     """
     if not GRAM < length < 256:
         raise ValueError(f"length must lie between {GRAM + 1} and 255")
@@ -338,11 +306,10 @@ def remove_earlier_text(docs: DataFrame, folder: str, length: int = 50, digest:
         })
 
     packed = packs.write_packs(docs, folder)
-    known = packs.frequent_grams(packed, lambda pack: pack_grams(pack, length), frequent)
-    shared = packs.ask(packed, lambda pack, buckets, _: anchor_keys(pack, buckets, length, known), shared_keys)
+    shared = packs.ask(packed, lambda pack, buckets, _: anchor_keys(pack, buckets, length), lambda runs: packs.shared_keys(runs, crowd))
     answers = packs.ask(
         packed,
-        lambda pack, buckets, places: sorted_runs(pack, buckets, length, known, places),
+        lambda pack, buckets, places: sorted_runs(pack, buckets, length, places),
         lambda runs: windows_of_earlier(runs, length),
         before=shared,
     )
