@@ -170,7 +170,8 @@ class TextEncoder:
             if len(self.known) > CACHED_CHUNKS // 2:
                 self.older, self.known = self.known, {}
             missing = set(chunks).difference(self.known)
-            again = missing.intersection(self.older)
+            # Looked up one by one, as an intersection would go through all remembered chunks.
+            again = {c for c in missing if c in self.older}
             self.known.update((c, self.older[c]) for c in again)
             new = list(missing.difference(again))
             self.known.update(zip(new, self._whole(new), strict=True))
