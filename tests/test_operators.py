@@ -96,3 +96,12 @@ def test_declared_schema_mismatch_fails(spark, tmp_path):
         read_declared(spark, path, SITE_LIST)
     with pytest.raises(SchemaMismatch):
         check_schema(spark.read.parquet(path).schema, SITE_LIST, "sites")
+
+
+def test_id_sets_find_rows_at_every_border(spark):
+    ids = [-32_769, -32_768, -1, 0, 1, 8, 32_767, 32_768, 32_769, 2**40, None]
+    rows = spark.createDataFrame([(i,) for i in range(-40_000, 40_000)] + [(2**40,), (2**40 + 1,), (None,)], "objectid long")
+    sets = R.id_sets(spark.createDataFrame([(i,) for i in ids], "objectid long"))
+    found = [r[0] for r in R.in_id_sets(rows, sets).collect()]
+    assert sorted(found, key=str) == sorted(ids, key=str)
+    assert R.in_id_sets(rows, sets, how="left_anti").count() == rows.count() - len(ids)

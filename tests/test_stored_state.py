@@ -93,6 +93,32 @@ def test_a_small_merge_writes_little(spark, tmp_path):
     assert stored_state.read_state(fam, store.snapshot()).count() == sum(first.written.values())
 
 
+def records_joined_whole(spark, monkeypatch, run):
+    """How many records the last join to visits within ``run`` takes in."""
+    joined, calls = cur.joined_records, []
+    monkeypatch.setattr(cur, "joined_records", lambda f, r, v, *a, **k: calls.append(r) or joined(f, r, v, *a, **k))
+    run()
+    return calls[-1].count()
+
+
+def test_older_records_do_not_travel_whole(spark, tmp_path, monkeypatch):
+    base, fam, store = scale_dir("sf0.01"), FAMILIES["utr"], VersionedStore(spark, str(tmp_path))
+    records, visits = read_input(spark, base, "utr"), cur.resolved_visits(spark, base)
+    expected = cur.current_state(fam, records, visits)
+    version = store.begin()
+    moved = records_joined_whole(spark, monkeypatch, lambda: stored_state.rebuild(fam, version, records, visits))
+    version.commit()
+    winners = expected.select("objectid").distinct()
+    assert moved == records.join(winners, "objectid", "left_semi").count() < records.count()
+    found = stored_state.read_state(fam, store.snapshot()).select(*expected.columns)
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+def test_ids_far_apart_give_the_same_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_state, "MAX_ID_SETS", 0)
+    test_corrections_equal_a_rebuild(spark, tmp_path, "sf0.001")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_corrections_equal_a_rebuild(spark, tmp_path, scale):
     """Every third record goes, every third visit moves to another site, and some visits return."""

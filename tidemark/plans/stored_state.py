@@ -8,19 +8,23 @@ buckets as they are and give what a full rebuild would give.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.relational import latest_per_key, union_by_name
+from tidemark.operators.relational import id_sets, in_id_sets, latest_per_key, union_by_name
 from tidemark.plans import current as cur
 from tidemark.plans.families import Family
 from tidemark.sources.schemas import INPUT_SCHEMAS
 from tidemark.sources.sinks import STATE_BUCKETS, Snapshot, Version, bucket_of
 
+# Bitmaps of record ids sent to every executor, 4 KB each. More than these
+# come only from ids that lie far apart.
+MAX_ID_SETS = 16_384
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -53,11 +57,53 @@ def touched_buckets(*keyed: DataFrame) -> list[int]:
     return sorted(r[0] for r in keys.select(bucket_of("unique_id")).distinct().collect())
 
 
+def only_ids(version: Version, name: str, ids: DataFrame) -> Callable[..., DataFrame]:
+    """A filter that keeps all records with these ``objectid`` values where they lie.
+
+    It may keep others too, so an exact step has to follow. Called with
+    ``left_anti`` it gives the records that it otherwise leaves out. The ids
+    are kept in ``version`` as the working table ``name``.
+    """
+    if version.write(name, id_sets(ids), published=False) > MAX_ID_SETS:
+        return lambda records, how="left_semi": records if how == "left_semi" else records.limit(0)
+    return lambda records, how="left_semi": in_id_sets(records, version.read(name), how=how)
+
+
+def _newest_in_bucket(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["__bucket", "unique_id"])
+
+
+def newest_joined(
+    fam: Family,
+    version: Version,
+    pairs: Sequence[tuple[DataFrame, DataFrame]],
+    label: str = "newest",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """The newest record per deployment key over ``pairs`` of records and their resolved visits.
+
+    The winners are found by key, edit time and id alone. Only they are then
+    joined and ranked with all their fields, so the wide rows of older records
+    never travel. ``keys`` restricts the result to the ``unique_id`` values it holds.
+    """
+    ranked = [cur.joined_records(fam, r, v).select("unique_id", "objectid", "EditDate") for r, v in pairs]
+    winners = latest_per_key(union_by_name(*ranked), ["unique_id"])
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        if keys is None:
+            return rows
+        asked = keys.select(F.col("unique_id").alias("__asked")).distinct()
+        return rows.join(asked, F.col("unique_id").eqNullSafe(F.col("__asked")), "left_semi")
+
+    keep = only_ids(version, f"_{label}_ids_{fam.name}", wanted(winners).select("objectid"))
+    full = [cur.joined_records(fam, keep(r), v).select(*fam.current_columns) for r, v in pairs]
+    return wanted(latest_per_key(union_by_name(*full), ["unique_id"]))
+
+
 def rebuild(fam: Family, version: Version, records: DataFrame, visits: DataFrame) -> None:
     """Write a family's whole current state."""
-    version.write_buckets(
-        table_name(fam), cur.current_state(fam, records, visits), ["unique_id"], range(STATE_BUCKETS)
-    )
+    current = newest_joined(fam, version, [(records, visits)])
+    version.write_buckets(table_name(fam), current, ["unique_id"], range(STATE_BUCKETS))
 
 
 def merge(fam: Family, version: Version, snap: Snapshot, candidates: DataFrame) -> None:
@@ -71,27 +117,8 @@ def merge(fam: Family, version: Version, snap: Snapshot, candidates: DataFrame)
     candidates = version.read(working)
     touched = touched_buckets(candidates)
     if touched:
-        merged = latest_per_key(read_state(fam, snap, touched).unionByName(candidates), ["unique_id"])
-        version.write_buckets(table_name(fam), merged, ["unique_id"], touched)
-
-
-def _next_best(fam: Family, lost: DataFrame, records: DataFrame, visits: DataFrame) -> DataFrame:
-    """The newest remaining record of every key in ``lost``.
-
-    Only records of the deployments concerned are joined to their visits. A
-    NULL key has no deployment to go by, so all records are searched for it.
-    """
-    names = lost.filter(F.col("unique_id").isNotNull()).select(F.col(fam.deployment).alias("__name")).distinct()
-    likely = cur.repaired_deployment(fam, records).join(names, F.col("__deployment") == F.col("__name"), "left_semi")
-    keys = lost.select(F.col("unique_id").alias("__lost")).filter(F.col("__lost").isNotNull()).distinct()
-    found = cur.joined_records(fam, likely.drop("__deployment"), visits).join(
-        keys, F.col("unique_id") == F.col("__lost"), "left_semi"
-    )
-    found = found.select(*fam.current_columns)
-    if not lost.filter(F.col("unique_id").isNull()).isEmpty():
-        without_key = cur.joined_records(fam, records, visits).filter(F.col("unique_id").isNull())
-        found = found.unionByName(without_key.select(*fam.current_columns))
-    return latest_per_key(found, ["unique_id"])
+        rivals = read_state(fam, snap, touched).unionByName(latest_per_key(candidates, ["unique_id"]))
+        version.write_buckets(table_name(fam), rivals, ["unique_id"], touched, _newest_in_bucket)
 
 
 def correct(
@@ -112,34 +139,25 @@ def correct(
     """
     removed_visits, added_visits = (cur.resolve_sites(v) for v in (visit_changes.removed, visit_changes.added))
     visits = cur.resolve_sites(visits)
-    all_visits = visits.unionByName(removed_visits)
-    all_records = records.unionByName(record_changes.removed)
-
-    def joined(some_records: DataFrame, some_visits: DataFrame) -> DataFrame:
-        return cur.joined_records(fam, some_records, some_visits).select(*fam.current_columns)
-
-    working = {
-        "_retracted": joined(record_changes.removed, all_visits)
-        .unionByName(joined(all_records, removed_visits))
-        .select("unique_id", F.col("objectid").alias("__id"))
-        .distinct(),
-        "_arrived": joined(record_changes.added, visits).unionByName(joined(records, added_visits)),
-    }
-    for name, df in working.items():
-        version.write(f"{name}_{fam.name}", df, published=False, count=False)
-    retracted, arrived = (version.read(f"{name}_{fam.name}") for name in working)
+    moved = removed_visits.select(F.col("globalid").alias("__visit"))
+    of_removed_visits = records.select("objectid", "parentglobalid").join(
+        moved, F.col("parentglobalid") == F.col("__visit"), "left_semi"
+    )
+    retracted = record_changes.removed.select("objectid").unionByName(of_removed_visits.select("objectid"))
+    taken_back = only_ids(version, f"_retracted_ids_{fam.name}", retracted)
 
-    stored = read_state(fam, snap, touched_buckets(retracted, arrived))
-    gone = retracted.withColumnRenamed("unique_id", "__key")
-    shown = (F.col("objectid") == F.col("__id")) & F.col("unique_id").eqNullSafe(F.col("__key"))
-    version.write(f"_lost_{fam.name}", stored.join(gone, shown, "left_semi"), published=False, count=False)
-    lost = version.read(f"_lost_{fam.name}")
+    shown = read_state(fam, snap).select("unique_id", "objectid")
+    arrivals = newest_joined(fam, version, [(record_changes.added, visits), (records, added_visits)], "arrived")
+    for name, df in {"_lost": taken_back(shown), "_arrived": arrivals}.items():
+        version.write(f"{name}_{fam.name}", df, published=False, count=False)
+    lost, arrived = (version.read(f"{name}_{fam.name}") for name in ("_lost", "_arrived"))
 
     touched = touched_buckets(lost, arrived)
     if touched:
-        kept = read_state(fam, snap, touched).join(gone, shown, "left_anti")
-        rivals = kept.unionByName(arrived).unionByName(_next_best(fam, lost, records, visits))
-        version.write_buckets(table_name(fam), latest_per_key(rivals, ["unique_id"]), ["unique_id"], touched)
+        kept = taken_back(read_state(fam, snap, touched), "left_anti")
+        next_best = newest_joined(fam, version, [(records, visits)], "next", keys=lost)
+        rivals = kept.unionByName(arrived).unionByName(next_best)
+        version.write_buckets(table_name(fam), rivals, ["unique_id"], touched, _newest_in_bucket)
 
 
 def current_keys(families: Iterable[Family], snap: Snapshot) -> DataFrame:

@@ -102,15 +102,26 @@ class Version:
                 self.parts.add(name)
         return rows
 
-    def write_buckets(self, name: str, df: DataFrame, keys: Sequence[str], touched: Iterable[int]) -> None:
+    def write_buckets(
+        self,
+        name: str,
+        df: DataFrame,
+        keys: Sequence[str],
+        touched: Iterable[int],
+        tidy: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Replace the ``touched`` buckets of table ``name`` by the rows of ``df``.
 
         All rows of ``df`` must belong to them. The other buckets stay as
         committed before, so a run writes in proportion to what it changes.
+        ``tidy`` reduces rows that lie together; grouped by ``__bucket`` and
+        other columns it needs no further shuffle.
         """
         path = self.table_path(name)
-        bucketed = df.withColumn("__bucket", bucket_of(*keys))
-        bucketed.repartition("__bucket").write.mode("errorifexists").partitionBy("__bucket").parquet(path)
+        bucketed = df.withColumn("__bucket", bucket_of(*keys)).repartition("__bucket")
+        if tidy is not None:
+            bucketed = tidy(bucketed)
+        bucketed.write.mode("errorifexists").partitionBy("__bucket").parquet(path)
         schema = StructType([*df.schema.fields, StructField("__bucket", IntegerType())])
         back = self.store.spark.read.schema(schema).parquet(path)
         rows = {r["__bucket"]: r["count"] for r in back.groupBy("__bucket").count().collect()}
