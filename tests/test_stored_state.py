@@ -287,3 +287,23 @@ def test_entries_under_unreachable_parents(spark):
             ("gtp_deployments", "P1", "p", "G1", "parent_not_offered"),
         ]
     )
+
+
+def test_early_records_wait_for_their_visit_only(spark, tmp_path):
+    """An id exported with two parents waits only under the parent without a visit."""
+    base = scale_dir("sf0.001")
+    visits, records = read_input(spark, base, "mooring"), read_input(spark, base, "utr").limit(60)
+    lost = records.limit(3).withColumn("parentglobalid", F.lit("no such visit"))
+    records = spark.createDataFrame(records.unionByName(lost).collect(), records.schema)
+    half = F.pmod(F.hash("globalid"), F.lit(2))
+    refresh = IncrementalRefresh(spark, str(tmp_path), families=("utr",))
+    for i, part in enumerate([records.withColumn("__table", F.lit("utr")).unionByName(
+        visits.filter(half == 0).withColumn("__table", F.lit("mooring")), allowMissingColumns=True
+    ), visits.filter(half == 1).withColumn("__table", F.lit("mooring"))]):
+        if i == 1:
+            part = part.unionByName(records.limit(0), allowMissingColumns=True)
+        refresh(part, i)
+        known = [r[0] for r in (visits if i else visits.filter(half == 0)).select("globalid").collect()]
+        expected = {(r.objectid, r.parentglobalid) for r in records.collect() if r.parentglobalid not in known}
+        found = refresh.quarantine().select("objectid", "parentglobalid").collect()
+        assert len(expected) >= 3 and sorted(map(str, map(tuple, found))) == sorted(map(str, expected))

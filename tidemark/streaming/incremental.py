@@ -218,9 +218,9 @@ class IncrementalRefresh:
             fam = FAMILIES[fam_name]
             cols = INPUT_SCHEMAS[fam_name].names
             # Repeated export rows are identical copies and every step below is
-            # idempotent, so a batch is only deduplicated within itself: the
-            # record history is read back only when a visit reuses a globalid.
-            arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols).distinct()
+            # idempotent, so they are stored as they come: the record history
+            # is read back only when a visit reuses a globalid.
+            arrived = batch.filter(F.col(TABLE_TAG) == fam_name).select(*cols)
             arrivals[fam_name] = version.write(f"{fam_name}_added", arrived, part=True)
             if arrivals[fam_name] == 0 and new_visit_rows == 0:
                 # Nothing reached this family: its current state and held
@@ -231,8 +231,8 @@ class IncrementalRefresh:
             self._compact(version, before, f"{fam_name}_added", lambda: self.records(fam_name, before).unionByName(fresh))
             waiting = self.held(fam_name, before)
             earlier = self.records(fam_name, before) if reused else waiting
-            candidates = cur.joined_records(fam, fresh, resolved_all).unionByName(
-                cur.joined_records(fam, earlier, resolved_new)
+            candidates = stored_state.newest_joined(
+                fam, version, [(fresh, resolved_all), (earlier, resolved_new)]
             )
             stored_state.merge(fam, version, before, candidates)
             self._hold(version, before, fam_name, fresh, all_visits, new_visits)
@@ -252,18 +252,27 @@ class IncrementalRefresh:
         self, version: Version, before: Snapshot, fam: str, fresh: DataFrame, visits: DataFrame, new_visits: DataFrame
     ) -> None:
         """Keep new records without a visit, and let go those whose visit has come."""
-        own_visit = F.col("parentglobalid") == F.col("__visit")
-        come = new_visits.select(F.col("globalid").alias("__visit")).distinct()
-        known = visits.select(F.col("globalid").alias("__visit")).distinct()
-        version.write(f"_early_{fam}", fresh.join(known, own_visit, "left_anti"), published=False, count=False)
+        come, known = new_visits.select("globalid"), visits.select("globalid")
+        version.write(f"_early_{fam}", self._without_visit(version, f"early_{fam}", fresh, known), published=False, count=False)
         early = version.read(f"_early_{fam}")
-        moved = early.select("parentglobalid").unionByName(
-            self.held(fam, before).join(come, own_visit, "left_semi").select("parentglobalid")
+        released = self.held(fam, before).select("parentglobalid").join(
+            come, F.col("parentglobalid") == F.col("globalid"), "left_semi"
         )
+        moved = early.select("parentglobalid").unionByName(released)
         touched = sorted(r[0] for r in moved.select(bucket_of("parentglobalid")).distinct().collect())
         if touched:
-            waiting = self.held(fam, before, touched).join(come, own_visit, "left_anti")
-            version.write_buckets(f"{fam}_held", waiting.unionByName(early).distinct(), ["parentglobalid"], touched)
+            waiting = self._without_visit(version, f"waiting_{fam}", self.held(fam, before, touched), come)
+            version.write_buckets(
+                f"{fam}_held", waiting.unionByName(early), ["parentglobalid"], touched, DataFrame.distinct
+            )
+
+    def _without_visit(self, version: Version, label: str, records: DataFrame, visits: DataFrame) -> DataFrame:
+        """Records that none of ``visits`` carries; the wide rows of all others stay where they lie."""
+        visits = visits.select(F.col("globalid").alias("__visit"))
+        own_visit = F.col("parentglobalid") == F.col("__visit")
+        ids = records.select("objectid", "parentglobalid").join(visits, own_visit, "left_anti")
+        keep = stored_state.only_ids(version, f"_{label}_ids", ids)
+        return keep(records).join(visits, own_visit, "left_anti")
 
     # -- publishing --------------------------------------------------------
 
