@@ -114,6 +114,12 @@ def test_older_records_do_not_travel_whole(spark, tmp_path, monkeypatch):
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+def test_a_refresh_joins_only_the_newest_records_whole(spark, tmp_path, monkeypatch):
+    base, store = scale_dir("sf0.001"), VersionedStore(spark, str(tmp_path))
+    moved = records_joined_whole(spark, monkeypatch, lambda: refresh.refresh_family(spark, base, store, "utr"))
+    assert 0 < moved < read_input(spark, base, "utr").count()
+
+
 def test_ids_far_apart_give_the_same_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_state, "MAX_ID_SETS", 0)
     test_corrections_equal_a_rebuild(spark, tmp_path, "sf0.001")

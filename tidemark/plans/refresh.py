@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import current as cur
+from tidemark.plans import stored_state
 from tidemark.plans.families import FAMILIES
 from tidemark.plans.quality import quarantine_orphan_records
 from tidemark.plans.sites import sites_list
@@ -55,7 +56,7 @@ def _family_builders(
     state = f"_state_{name}"
 
     def write_state(v: Version) -> None:
-        v.write(state, cur.current_state(fam, records, visits), published=False)
+        v.write(state, stored_state.newest_joined(fam, v, [(records, visits)]), published=False, count=False)
 
     builders: dict[str, Callable[[Version], DataFrame]] = {}
     first = True
