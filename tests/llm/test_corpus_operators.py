@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -172,6 +173,19 @@ def test_what_a_pack_tells_of_its_keys_does_not_depend_on_other_packs():
         assert told[0] == told[1] == told[2] < len(pack.data) / 8
 
 
+def test_anchors_are_found_in_little_memory():
+    data = np.random.default_rng(1).integers(97, 101, 1_500_000).astype(np.uint8)
+    ends = np.append(np.arange(1, 1500) * 1000, len(data))
+    pack = packs.Pack(0, np.arange(len(ends)), ends, data, [])
+    suffix_merge.find_anchors(pack, 50)
+    tracemalloc.start()
+    found = suffix_merge.find_anchors(pack, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.n.sum() == len(ends) * (1000 - 50)
+    assert peak < 40 * len(data)
+
+
 def test_loser_tree_merges_in_order():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(n)) for n in (0, 5, 40, 1, 17)]

@@ -30,6 +30,8 @@ from tidemark.llm.packs import BYTE_VALUES, Answers, Pack, Runs, running_hash, s
 
 #: Bytes in the n-grams of which anchors are chosen.
 GRAM = 24
+#: Positions of a pack whose anchors are looked for at once, in some 50 bytes each.
+STEP = 250_000
 RESULT_FIELDS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string, others string"
 
 
@@ -118,18 +120,28 @@ class Anchors(NamedTuple):
 
 
 def find_anchors(pack: Pack, length: int) -> Anchors:
+    """The anchors of all windows, found for ``STEP`` positions at a time."""
     data, gram = pack.data, min(GRAM, length)
-    last = np.repeat(pack.ends - 1, np.diff(pack.ends, prepend=0))
-    at = np.flatnonzero(np.arange(len(data)) + length <= last)
     running = running_hash(BYTE_VALUES[0][data])
-    if not len(at):
-        return Anchors(at, at, at, at.astype(np.uint64), running)
-    grams = span_hash(running, slice(0, len(running) - gram), slice(gram, None))
-    place = np.arange(len(grams), dtype=np.uint64)
-    least = packs.window_minima((grams >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)[at]
-    first, n = packs.stretches(at, least)
-    anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return Anchors(at[first], n, anchor, grams[anchor] >> np.uint64(16), running)
+    none = np.empty(0, np.int64)
+    found = [(none, none, none, none.astype(np.uint64))]
+    windows = len(data) - length + 1
+    for begin in range(0, windows, STEP):
+        end = min(begin + STEP, windows)
+        place = np.arange(begin, end + length - gram)
+        at = place[: end - begin]
+        at = at[at + length < pack.ends[np.searchsorted(pack.ends, at, side="right")]]
+        grams = span_hash(running, slice(begin, end + length - gram), slice(begin + gram, end + length))
+        least = packs.window_minima((grams >> np.uint64(32) << np.uint64(32)) | place.astype(np.uint64), length - gram + 1)[at - begin]
+        first, n = packs.stretches(at, least)
+        anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        found.append((at[first], n, anchor, grams[anchor - begin] >> np.uint64(16)))
+    start, n, anchor, key = (np.concatenate(x) for x in zip(*found, strict=True))
+    if len(start):
+        # A stretch that was cut between two steps is one again.
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + n[:-1])]))
+        start, n, anchor, key = start[new], np.add.reduceat(n, new), anchor[new], key[new]
+    return Anchors(start, n, anchor, key, running)
 
 
 def single_windows(found: Anchors, chosen: np.ndarray, length: int) -> Anchors:
