@@ -281,6 +281,21 @@ def test_token_files(spark, docs, rows, tmp_path):
     assert ids == sorted(ids)
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_file("byte_bpe_50k.json").decode()
+    encoder, plain = token_files.TextEncoder(definition), Tokenizer.from_str(definition)
+    # Texts made up for the test.
+    texts = ["It's l'eau,x2\u00b23 _a_b. \n\n  c\td", "", " ", "\n", "a\u0301! \u4f60\u597d\u3002e\u0301e", "x\x1cy z", "no\u00a0break  'll 'sabc\r\n(q)", "na\u00efve\u00d7two <|endoftext|>?"]
+    texts += [f" word{i} w{chr(97 + i % 26) * (i % 7)}, q" for i in range(200)]
+    calls, whole = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda given: calls.append(given) or whole(given))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert found == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) < 10
+
+
 def test_token_files_read_special_tokens_in_texts(spark, tmp_path):
     from tokenizers import Tokenizer
 

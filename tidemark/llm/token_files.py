@@ -11,7 +11,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ SHARD_TOKENS = 4_000_000
 BLOCK = 512
 #: Distinct chunks of text whose ids a worker remembers.
 CACHED_CHUNKS = 800_000
+#: Characters whose new chunks are encoded together.
+TEXT_AT_ONCE = 1_000_000
 SHARD_FIELDS = "part int, seq int, n_tokens long, doc_ids array<bigint>, lengths array<int>, matrix binary"
 
 
@@ -123,13 +125,14 @@ class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of recurring chunks.
 
     A byte-level tokenizer without normaliser never joins text across the
-    start of white space, so a text's ids are those of its chunks (a word with
-    the space before it, or white space) one after another. Other tokenizers,
-    and texts with added tokens or with separators that libraries class
-    differently, are encoded whole.
+    start of white space, nor a letter and the punctuation after it, so a text's
+    ids are those of its chunks (a word with the space before it, what follows
+    its letters, or white space) one after another. Other tokenizers, and texts
+    with added tokens or with separators that libraries class differently, are
+    encoded whole.
     """
 
-    CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?!\w)| ?\S+|\s+(?!\S)|\s+")
     UNSURE = re.compile("[\x1c-\x1f᠎]")
 
     def __init__(self, definition: str):
@@ -152,6 +155,9 @@ class TextEncoder:
             and not said.get("padding")
             and not (said.get("model") or {}).get("dropout")
         )
+        # The id that ends a line, if a line feed is always one id.
+        ends = self.tokenizer.encode("a\nb", add_special_tokens=False).ids if self.by_chunk else []
+        self.line_feed = ends[1] if len(ends) == 3 else None
         # Chunks met since the last change of generation, and those of the one before.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -159,23 +165,46 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_chunk or self.UNSURE.search(text) or (self.added and self.added.search(text)):
-            return self._whole([text])[0]
-        chunks = self.CHUNK.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of single chunks. Words go to the library as lines of one text, which costs half as much."""
+        words = [c for c in chunks if not c.isspace()]
+        ids = np.frombuffer(self._whole(["\n".join([*words, ""])])[0], "<u4")
+        ends = np.flatnonzero(ids == self.line_feed)
+        if self.line_feed is None or len(ends) != len(words):
+            return self._whole(chunks)
+        data, cuts = ids.tobytes(), (4 * ends).tolist()
+        found = dict(zip(words, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts, strict=False)), strict=True))
+        spaces = [c for c in chunks if c.isspace()]
+        found.update(zip(spaces, self._whole(spaces), strict=True))
+        return [found[c] for c in chunks]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        held: list[list[str] | bytes] = []
+        size = 0
+        for text in texts:
+            whole = not self.by_chunk or self.UNSURE.search(text) or (self.added and self.added.search(text))
+            held.append(self._whole([text])[0] if whole else self.CHUNK.findall(text))
+            size += len(text)
+            if size >= TEXT_AT_ONCE:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, held: list[list[str] | bytes]) -> Iterator[bytes]:
+        """Ids of texts that are given as chunks, after looking up all new chunks together."""
+        missing = set().union(*(h for h in held if isinstance(h, list))).difference(self.known)
+        if missing:
             if len(self.known) > CACHED_CHUNKS // 2:
                 self.older, self.known = self.known, {}
-            missing = set(chunks).difference(self.known)
+                missing = set().union(*(h for h in held if isinstance(h, list)))
             # Looked up one by one, as an intersection would go through all remembered chunks.
             again = {c for c in missing if c in self.older}
             self.known.update((c, self.older[c]) for c in again)
             new = list(missing.difference(again))
-            self.known.update(zip(new, self._whole(new), strict=True))
-            return b"".join(map(self.known.__getitem__, chunks))
+            self.known.update(zip(new, self._chunks(new), strict=True))
+        for h in held:
+            yield h if isinstance(h, bytes) else b"".join(map(self.known.__getitem__, h))
 
 
 _encoders: dict[int, TextEncoder] = {}
@@ -210,8 +239,8 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
 
         n = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = encoder.encode(text) + end
+            for doc_id, tokens in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+                data = tokens + end
                 held.append(data)
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 lengths.append(len(data) // 4)
