@@ -313,3 +313,16 @@ def test_early_records_wait_for_their_visit_only(spark, tmp_path):
         expected = {(r.objectid, r.parentglobalid) for r in records.collect() if r.parentglobalid not in known}
         found = refresh.quarantine().select("objectid", "parentglobalid").collect()
         assert len(expected) >= 3 and sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_only_ids_of_early_records_are_held(spark, tmp_path):
+    base = scale_dir("sf0.001")
+    visits = read_input(spark, base, "mooring").withColumn("__table", F.lit("mooring"))
+    records = read_input(spark, base, "utr").withColumn("__table", F.lit("utr"))
+    refresh = IncrementalRefresh(spark, str(tmp_path), families=("utr",))
+    refresh(records.unionByName(visits.limit(0), allowMissingColumns=True), 0)
+    assert refresh.current("utr").count() == 0 < refresh.held("utr").count()
+    assert refresh.held("utr").columns == ["objectid", "globalid", "parentglobalid", "content"]
+    refresh(visits.unionByName(records.limit(0), allowMissingColumns=True), 1)
+    expected = cur.current_state(FAMILIES["utr"], read_input(spark, base, "utr"), cur.resolved_visits(spark, base))
+    assert Counter(refresh.current("utr").select(*expected.columns).collect()) == Counter(expected.collect())

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.relational import id_sets, in_id_sets, latest_per_key, union_by_name
+from tidemark.operators.relational import id_sets, in_id_sets, latest_per_key, recency_order, union_by_name
 from tidemark.plans import current as cur
 from tidemark.plans.families import Family
 from tidemark.sources.schemas import INPUT_SCHEMAS
@@ -26,6 +26,10 @@ from tidemark.sources.sinks import STATE_BUCKETS, Snapshot, Version, bucket_of
 MAX_ID_SETS = 16_384
 
 
+# Records, each with the resolved visits that they are joined to.
+Pairs = Sequence[tuple[DataFrame, DataFrame]]
+
+
 @dataclass(frozen=True)
 class Changes:
     """Rows of one export that are gone and rows that came; an edited row is in both."""
@@ -76,7 +80,7 @@ def _newest_in_bucket(rows: DataFrame) -> DataFrame:
 def newest_joined(
     fam: Family,
     version: Version,
-    pairs: Sequence[tuple[DataFrame, DataFrame]],
+    pairs: Pairs,
     label: str = "newest",
     keys: DataFrame | None = None,
 ) -> DataFrame:
@@ -121,6 +125,47 @@ def merge(fam: Family, version: Version, snap: Snapshot, candidates: DataFrame)
         version.write_buckets(table_name(fam), rivals, ["unique_id"], touched, _newest_in_bucket)
 
 
+def _record_number() -> Column:
+    """A number by which the few records that are asked for are found again; different ones may rarely share it."""
+    return F.xxhash64("objectid", "parentglobalid", "EditDate")
+
+
+def _ranked(fam: Family, pairs: Pairs) -> DataFrame:
+    """What is needed to find the newest record of each key, and to read it again with its visit's fields."""
+    narrow = ("unique_id", "objectid", "EditDate", "cmp_type", "site")
+    return union_by_name(*[cur.joined_records(fam, r, v).select(*narrow, _record_number().alias("__record")) for r, v in pairs])
+
+
+def _read_whole(fam: Family, version: Version, pairs: Pairs, winners: DataFrame) -> DataFrame:
+    """The records of ``winners`` with all fields; repeated records are repeated."""
+    keep = only_ids(version, f"_newest_ids_{fam.name}", winners)
+    records = keep(union_by_name(*[r for r, _ in pairs])).withColumn("__record", _record_number())
+    won = {"__won": F.col("__record"), "__key": F.col("unique_id"), "__id": F.col("objectid")}
+    joined = cur.joined_records(fam, records, winners.withColumns(won), visit_columns=("__key", "__id"), on=("__record", "__won"))
+    same = F.col("unique_id").eqNullSafe(F.col("__key")) & F.col("objectid").eqNullSafe(F.col("__id"))
+    return joined.filter(same).select(*fam.current_columns)
+
+
+def merge_joined(fam: Family, version: Version, snap: Snapshot, pairs: Pairs) -> None:
+    """Let records compete with the stored record of their key, given in ``pairs`` with their resolved visits.
+
+    Stored and new records are first compared by key, edit time and id alone.
+    Only new records that win are then read with all their fields, and go
+    straight to the buckets of their keys.
+    """
+    ranked = _ranked(fam, pairs).withColumn("is_new", F.lit(True))
+    stored = read_state(fam, snap).select("unique_id", "objectid", "EditDate", F.lit(False).alias("is_new"))
+    winners = latest_per_key(union_by_name(ranked, stored, allow_missing=True), ["unique_id"], [*recency_order(), F.col("is_new")]).filter("is_new")
+    working = f"_winners_{fam.name}"
+    version.write(working, winners, published=False, count=False)
+    winners = version.read(working)
+    touched = touched_buckets(winners)
+    if touched:
+        newer = _read_whole(fam, version, pairs, winners)
+        rivals = read_state(fam, snap, touched).unionByName(newer)
+        version.write_buckets(table_name(fam), rivals, ["unique_id"], touched, _newest_in_bucket)
+
+
 def correct(
     fam: Family,
     version: Version,

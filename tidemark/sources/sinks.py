@@ -58,6 +58,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+# Tables are written often and mostly read in part, so small files are worth the time.
+COMPRESSION = "zstd"
+
 # Keys of a table kept in buckets are spread over this many folders.
 STATE_BUCKETS = 32
 
@@ -94,7 +97,7 @@ class Version:
         files' footers.
         """
         path = self.table_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         rows = self.store.spark.read.parquet(path).count() if count else -1
         if published:
             self.written[name] = rows
@@ -121,7 +124,7 @@ class Version:
         bucketed = df.withColumn("__bucket", bucket_of(*keys)).repartition("__bucket")
         if tidy is not None:
             bucketed = tidy(bucketed)
-        bucketed.write.mode("errorifexists").partitionBy("__bucket").parquet(path)
+        bucketed.write.mode("errorifexists").partitionBy("__bucket").parquet(path, compression=COMPRESSION)
         schema = StructType([*df.schema.fields, StructField("__bucket", IntegerType())])
         back = self.store.spark.read.schema(schema).parquet(path)
         rows = {r["__bucket"]: r["count"] for r in back.groupBy("__bucket").count().collect()}
@@ -274,7 +277,7 @@ class Snapshot:
     def _path(self, version: str, name: str) -> str:
         return f"{self.store.root}/versions/{version}/{name}"
 
-    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _read(self, paths: list[str], schema: StructType | str) -> DataFrame:
         if not paths:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*paths)
@@ -282,7 +285,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self.store.read_version(self.entries[name]["version"], name)
 
-    def read_buckets(self, name: str, schema: StructType, only: Iterable[int] | None = None) -> DataFrame:
+    def read_buckets(self, name: str, schema: StructType | str, only: Iterable[int] | None = None) -> DataFrame:
         """A table kept in buckets, or just the buckets named by ``only``."""
         wanted = None if only is None else {f"{name}/__bucket={b}" for b in only}
         held = [

@@ -7,8 +7,8 @@ versioned state by ``foreachBatch``:
 * visits and instrument records are append-only; a batch writes only the
   rows it brings (a repeated visit is recognised by its ``objectid``, and a
   repeated record is harmless because every later step is idempotent);
-* a record that arrives before its visit is held and joins current state
-  when the visit arrives;
+* of a record that arrives before its visit the ids are held, and it joins
+  current state when the visit arrives;
 * each family's current state (one row per deployment key) is merged with
   the batch's newly joined records by the same order as a full rebuild, so a
   late, older record never displaces a newer winner. State lies in buckets of
@@ -42,6 +42,8 @@ from tidemark.sources.sinks import Snapshot, Version, VersionedStore, bucket_of
 SURVEY_TABLES = ("mooring", "utr", "gtp", "adcp", "ct")
 FAMILY_ORDER = ("utr", "gtp", "adcp", "ct")
 TABLE_TAG = "__table"
+# Ids of a record that waits for its visit.
+HELD = "objectid long, globalid string, parentglobalid string, content long"
 
 
 def survey_stream(
@@ -85,6 +87,12 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> None:
             raise error
 
 
+def _without_visit(records: DataFrame, visits: DataFrame) -> DataFrame:
+    """Records that none of ``visits`` carries."""
+    visits = visits.select(F.col("globalid").alias("__visit"))
+    return records.join(visits, F.col("parentglobalid") == F.col("__visit"), "left_anti")
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -136,8 +144,12 @@ class IncrementalRefresh:
         return stored_state.read_state(FAMILIES[fam], snap or self.snapshot())
 
     def held(self, fam: str, snap: Snapshot | None = None, only: Iterable[int] | None = None) -> DataFrame:
-        """Records without a visit so far, kept in buckets of their visit's id."""
-        return (snap or self.snapshot()).read_buckets(f"{fam}_held", INPUT_SCHEMAS[fam], only)
+        """The ids of records without a visit so far, kept in buckets of their visit's id.
+
+        ``content`` tells apart different records that share their ids. The
+        records themselves lie among those that were added.
+        """
+        return (snap or self.snapshot()).read_buckets(f"{fam}_held", HELD, only)
 
     def sites(self, snap: Snapshot | None = None) -> DataFrame:
         snap = snap or self.snapshot()
@@ -229,12 +241,11 @@ class IncrementalRefresh:
                 return
             fresh = version.read(f"{fam_name}_added")
             self._compact(version, before, f"{fam_name}_added", lambda: self.records(fam_name, before).unionByName(fresh))
-            waiting = self.held(fam_name, before)
-            earlier = self.records(fam_name, before) if reused else waiting
-            candidates = stored_state.newest_joined(
-                fam, version, [(fresh, resolved_all), (earlier, resolved_new)]
-            )
-            stored_state.merge(fam, version, before, candidates)
+            earlier = self.records(fam_name, before)
+            if not reused:
+                released = self._released(before, fam_name, new_visits).select("objectid")
+                earlier = stored_state.only_ids(version, f"_released_ids_{fam_name}", released)(earlier)
+            stored_state.merge_joined(fam, version, before, [(fresh, resolved_all), (earlier, resolved_new)])
             self._hold(version, before, fam_name, fresh, all_visits, new_visits)
             self._step(batch_id, fam_name)
 
@@ -251,28 +262,24 @@ class IncrementalRefresh:
     def _hold(
         self, version: Version, before: Snapshot, fam: str, fresh: DataFrame, visits: DataFrame, new_visits: DataFrame
     ) -> None:
-        """Keep new records without a visit, and let go those whose visit has come."""
+        """Keep the ids of new records without a visit, and let go those whose visit has come."""
         come, known = new_visits.select("globalid"), visits.select("globalid")
-        version.write(f"_early_{fam}", self._without_visit(version, f"early_{fam}", fresh, known), published=False, count=False)
+        content = F.xxhash64(*fresh.columns).alias("content")
+        ids = fresh.select("objectid", "globalid", "parentglobalid", content)
+        version.write(f"_early_{fam}", _without_visit(ids, known), published=False, count=False)
         early = version.read(f"_early_{fam}")
-        released = self.held(fam, before).select("parentglobalid").join(
-            come, F.col("parentglobalid") == F.col("globalid"), "left_semi"
-        )
-        moved = early.select("parentglobalid").unionByName(released)
+        moved = early.select("parentglobalid").unionByName(self._released(before, fam, new_visits).select("parentglobalid"))
         touched = sorted(r[0] for r in moved.select(bucket_of("parentglobalid")).distinct().collect())
         if touched:
-            waiting = self._without_visit(version, f"waiting_{fam}", self.held(fam, before, touched), come)
+            waiting = _without_visit(self.held(fam, before, touched), come)
             version.write_buckets(
                 f"{fam}_held", waiting.unionByName(early), ["parentglobalid"], touched, DataFrame.distinct
             )
 
-    def _without_visit(self, version: Version, label: str, records: DataFrame, visits: DataFrame) -> DataFrame:
-        """Records that none of ``visits`` carries; the wide rows of all others stay where they lie."""
-        visits = visits.select(F.col("globalid").alias("__visit"))
-        own_visit = F.col("parentglobalid") == F.col("__visit")
-        ids = records.select("objectid", "parentglobalid").join(visits, own_visit, "left_anti")
-        keep = stored_state.only_ids(version, f"_{label}_ids", ids)
-        return keep(records).join(visits, own_visit, "left_anti")
+    def _released(self, before: Snapshot, fam: str, new_visits: DataFrame) -> DataFrame:
+        """Held ids whose visit is among ``new_visits``."""
+        come = new_visits.select(F.col("globalid").alias("__visit"))
+        return self.held(fam, before).join(come, F.col("parentglobalid") == F.col("__visit"), "left_semi")
 
     # -- publishing --------------------------------------------------------
 
