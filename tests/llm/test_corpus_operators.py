@@ -368,6 +368,17 @@ def test_page_text_by_the_template_alone(spark):
     assert page_text.extract_text(pages.limit(0)).isEmpty()
 
 
+def test_page_text_leaves_out_template_slots_of_pages_that_name_parts(spark):
+    """What every page says in the same place is the site's, also where pages name their menus or articles."""
+    menu = "<nav>menu</nav><div>Latest</div><div>Read on</div><div><h2>Story {0}</h2><p>It was {0}.</p></div><div>Read on</div>"
+    article = "<article>Join our club</article><article><h1>News</h1><p>Body {0}</p></article>"
+    made = [(i, "http://a.example", menu.format(i)) for i in range(4)] + [(i, "http://b.example", article.format(i)) for i in range(4, 8)]
+    # One story says in its own text what the site says elsewhere.
+    made[3] = (3, "http://a.example", menu.format(3).replace("It was 3.", "Latest"))
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i}\nIt was {i}." for i in range(3)} | {3: "Story 3\nLatest"} | {i: f"News\nBody {i}" for i in range(4, 8)}
+
+
 def test_page_text_keeps_figures_and_headers_of_articles(spark):
     page = (
         "<html><body><div class='site-header'>menu</div><article><h2 class='section-header'>Part {0}</h2>"
