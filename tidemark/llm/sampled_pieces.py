@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Lattice edges a worker remembers.
-CACHED_EDGES = 8_000_000
+CACHED_EDGES = 2_000_000
+#: Characters of documents encoded at a time.
+TEXT_AT_ONCE = 400_000
 #: Words encoded at a time.
 WORDS_AT_ONCE = 200_000
 #: New words whose lattices are built at a time.
@@ -270,7 +272,7 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, sharpness: fl
             texts, start, size = batch["text"].tolist(), 0, 0
             for end, text in enumerate(texts, 1):
                 size += len(text or "")
-                if size < 1_000_000 and end < len(texts):
+                if size < TEXT_AT_ONCE and end < len(texts):
                     continue
                 part = [t or "" for t in texts[start:end]]
                 ids = encode_texts(known, part, [row_seed(str(k), seed) for k in batch["key"][start:end]])
