@@ -100,3 +100,14 @@ def test_add_days_takes_fractions(spark):
         C.add_days("t", 2).alias("whole"), C.add_days("t", 0.5).alias("half")
     ).first()
     assert (str(row["whole"]), str(row["half"])) == ("2024-03-01 06:00:00", "2024-02-28 18:00:00")
+
+
+def test_packed_ids_come_back_and_stay_apart(spark):
+    """Made-up ids: short, long and empty ones, and texts that nearly are UUIDs."""
+    uuid = "c9ed9924-11bb-b661-0b04-95b0b0b01cda"
+    ids = [uuid, uuid.upper(), f"{{{uuid}}}", uuid.replace("-", ""), f"{uuid}\n", f" {uuid}", "", "a", "é" * 8, "x" * 16, "x\0", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", C.packed_id("id").alias("short"))
+    rows = packed.select("id", "short", C.unpacked_id("short").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({bytes(r.short) for r in rows if r.short is not None}) == len(ids) - 1
+    assert len(rows[0].short) == 16 and rows[-1].short is None

@@ -326,3 +326,16 @@ def test_only_ids_of_early_records_are_held(spark, tmp_path):
     refresh(visits.unionByName(records.limit(0), allowMissingColumns=True), 1)
     expected = cur.current_state(FAMILIES["utr"], read_input(spark, base, "utr"), cur.resolved_visits(spark, base))
     assert Counter(refresh.current("utr").select(*expected.columns).collect()) == Counter(expected.collect())
+
+
+def test_winners_are_read_whole_without_the_visits(spark, tmp_path):
+    """Visits meet the records once, as ids; repeated exports of a winner still give one row per key."""
+    base, fam = scale_dir("odd"), FAMILIES["utr"]
+    records = read_input(spark, base, "utr")
+    version = VersionedStore(spark, str(tmp_path)).begin()
+    visits = cur.resolved_visits(spark, base)
+    newest = stored_state.newest_joined(fam, version, [(records.unionByName(records), visits)])
+    assert not any("mooring" in path for path in newest.inputFiles())
+    keys = ("unique_id", "objectid", "EditDate")
+    expected = cur.current_state(fam, records, visits)
+    assert Counter(newest.select(*keys).collect()) == Counter(expected.select(*keys).collect())

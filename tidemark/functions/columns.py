@@ -46,6 +46,32 @@ def as_of_column(as_of: datetime | str | None) -> Column:
     return F.localtimestamp() if as_of is None else ntz_literal(as_of)
 
 
+# Follows the text of an id that is not a UUID, so that no such id is 16 bytes long.
+_NOT_A_UUID = bytes(17)
+
+
+def packed_id(column: ColumnOrName) -> Column:
+    """A text id in few bytes, for rows that are shuffled by it.
+
+    A lower-case UUID takes 16 bytes instead of 36 characters. Any other text
+    is kept as it is, so different ids stay different; NULL stays NULL.
+    """
+    text = _col(column)
+    is_uuid = text.rlike(r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z")
+    return F.when(is_uuid, F.unhex(F.translate(text, "-", ""))).otherwise(
+        F.concat(text.cast("binary"), F.lit(_NOT_A_UUID))
+    )
+
+
+def unpacked_id(column: ColumnOrName) -> Column:
+    """The text that :func:`packed_id` was given."""
+    packed = _col(column)
+    digits = F.lower(F.hex(packed))
+    groups = [F.substring(digits, at, length) for at, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    text = F.substring(packed, F.lit(1), F.octet_length(packed) - len(_NOT_A_UUID)).cast("string")
+    return F.when(F.octet_length(packed) == 16, F.concat_ws("-", *groups)).otherwise(text)
+
+
 def composite_key(*parts: ColumnOrName, sep: str = "_") -> Column:
     """Join text parts with ``sep``; any NULL part makes the key NULL.
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import hours_between, month_start, days_between
+from tidemark.functions.columns import days_between, hours_between, month_start, packed_id, unpacked_id
 from tidemark.operators.relational import positions_within_groups, union_by_name
 from tidemark.plans.families import FAMILIES
 
@@ -32,10 +32,10 @@ def quarantine_orphan_records(records: Mapping[str, DataFrame], visits: DataFram
     Records without a parent never enter the join, where they would all meet
     in one task.
     """
-    known = visits.select(F.col("globalid").alias("__visit")).filter(F.col("__visit").isNotNull()).distinct()
+    known = visits.select(packed_id("globalid").alias("__visit")).filter(F.col("__visit").isNotNull()).distinct()
     parts = []
     for name, df in records.items():
-        rec = df.select("objectid", "globalid", "parentglobalid")
+        rec = df.select("objectid", *[packed_id(c).alias(c) for c in ("globalid", "parentglobalid")])
         named = rec.filter(F.col("parentglobalid").isNotNull())
         unknown = named.join(known, named["parentglobalid"] == known["__visit"], "left_anti")
         for orphans, reason in ((rec.filter(F.col("parentglobalid").isNull()), "null_parent"), (unknown, "unknown_parent")):
@@ -44,7 +44,8 @@ def quarantine_orphan_records(records: Mapping[str, DataFrame], visits: DataFram
                     F.lit(name).alias("family"), "objectid", "globalid", "parentglobalid", F.lit(reason).alias("reason")
                 )
             )
-    return union_by_name(*parts).repartition("objectid").distinct()
+    orphans = union_by_name(*parts).repartition("objectid").distinct()
+    return orphans.withColumns({c: unpacked_id(c) for c in ("globalid", "parentglobalid")})
 
 
 def null_key_records(joined: Mapping[str, DataFrame]) -> DataFrame:

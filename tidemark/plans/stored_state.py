@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import packed_id
 from tidemark.operators.relational import id_sets, in_id_sets, latest_per_key, recency_order, union_by_name
 from tidemark.plans import current as cur
 from tidemark.plans.families import Family
@@ -87,21 +88,16 @@ def newest_joined(
     """The newest record per deployment key over ``pairs`` of records and their resolved visits.
 
     The winners are found by key, edit time and id alone. Only they are then
-    joined and ranked with all their fields, so the wide rows of older records
-    never travel. ``keys`` restricts the result to the ``unique_id`` values it holds.
+    read with all their fields, so the wide rows of older records never
+    travel. ``keys`` restricts the result to the ``unique_id`` values it holds.
     """
-    ranked = [cur.joined_records(fam, r, v).select("unique_id", "objectid", "EditDate") for r, v in pairs]
-    winners = latest_per_key(union_by_name(*ranked), ["unique_id"])
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        if keys is None:
-            return rows
+    winners = latest_per_key(_ranked(fam, pairs), ["unique_id"])
+    if keys is not None:
         asked = keys.select(F.col("unique_id").alias("__asked")).distinct()
-        return rows.join(asked, F.col("unique_id").eqNullSafe(F.col("__asked")), "left_semi")
-
-    keep = only_ids(version, f"_{label}_ids_{fam.name}", wanted(winners).select("objectid"))
-    full = [cur.joined_records(fam, keep(r), v).select(*fam.current_columns) for r, v in pairs]
-    return wanted(latest_per_key(union_by_name(*full), ["unique_id"]))
+        winners = winners.join(asked, F.col("unique_id").eqNullSafe(F.col("__asked")), "left_semi")
+    working = f"_{label}_keys_{fam.name}"
+    version.write(working, winners, published=False, count=False)
+    return _read_whole(fam, version, pairs, version.read(working), label)
 
 
 def rebuild(fam: Family, version: Version, records: DataFrame, visits: DataFrame) -> None:
@@ -127,23 +123,34 @@ def merge(fam: Family, version: Version, snap: Snapshot, candidates: DataFrame)
 
 def _record_number() -> Column:
     """A number by which the few records that are asked for are found again; different ones may rarely share it."""
-    return F.xxhash64("objectid", "parentglobalid", "EditDate")
+    return F.xxhash64("objectid", packed_id("parentglobalid"), "EditDate")
 
 
 def _ranked(fam: Family, pairs: Pairs) -> DataFrame:
-    """What is needed to find the newest record of each key, and to read it again with its visit's fields."""
+    """What is needed to find the newest record of each key, and to read it again with its visit's fields.
+
+    Every record meets its visit here, so both sides carry the visit's id in its short form.
+    """
+    number = F.xxhash64("objectid", "parentglobalid", "EditDate").alias("__record")
     narrow = ("unique_id", "objectid", "EditDate", "cmp_type", "site")
-    return union_by_name(*[cur.joined_records(fam, r, v).select(*narrow, _record_number().alias("__record")) for r, v in pairs])
+    ranked = []
+    for records, visits in pairs:
+        records = records.withColumn("parentglobalid", packed_id("parentglobalid"))
+        visits = visits.withColumn("globalid", packed_id("globalid"))
+        ranked.append(cur.joined_records(fam, records, visits).select(*narrow, number))
+    return union_by_name(*ranked)
 
 
-def _read_whole(fam: Family, version: Version, pairs: Pairs, winners: DataFrame) -> DataFrame:
-    """The records of ``winners`` with all fields; repeated records are repeated."""
-    keep = only_ids(version, f"_newest_ids_{fam.name}", winners)
+def _read_whole(fam: Family, version: Version, pairs: Pairs, winners: DataFrame, label: str = "newest") -> DataFrame:
+    """The records of ``winners``, one per key, with all fields."""
+    keep = only_ids(version, f"_{label}_ids_{fam.name}", winners)
     records = keep(union_by_name(*[r for r, _ in pairs])).withColumn("__record", _record_number())
-    won = {"__won": F.col("__record"), "__key": F.col("unique_id"), "__id": F.col("objectid")}
-    joined = cur.joined_records(fam, records, winners.withColumns(won), visit_columns=("__key", "__id"), on=("__record", "__won"))
-    same = F.col("unique_id").eqNullSafe(F.col("__key")) & F.col("objectid").eqNullSafe(F.col("__id"))
-    return joined.filter(same).select(*fam.current_columns)
+    won = {"__won": F.col("__record"), "__key": F.col("unique_id")}
+    joined = cur.joined_records(fam, records, winners.withColumns(won), visit_columns=("__key",), on=("__record", "__won"))
+    same = joined.filter(F.col("unique_id").eqNullSafe(F.col("__key")))
+    # Copies of a record lie together after the join by its number, so this needs no further shuffle. It also
+    # leaves out an older record of the key that happens to share the winner's number.
+    return latest_per_key(same, ["__record", "unique_id"]).select(*fam.current_columns)
 
 
 def merge_joined(fam: Family, version: Version, snap: Snapshot, pairs: Pairs) -> None:
