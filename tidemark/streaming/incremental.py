@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.columns import packed_id, unpacked_id
 from tidemark.operators.relational import latest_per_key, union_by_name
 from tidemark.plans import current as cur
 from tidemark.plans import stored_state
@@ -87,10 +88,15 @@ def run_concurrently(tasks: list[Callable[[], object]]) -> None:
             raise error
 
 
-def _without_visit(records: DataFrame, visits: DataFrame) -> DataFrame:
-    """Records that none of ``visits`` carries."""
-    visits = visits.select(F.col("globalid").alias("__visit"))
-    return records.join(visits, F.col("parentglobalid") == F.col("__visit"), "left_anti")
+def _by_visit(ids: DataFrame, visits: DataFrame, how: str) -> DataFrame:
+    """Ids of records that ``visits`` carry (``left_semi``) or not (``left_anti``), as :func:`_unpacked` reads them."""
+    packed = ids.withColumns({c: packed_id(c) for c in ("globalid", "parentglobalid")})
+    visits = visits.select(packed_id("globalid").alias("__visit"))
+    return packed.join(visits, F.col("parentglobalid") == F.col("__visit"), how)
+
+
+def _unpacked(ids: DataFrame) -> DataFrame:
+    return ids.withColumns({c: unpacked_id(c) for c in ("globalid", "parentglobalid")})
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -206,7 +212,9 @@ class IncrementalRefresh:
         mooring_cols = INPUT_SCHEMAS["mooring"].names
 
         old_visits = self.visits(before)
-        arrived = batch.filter(F.col(TABLE_TAG) == "mooring").select(*mooring_cols).distinct()
+        arrived = batch.filter(F.col(TABLE_TAG) == "mooring").select(*mooring_cols)
+        # Copies of a visit share its objectid, and so meet where the known ids are looked up.
+        arrived = arrived.repartition("objectid").distinct()
         added = arrived.join(old_visits.select("objectid"), "objectid", "left_anti").select(*mooring_cols)
         new_visit_rows = version.write("visits_added", added, part=True)
         new_visits = version.read("visits_added")
@@ -216,8 +224,8 @@ class IncrementalRefresh:
         resolved_new = cur.resolve_sites(new_visits)
         # A new visit reusing a known globalid must also meet records already joined.
         reused = (
-            new_visits.select("globalid")
-            .join(old_visits.select("globalid"), "globalid", "left_semi")
+            new_visits.select(packed_id("globalid").alias("globalid"))
+            .join(old_visits.select(packed_id("globalid").alias("globalid")), "globalid", "left_semi")
             .limit(1)
             .count()
             > 0
@@ -263,23 +271,21 @@ class IncrementalRefresh:
         self, version: Version, before: Snapshot, fam: str, fresh: DataFrame, visits: DataFrame, new_visits: DataFrame
     ) -> None:
         """Keep the ids of new records without a visit, and let go those whose visit has come."""
-        come, known = new_visits.select("globalid"), visits.select("globalid")
         content = F.xxhash64(*fresh.columns).alias("content")
         ids = fresh.select("objectid", "globalid", "parentglobalid", content)
-        version.write(f"_early_{fam}", _without_visit(ids, known), published=False, count=False)
-        early = version.read(f"_early_{fam}")
+        version.write(f"_early_{fam}", _by_visit(ids, visits, "left_anti"), published=False, count=False)
+        early = _unpacked(version.read(f"_early_{fam}"))
         moved = early.select("parentglobalid").unionByName(self._released(before, fam, new_visits).select("parentglobalid"))
         touched = sorted(r[0] for r in moved.select(bucket_of("parentglobalid")).distinct().collect())
         if touched:
-            waiting = _without_visit(self.held(fam, before, touched), come)
+            waiting = _unpacked(_by_visit(self.held(fam, before, touched), new_visits, "left_anti"))
             version.write_buckets(
                 f"{fam}_held", waiting.unionByName(early), ["parentglobalid"], touched, DataFrame.distinct
             )
 
     def _released(self, before: Snapshot, fam: str, new_visits: DataFrame) -> DataFrame:
         """Held ids whose visit is among ``new_visits``."""
-        come = new_visits.select(F.col("globalid").alias("__visit"))
-        return self.held(fam, before).join(come, F.col("parentglobalid") == F.col("__visit"), "left_semi")
+        return _unpacked(_by_visit(self.held(fam, before), new_visits, "left_semi"))
 
     # -- publishing --------------------------------------------------------
 
